@@ -79,8 +79,7 @@ def extend(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Group by ``keys`` and compute the named aggregate expressions."""
-    totals = rows.groupBy(*keys).agg(F.expr(f"{struct(columns)} AS _totals"))
-    return totals.selectExpr(*map(quote, keys), "_totals.*")
+    return rows.groupBy(*keys).agg(*map(F.expr, _aliased(columns)))
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:

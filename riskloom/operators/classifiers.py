@@ -22,7 +22,7 @@ from riskloom.operators.encoding import (
     recast,
 )
 from riskloom.operators.features import Feature
-from riskloom.operators.splits import SEED, WEIGHT
+from riskloom.operators.splits import SEED
 from riskloom.runtime import map_concurrently, persisted
 from riskloom.schema import ID, LABEL, SCORE
 
@@ -30,6 +30,7 @@ from riskloom.schema import ID, LABEL, SCORE
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 500_000
 
+_LABEL = "_label"
 _PROBABILITY = "_probability"
 _OUTPUTS = {"probabilityCol": _PROBABILITY, "rawPredictionCol": "_raw", "predictionCol": "_class"}
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -49,14 +50,15 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A Spark ML model of two stages: the feature encoder and a classifier."""
+    """A Spark ML model whose first stage is the feature encoder and whose last is a classifier."""
 
     name: str
     stages: PipelineModel
 
     @classmethod
     def of(cls, name: str, encoding: Encoding, classifier: Transformer) -> "FittedModel":
-        return cls(name, PipelineModel([FeatureEncoder(encoding), classifier]))
+        later = classifier.stages if isinstance(classifier, PipelineModel) else [classifier]
+        return cls(name, PipelineModel([FeatureEncoder(encoding), *later]))
 
     @property
     def features(self) -> Sequence[Feature]:
@@ -156,24 +158,15 @@ def training_rows(rows: DataFrame, columns: FeatureColumns) -> Iterator[DataFram
         yield stable
 
 
-def fit_classifier(estimator: Estimator, encoded: DataFrame) -> Transformer:
-    """Fit on ``features``, ``label`` and any ``weight``, the columns MLlib reads by default.
-
-    The fitted stage is moved to private columns, which cannot clash with an application's.
-    """
-    examples = encoded.select(
-        F.col(VECTOR).alias("features"),
-        F.col(LABEL).alias("label", metadata=_TWO_CLASSES),
-        *([WEIGHT] if WEIGHT in encoded.columns else []),
-    )
-    fitted = estimator.fit(examples)
-    columns = {"featuresCol": VECTOR, **_OUTPUTS}
-    for name, column in columns.items():
-        fitted.set(fitted.getParam(name), column)
-    return fitted
+def fit_classifier(estimator: Estimator, encoded: DataFrame, vector: str = VECTOR) -> Transformer:
+    """Fit a classifier with working columns that cannot clash with an application's."""
+    columns = {"featuresCol": vector, "labelCol": _LABEL, **_OUTPUTS}
+    examples = encoded.select("*", F.col(LABEL).alias(_LABEL, metadata=_TWO_CLASSES))
+    return estimator.fit(examples, {estimator.getParam(name): columns[name] for name in columns})
 
 
 def with_default_probability(stage: Transformer, rows: DataFrame, output: str = SCORE) -> DataFrame:
     """Apply a classifier and keep only its probability of class 1."""
-    scored = stage.transform(rows).withColumn(output, vector_to_array(_PROBABILITY)[1])
-    return scored.drop(VECTOR, *_OUTPUTS.values())
+    transformed = stage.transform(rows)
+    working = set(transformed.columns) - set(rows.columns)
+    return transformed.withColumn(output, vector_to_array(_PROBABILITY)[1]).drop(*working)

@@ -22,7 +22,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array, literal, position_in, quote, records
+from riskloom.functions.sql import array, extend, literal, position_in, quote, records
 from riskloom.operators import features, statistics
 from riskloom.operators.cleaning import FeatureColumns
 from riskloom.operators.features import Category, Feature, Number
@@ -187,15 +187,14 @@ def inspect_vectors(
         *(vector_to_array(vector).alias(vector) for vector in vectors.values()),
     )
     first = next(iter(vectors.values()))
-    hot = f"nullif(array_position(slice({first}, first_slot + 1, one_hot_slots), 1D), 0) - 1"
-    located = arrays.selectExpr("*", layout).selectExpr(
-        "*", f"CAST(first_slot + IF(one_hot_slots > 0, {hot}, 0) AS int) AS slot"
-    )
+    hot = f"array_position(slice({first}, first_slot + 1, one_hot_slots), 1D)"
+    offset = f"CASE WHEN one_hot_slots = 0 THEN 0 WHEN {hot} > 0 THEN {hot} - 1 END"
+    located = extend(arrays.selectExpr("*", layout), {"slot": f"CAST(first_slot + {offset} AS int)"})
     return located.selectExpr(
         key,
         "feature",
         "slot",
-        *(f"coalesce({vector}[slot], 0D) AS {name}" for name, vector in vectors.items()),
+        *(f"coalesce(get({vector}, slot), 0D) AS {name}" for name, vector in vectors.items()),
         "fallbacks[ordinal] AS fallback",
         f"size({first}) AS width",
     )

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import finite
-from riskloom.functions.sql import aggregate, extend, literal, project, records, struct
+from riskloom.functions.sql import aggregate, array, extend, literal, project, records
 from riskloom.schema import ID
 
 BUREAU_LOAN = "sk_id_bureau"
@@ -154,15 +154,16 @@ def enrich(applicants: DataFrame, blocks: Mapping[str, DataFrame]) -> DataFrame:
     """Add all history features, null without history, and how many blocks the id has a row in.
 
     The blocks leave their aggregation partitioned by id, so only ``applicants`` is shuffled, and
-    only once. Each block travels through the joins as one struct, which keeps the plan narrow.
+    only once. Each block travels as one array, which keeps the joins narrow enough for Spark to
+    compile them into a single stage.
     """
-    packed = {f"_{prefix}": block for prefix, block in blocks.items()}
-    joined = applicants
-    for name, block in packed.items():
-        joined = joined.join(project(block, [ID], {name: struct(feature_names(block))}), ID, "left")
-    found = " + ".join(f"CAST({name} IS NOT NULL AS int)" for name in packed)
-    unpacked = joined.selectExpr("*", *(f"{name}.*" for name in packed), f"{found} AS {BLOCK_COUNT}")
-    return unpacked.drop(*packed)
+    joined, features = applicants, {}
+    for prefix, block in blocks.items():
+        names = feature_names(block)
+        joined = joined.join(project(block, [ID], {f"_{prefix}": array(names)}), ID, "left")
+        features |= {name: f"get(_{prefix}, {place})" for place, name in enumerate(names)}
+    found = " + ".join(f"CAST(_{prefix} IS NOT NULL AS int)" for prefix in blocks)
+    return project(joined, applicants.columns, {**features, BLOCK_COUNT: found})
 
 
 def history_features(history: HistoryTables) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Scoring with boosted trees saved in XGBoost's JSON format, as plain Spark SQL.
-
-The trees become one conditional expression that Spark compiles. Executors need neither Python nor
-a native library, and the same expression scores tables and streams.
-"""
+"""Scoring with boosted trees saved in XGBoost's JSON format, without the native library."""
 
 import json
 import math
@@ -10,28 +6,14 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import extend, literal, project
+from riskloom.functions.sql import extend, literal
 from riskloom.operators.features import Category, Feature, Number
+from riskloom.operators.trees import LEAF_SUM, Split, Tree, decide, with_leaf_sum
 from riskloom.schema import SCORE
 
-_LEAF = -1
-
-
-@dataclass(frozen=True)
-class Split:
-    """An inner node. Values below the 32-bit ``threshold`` go left."""
-
-    slot: int
-    threshold: float
-    unknown_goes_left: bool
-    left: "Tree"
-    right: "Tree"
-
-
-Tree = Split | float
+_NO_CHILD = -1
 
 
 @dataclass(frozen=True)
@@ -48,16 +30,13 @@ class TreeEnsemble:
     def from_saved(cls, saved: Mapping[str, Any]) -> "TreeEnsemble":
         """Build a model from one row of a saved-models table. Categories take the first slots."""
         names, labels = saved["feature_names"], saved["category_labels"]
-        features = [
-            *map(Category, names, labels),
-            *(Number(*pair) for pair in zip(names[len(labels) :], saved["fill_values"], strict=True)),
-        ]
+        fills = zip(names[len(labels) :], saved["fill_values"], strict=True)
         learner = json.loads(saved["booster"])["learner"]
         _check_supported(learner)
         base_score = float(learner["learner_model_param"]["base_score"].strip("[]"))
         return cls(
             name=saved["model_name"],
-            features=features,
+            features=[*map(Category, names, labels), *(Number(name, fill) for name, fill in fills)],
             trees=[_read_tree(tree) for tree in learner["gradient_booster"]["model"]["trees"]],
             base_margin=math.log(base_score / (1 - base_score)),
             missing_value=saved["missing_value"],
@@ -71,34 +50,17 @@ class TreeEnsemble:
         Features match columns ignoring case. Those without a column, or not named in ``only``,
         are the same for every row, so their splits are decided here and never reach Spark.
         """
-        present = {name.lower() for name in (rows.columns if only is None else only)}
+        own_columns = set(rows.columns)
+        present = {name.lower() for name in (own_columns if only is None else only)}
         fixed = {
-            slot: self._known_or_none(feature.value_if_absent)
+            slot: None if feature.value_if_absent == self.missing_value else feature.value_if_absent
             for slot, feature in enumerate(self.features)
             if feature.name.lower() not in present
         }
-        trees = [_decide(tree, fixed) for tree in self.trees]
-        slots = sorted(set().union(*map(_slots_of, trees)))
-        inputs = extend(rows, {f"_slot_{slot}": self._input(slot) for slot in slots})
-
-        # Whole-stage code generation would put all trees into one method, too large for the JVM
-        # to compile and five times slower. A higher-order function opts this projection out of
-        # it, and Spark generates many small methods instead.
-        base = f"aggregate(array({literal(self.base_margin)}), 0D, (total, part) -> total + part)"
-        margin = _sum_of([base, *map(_expression, trees)])
-        return project(inputs, rows.columns, {output: f"1 / (1 + exp(-{margin}))"})
-
-    def _known_or_none(self, value: float | None) -> float | None:
-        unknown = value is None or math.isnan(value) or value == self.missing_value
-        return None if unknown else _as_float32(value)
-
-    def _input(self, slot: int) -> str:
-        """The slot as the trees see it: rounded to 32 bits, and null if unknown."""
-        value = self.features[slot].value
-        rounded = f"CAST(CAST({value} AS float) AS double)"
-        if self.missing_value is None:
-            return rounded
-        return f"IF({value} = {literal(self.missing_value)}, NULL, {rounded})"
+        trees = [decide(tree, fixed) for tree in self.trees]
+        summed = with_leaf_sum(rows, trees, [f.value for f in self.features], self.missing_value)
+        scored = extend(summed, {output: f"1 / (1 + exp(-({literal(self.base_margin)} + {LEAF_SUM})))"})
+        return scored.drop(*(name for name in summed.columns if name not in own_columns))
 
 
 def _check_supported(learner: Mapping[str, Any]) -> None:
@@ -112,54 +74,14 @@ def _check_supported(learner: Mapping[str, Any]) -> None:
         raise ValueError("models with categorical splits cannot be scored")
 
 
-def _as_float32(value: float) -> float:
-    return float(np.float32(value))
-
-
 def _read_tree(arrays: Mapping[str, list], node: int = 0) -> Tree:
     condition = float(arrays["split_conditions"][node])
-    if arrays["left_children"][node] == _LEAF:
+    if arrays["left_children"][node] == _NO_CHILD:
         return condition
     return Split(
         slot=arrays["split_indices"][node],
-        threshold=_as_float32(condition),
+        threshold=condition,
         unknown_goes_left=bool(arrays["default_left"][node]),
         left=_read_tree(arrays, arrays["left_children"][node]),
         right=_read_tree(arrays, arrays["right_children"][node]),
     )
-
-
-def _decide(tree: Tree, fixed: Mapping[int, float | None]) -> Tree:
-    """The tree that remains when the slots in ``fixed`` have those values."""
-    if not isinstance(tree, Split):
-        return tree
-    if tree.slot not in fixed:
-        left, right = _decide(tree.left, fixed), _decide(tree.right, fixed)
-        return Split(tree.slot, tree.threshold, tree.unknown_goes_left, left, right)
-    value = fixed[tree.slot]
-    goes_left = tree.unknown_goes_left if value is None else value < tree.threshold
-    return _decide(tree.left if goes_left else tree.right, fixed)
-
-
-def _slots_of(tree: Tree) -> set[int]:
-    if not isinstance(tree, Split):
-        return set()
-    return {tree.slot} | _slots_of(tree.left) | _slots_of(tree.right)
-
-
-def _expression(tree: Tree) -> str:
-    """Null fails any comparison, so each test is turned to leave the unknown side as its ELSE."""
-    if not isinstance(tree, Split):
-        return literal(tree)
-    left, right = _expression(tree.left), _expression(tree.right)
-    if tree.unknown_goes_left:
-        return f"IF(_slot_{tree.slot} >= {literal(tree.threshold)}, {right}, {left})"
-    return f"IF(_slot_{tree.slot} < {literal(tree.threshold)}, {left}, {right})"
-
-
-def _sum_of(terms: Sequence[str]) -> str:
-    """A balanced sum, since a chain of hundreds of terms would overflow Spark's stack."""
-    if len(terms) == 1:
-        return f"({terms[0]})"
-    middle = len(terms) // 2
-    return f"({_sum_of(terms[:middle])} + {_sum_of(terms[middle:])})"

@@ -4,11 +4,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import extend, project
 from riskloom.operators.classifiers import Model
 from riskloom.operators.cleaning import apply_column_mapping, drop_unlabelled, sanitize_columns
-from riskloom.operators.history import BLOCK_COUNT, HistoryTables, history_features
+from riskloom.operators.history import BLOCK_COUNT, HistoryTables, enrich, feature_blocks
 from riskloom.runtime import map_concurrently, run_concurrently
 from riskloom.schema import ID, LABEL, SCORE
 from riskloom.sources.csv_files import read_csv
@@ -48,10 +49,19 @@ class Book:
         return Book(self.train.join(inputs, ID, "left"), self.test.join(inputs, ID, "left"))
 
     def stacked(self) -> DataFrame:
-        """Both tables in one, told apart by ``dataset``."""
-        train = self.train.selectExpr(f"'train' AS {DATASET}", "*")
-        test = self.test.selectExpr(f"'test' AS {DATASET}", "*")
-        return train.unionByName(test, allowMissingColumns=True)
+        """Both tables in one, told apart by ``dataset``.
+
+        Types are inferred file by file, so a column can be text in one and not in the other. It
+        is then text in both, which a model reads leniently.
+        """
+        train, test = ({name.lower(): kind for name, kind in t.dtypes} for t in (self.train, self.test))
+        mixed = {n for n in train.keys() & test.keys() if (train[n] == "string") != (test[n] == "string")}
+
+        def tagged(rows: DataFrame, dataset: str) -> DataFrame:
+            as_text = {name: F.col(name).cast("string") for name in rows.columns if name.lower() in mixed}
+            return rows.withColumns(as_text).selectExpr(f"'{dataset}' AS {DATASET}", "*")
+
+        return tagged(self.train, "train").unionByName(tagged(self.test, "test"), True)
 
 
 @dataclass(frozen=True)
@@ -81,10 +91,15 @@ def train_scores(scored: DataFrame) -> DataFrame:
 def score_book(
     book: Book, model: Model, tables: ScoreTables, history: HistoryTables | None = None
 ) -> None:
-    """Score every labelled train row and every test row, and replace the stored tables."""
+    """Score every labelled train row and every test row, and replace the stored tables.
+
+    All scores are computed, in one pass over the history, before either table is touched.
+    """
+    rows = Book(drop_unlabelled(book.train), book.test).stacked()
     if history:
-        book = book.with_history(materialize(history_features(history)))
-    tables.overwrite(Book(model.score(drop_unlabelled(book.train)), model.score(book.test)))
+        rows = enrich(rows, feature_blocks(history))
+    scores = materialize(model.score(rows).select(DATASET, ID, LABEL, SCORE))
+    tables.overwrite(Book(scores.where(f"{DATASET} = 'train'"), scores.where(f"{DATASET} = 'test'")))
 
 
 def preview(spark: SparkSession, table: Table, rows: int = 20) -> DataFrame:

@@ -1,6 +1,7 @@
 """The inputs that several queries share, read from a data folder."""
 
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from riskloom.runtime import map_concurrently, run_concurrently
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.models import SERVED_MODEL, load_saved_model
 from riskloom.sources.scratch import scratch_folder
-from riskloom.sources.tables import ParquetTable, read_table, table_path
+from riskloom.sources.tables import ParquetTable, read_table, spread_if_small, table_path
 from riskloom.streaming.replay import stream_table
 from riskloom.streaming.runner import StreamRunner
 
@@ -22,14 +23,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
-def read_book(spark: SparkSession, data_dir: str) -> Book:
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table for costly work on each row, which should use all cores however small it is."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def read_book(spark: SparkSession, data_dir: str, spread: bool = False) -> Book:
     """The train and test applications."""
-    return Book(*read_tables(spark, data_dir, "train_applications", "test_applications"))
+    read = partial(read_spread if spread else read_table, spark, data_dir)
+    return Book(*map_concurrently(spark, read, ["train_applications", "test_applications"]))
 
 
 def export_book(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Export the train and test applications as CSV, and return where."""
-    book, folder = read_book(spark, data_dir), scratch_folder(spark)
+    book, folder = read_book(spark, data_dir, spread=True), scratch_folder(spark)
     train, test = f"{folder}/train.csv", f"{folder}/test.csv"
     run_concurrently(spark, lambda: write_csv(book.train, train), lambda: write_csv(book.test, test))
     return train, test
@@ -40,6 +47,11 @@ def labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_unlabelled(read_table(spark, data_dir, "train_applications"))
 
 
+def known_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training applications that were repaid or defaulted, ready for fitting and scoring."""
+    return with_known_outcome(read_spread(spark, data_dir, "train_applications"))
+
+
 def read_history(spark: SparkSession, data_dir: str) -> HistoryTables:
     """The six credit-history tables."""
     return HistoryTables(*read_tables(spark, data_dir, *(f.name for f in fields(HistoryTables))))
@@ -52,12 +64,18 @@ def read_model(spark: SparkSession, data_dir: str, name: str = SERVED_MODEL) ->
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages of the application topic."""
-    return read_table(spark, data_dir, "application_messages")
+    return read_spread(spark, data_dir, "application_messages")
+
+
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retained messages as a stream."""
+    path = table_path(data_dir, "application_messages")
+    return spread_if_small(stream_table(spark, path), path)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream."""
-    return stream_table(spark, table_path(data_dir, name))
+def stream_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score log as a stream."""
+    return stream_table(spark, table_path(data_dir, "score_log"))
 
 
 def score_tables(folder: str) -> ScoreTables:

@@ -5,14 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.bands import band_of
 from riskloom.functions.sql import extend, project
 from riskloom.operators import diagnostics
-from riskloom.operators.cleaning import with_known_outcome
 from riskloom.operators.history import enrich, feature_blocks, feature_names
 from riskloom.operators.messages import IS_SCORABLE, decode_applications
 from riskloom.operators.scores import with_risk_bands
 from riskloom.operators.selection import rank_models, score_with_each
 from riskloom.plans.book import score_book
 from riskloom.plans.serving import last_applications, rescore
-from riskloom.queries.inputs import read_book, read_history, read_messages, read_model, score_tables
+from riskloom.queries.inputs import (
+    known_outcomes,
+    read_book,
+    read_history,
+    read_messages,
+    read_model,
+    score_tables,
+)
 from riskloom.schema import ID, SCORE
 from riskloom.sources.models import SERVED_MODEL, load_saved_models
 from riskloom.sources.score_stores import ScoreStore
@@ -37,7 +43,7 @@ def assess_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole book scored on full history, as read back from the replaced score tables."""
     tables = score_tables(scratch_folder(spark))
-    book, history = read_book(spark, data_dir), read_history(spark, data_dir)
+    book, history = read_book(spark, data_dir, spread=True), read_history(spark, data_dir)
     score_book(book, read_model(spark, data_dir), tables, history)
     return tables.read(spark).stacked()
 
@@ -45,7 +51,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models ranked by ROC AUC on the labelled applications, with the one to serve."""
     models, orders = zip(*load_saved_models(read_table(spark, data_dir, "saved_models")))
-    labelled = with_known_outcome(read_table(spark, data_dir, "train_applications"))
+    labelled = known_outcomes(spark, data_dir)
     return rank_models(enrich(labelled, feature_blocks(read_history(spark, data_dir))), models, orders)
 
 
@@ -58,7 +64,7 @@ def serving_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_block_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source of credit history is worth, found by scoring without it."""
-    labelled = with_known_outcome(read_table(spark, data_dir, "train_applications"))
+    labelled = known_outcomes(spark, data_dir)
     blocks = feature_blocks(read_history(spark, data_dir))
     names = {prefix: feature_names(block) for prefix, block in blocks.items()}
     return diagnostics.block_value(enrich(labelled, blocks), read_model(spark, data_dir), names)

@@ -19,18 +19,18 @@ from riskloom.plans.training import compare_candidates, train_and_score
 from riskloom.queries.inputs import (
     backfill_runner,
     export_book,
+    known_outcomes,
     read_book,
     read_history,
     read_messages,
-    read_stream,
     score_tables,
+    stream_messages,
 )
 from riskloom.runtime import map_concurrently
 from riskloom.schema import CATEGORIES, ID, LABEL, NUMERICS, POSITION, SCORE
 from riskloom.sources.models import ModelFolder
 from riskloom.sources.score_stores import score_log
 from riskloom.sources.scratch import materialize, scratch_folder
-from riskloom.sources.tables import read_table
 from riskloom.streaming.delivery import ScoreSinks
 from riskloom.streaming.scoring import reject_log, start_scoring
 
@@ -59,7 +59,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three candidates, fitted on one split and ranked by validation ROC AUC."""
-    train = with_known_outcome(read_table(spark, data_dir, "train_applications"))
+    train = known_outcomes(spark, data_dir)
     labelled_rows = train.count()
     schema = {
         "model_name": "string",
@@ -93,7 +93,7 @@ def train_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on all 170 features, built from the raw tables, and their stored scores."""
     folder = scratch_folder(spark)
     history = materialize(history_features(read_history(spark, data_dir)))
-    own = read_book(spark, data_dir)
+    own = read_book(spark, data_dir, spread=True)
     book = Book(with_known_outcome(own.train), own.test).with_history(history)
     columns = FeatureColumns(CATEGORIES, [*NUMERICS, *feature_names(history.drop(BLOCK_COUNT))])
     save = ModelFolder(f"{folder}/models").save
@@ -129,12 +129,12 @@ def train_then_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages as the stream scores them with the recorded winner, beside its scores in batch."""
     folder = scratch_folder(spark)
     models, log = ModelFolder(f"{folder}/models"), score_log(f"{folder}/log")
-    train = read_table(spark, data_dir, "train_applications")
+    train = known_outcomes(spark, data_dir)
     trained = compare_candidates(train, APPLICATION_FEATURES, models=models).winner
 
     served = models.load_winner(spark)
     sinks = ScoreSinks(log=log, rejects=reject_log(f"{folder}/rejects"))
-    stream = read_stream(spark, data_dir, "application_messages")
+    stream = stream_messages(spark, data_dir)
     start_scoring(stream, served, sinks, backfill_runner(folder)).awaitTermination()
 
     streamed = extend(log.read(spark), {"model_name": literal(served.name)})
@@ -150,7 +150,7 @@ def book_scores(stored: Book) -> DataFrame:
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
-    rows = random_split(with_known_outcome(read_table(spark, data_dir, "train_applications")))
+    rows = random_split(known_outcomes(spark, data_dir))
     (model,) = fit_candidates(rows.where(IS_FIT), APPLICATION_FEATURES, [candidate])
     columns = {LABEL: f"CAST({LABEL} AS double)", SPLIT: SPLIT, SCORE: SCORE}
     return project(model.score(rows), [ID], columns)

@@ -10,6 +10,9 @@ from riskloom.functions.sql import conform, ddl, extend, literal, literal_table
 from riskloom.schema import Schema
 from riskloom.sources.files import MARK_SUCCESS, STRICT_READ, SUCCESS_MARKER, SharedPath
 
+_BYTES_WORTH_A_TASK = 256 * 1024
+_SMALLEST_SCAN_SPLIT = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -115,6 +118,18 @@ class JdbcTable:
         rows.write.jdbc(self.url, self.name, mode, options)
 
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Share out the rows of a table that is too small for its scan to occupy all cores.
+
+    That pays ahead of costly work per row, such as parsing or scoring. Larger tables are split by
+    their scan and are left alone.
+    """
+    spark = rows.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, SharedPath(spark, path).size()
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SCAN_SPLIT else rows
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
