@@ -15,7 +15,7 @@ def on_utc_clock(instant: str) -> str:
 
 def epoch_micros(time: str) -> str:
     """A ``timestamp_ntz`` as microseconds since 1970."""
-    return f"timestampdiff(MICROSECOND, {_EPOCH}, {time})"
+    return f"(({time} - {_EPOCH}) DIV INTERVAL 1 MICROSECOND)"
 
 
 # In a stream this is one value per micro-batch, and the same again when the batch is replayed.

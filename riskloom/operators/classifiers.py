@@ -1,8 +1,7 @@
 """The three candidate classifiers, and fitting them with their preprocessing."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
@@ -23,8 +22,9 @@ from riskloom.operators.encoding import (
 )
 from riskloom.operators.features import Feature
 from riskloom.operators.splits import SEED
-from riskloom.runtime import map_concurrently, persisted
+from riskloom.runtime import map_concurrently
 from riskloom.schema import ID, LABEL, SCORE
+from riskloom.sources.scratch import cut_lineage
 
 # A fit makes hundreds of passes. Smaller tasks are all overhead, and larger ones strain memory.
 MIN_ROWS_PER_TASK = 2_000
@@ -126,36 +126,43 @@ def fit_candidates(
     ``on_fitted`` sees each model as soon as it is ready, so that it can be saved while slower
     candidates still train.
     """
-    with training_rows(rows, columns) as stable:
-        shared = fit_encoding(stable, columns, Recipe.BOOSTED)
+    stable = training_rows(rows, columns)
+    shared = fit_encoding(stable, columns, Recipe.BOOSTED)
 
-        def fit(candidate: Candidate) -> FittedModel:
-            encoding = recast(shared, candidate.recipe, stable)
-            estimator = candidate.estimator(**candidate.settings)
-            classifier = fit_classifier(estimator, encoding.encode(stable))
-            model = FittedModel.of(candidate.name, encoding, classifier)
-            if on_fitted:
-                on_fitted(model)
-            return model
+    def fit(candidate: Candidate) -> FittedModel:
+        encoding = recast(shared, candidate.recipe, stable)
+        estimator = candidate.estimator(**candidate.settings)
+        classifier = fit_classifier(estimator, examples_of(encoding.encode(stable), VECTOR))
+        model = FittedModel.of(candidate.name, encoding, classifier)
+        if on_fitted:
+            on_fitted(model)
+        return model
 
-        return map_concurrently(rows.sparkSession, fit, candidates)
+    return map_concurrently(rows.sparkSession, fit, candidates)
 
 
-@contextmanager
-def training_rows(rows: DataFrame, columns: FeatureColumns) -> Iterator[DataFrame]:
-    """Cleaned, cached rows in a layout that depends on their ids alone.
+def training_rows(rows: DataFrame, columns: FeatureColumns, fits_at_once: int = 1) -> DataFrame:
+    """Cleaned rows, checkpointed in a layout that depends on their ids alone.
 
-    Trees sample rows by their place in a partition. With a fixed layout, a partition that is
-    rebuilt after the loss of an executor yields the same sample as before.
+    Trees sample rows by their place in a partition, so a fixed layout gives the same model for
+    any order of the input. Fits that run at once share the cores, and need fewer tasks each.
     """
     count = rows.count()
     if count == 0:
         raise ValueError("there are no labelled rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(count / MAX_ROWS_PER_TASK), min(cores, math.ceil(count / MIN_ROWS_PER_TASK)))
-    laid_out = clean_features(rows, columns).repartition(tasks, ID).sortWithinPartitions(ID)
-    with persisted(laid_out) as stable:
-        yield stable
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
+    fewest, most = (math.ceil(count / size) for size in (MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK))
+    cleaned = clean_features(rows, columns).repartition(max(fewest, min(cores, most)), ID)
+    return cut_lineage(cleaned.sortWithinPartitions(ID))
+
+
+def examples_of(encoded: DataFrame, *columns: str) -> DataFrame:
+    """The label and the columns that a fit reads, cut off from the plan that made them.
+
+    MLlib runs hundreds of stages per fit and ships its input's whole lineage with each. For a
+    wide table, that took longer than the training itself.
+    """
+    return cut_lineage(encoded.select(LABEL, *columns))
 
 
 def fit_classifier(estimator: Estimator, encoded: DataFrame, vector: str = VECTOR) -> Transformer:

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import literal
+
+# At most this many keys are written into a filter.
+MAX_LISTED_KEYS = 1000
+
 # At most this many keys, each with one row of a table, are ever broadcast.
 MAX_BROADCAST_KEYS = 50_000
 
@@ -13,9 +18,14 @@ MIN_HOT_ROWS = 20_000
 def with_keys_of(table: DataFrame, rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """The part of ``table`` whose key occurs among ``rows``, of which there are ``row_count``.
 
-    Few keys are broadcast, so that a large table is filtered as it is scanned and not shuffled.
+    The keys of a small batch become a filter that reaches the Parquet reader, which then skips
+    most of a table sorted by key. More keys are broadcast, so that the table is scanned but not
+    shuffled. Beyond that it is a shuffle join.
     """
     keys = rows.select(key)
+    if row_count <= MAX_LISTED_KEYS:
+        listed = {literal(value) for (value,) in keys.collect() if value is not None}
+        return table.where(f"{key} IN ({', '.join(listed) or 'NULL'})")
     keys = F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys.distinct()
     return table.join(keys, key, "left_semi")
 
@@ -35,7 +45,7 @@ def attach(
     Finding out costs a pass over ``rows`` unless a small ``row_count`` is given.
     """
     if row_count is not None and row_count <= max_broadcast_keys:
-        return _attach_by_broadcast(rows, table, rows.select(key))
+        return rows.join(F.broadcast(with_keys_of(table, rows, key, row_count)), key, "left")
 
     counts = rows.groupBy(key).count()
     keys, total, largest = counts.selectExpr("count(*)", "sum(count)", "max(count)").first()

@@ -7,6 +7,7 @@ the shuffle and the plan stays small however wide the table is.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,9 @@ RANK_ERROR = 0.0005
 # A slot with at most this many distinct values is categorical to the forest.
 MAX_CODED_VALUES = 32
 
+# With 128 sketches in one aggregation, Spark gives up hashing and sorts all the input.
+_SKETCHES_PER_PASS = 120
+
 
 def labels_by_frequency(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     """Each category's non-null labels by falling frequency, ties in byte order."""
@@ -132,10 +136,14 @@ def _label_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _quantiles(rows: DataFrame, names: Sequence[str], shares: list[float]) -> list[list[float]]:
-    if not names:
-        return []
-    numbers = {f"slot_{slot}": finite(quote(name)) for slot, name in enumerate(names)}
-    return project(rows, [], numbers).approxQuantile(list(numbers), shares, RANK_ERROR)
+    """Observed values near the given shares of each column; none for a column without values."""
+    sketch = f"percentile_approx(value, {array(map(literal, shares))}, {round(1 / RANK_ERROR)})"
+    quantiles = []
+    for some in batched(names, _SKETCHES_PER_PASS):
+        numbers = _stacked(rows, (finite(quote(name)) for name in some))
+        found = dict(aggregate(numbers, ["slot"], {"quantiles": sketch}).collect())
+        quantiles += [found.get(slot, []) for slot in range(len(some))]
+    return quantiles
 
 
 def _middle_values(rows: DataFrame, values: Mapping[str, str]) -> dict[str, float]:

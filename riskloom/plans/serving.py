@@ -1,16 +1,25 @@
-"""Batch jobs on the latest-score store: looking applicants up, and rolling out another model."""
+"""Batch jobs around real-time scoring: its history table, lookups, and rolling out a model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import extend, literal_table
 from riskloom.functions.times import PROCESSING_TIME
 from riskloom.operators.classifiers import Model
+from riskloom.operators.history import HistoryTables, history_features
 from riskloom.operators.messages import IS_SCORABLE, decode_applications
 from riskloom.operators.ordering import last_per_key
 from riskloom.operators.scores import score_report
 from riskloom.schema import ARRIVAL_ORDER, ID
 from riskloom.sources.keyed_table import Store
 from riskloom.sources.score_stores import ScoreSource
+from riskloom.sources.scratch import materialize
+from riskloom.sources.tables import Table
+
+
+def store_history(history: HistoryTables, table: Table) -> None:
+    """Replace the table of history features, sorted by id so that a micro-batch reads little."""
+    features = materialize(history_features(history))
+    table.overwrite(features.repartitionByRange(ID).sortWithinPartitions(ID))
 
 
 def look_up(spark: SparkSession, store: ScoreSource, applicants: int | DataFrame) -> DataFrame:

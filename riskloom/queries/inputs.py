@@ -1,15 +1,19 @@
 """The inputs that several queries share, read from a data folder."""
 
+from collections.abc import Callable
 from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.cleaning import drop_unlabelled
+from riskloom.functions.sql import project
+from riskloom.operators.cleaning import drop_unlabelled, with_known_outcome
 from riskloom.operators.history import HistoryTables
+from riskloom.operators.splits import SPLIT
 from riskloom.operators.tree_ensemble import TreeEnsemble
-from riskloom.plans.book import Book, ScoreTables
+from riskloom.plans.book import DATASET, Book, ScoreTables
 from riskloom.runtime import map_concurrently, run_concurrently
+from riskloom.schema import ID, LABEL, SCORE
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.models import SERVED_MODEL, load_saved_model
 from riskloom.sources.scratch import scratch_folder
@@ -83,6 +87,15 @@ def score_tables(folder: str) -> ScoreTables:
     return ScoreTables(ParquetTable(f"{folder}/train_scores"), ParquetTable(f"{folder}/test_scores"))
 
 
+def stored_scores(
+    spark: SparkSession, folder: str, split: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A folder's score tables as one, with the side that ``split`` puts each train row on."""
+    stored = score_tables(folder).read(spark)
+    columns = {ID: f"CAST({ID} AS bigint)", LABEL: LABEL, SPLIT: SPLIT, SCORE: SCORE}
+    return project(Book(split(stored.train), stored.test).stacked(), [DATASET], columns)
+
+
 def backfill_runner(folder: str) -> StreamRunner:
     """A runner that keeps its checkpoint inside a folder and stops when it has caught up."""
     return StreamRunner(f"{folder}/checkpoint", interval=None)

@@ -1,10 +1,13 @@
 """Fitting, comparing and saving classifiers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import extend, literal, literal_table, project, records
 from riskloom.operators.classifiers import (
     BOOSTED_TREES,
+    CANDIDATES,
     LOGISTIC,
     RANDOM_FOREST,
     Candidate,
@@ -24,6 +27,7 @@ from riskloom.queries.inputs import (
     read_history,
     read_messages,
     score_tables,
+    stored_scores,
     stream_messages,
 )
 from riskloom.runtime import map_concurrently
@@ -35,7 +39,7 @@ from riskloom.streaming.delivery import ScoreSinks
 from riskloom.streaming.scoring import reject_log, start_scoring
 
 # Checking that a model survives storage does not take one of full size.
-_SMALL_CANDIDATES = (
+SMALL_CANDIDATES = (
     LOGISTIC.but(maxIter=20),
     RANDOM_FOREST.but(numTrees=20, maxDepth=5),
     BOOSTED_TREES.but(maxIter=5),
@@ -57,7 +61,9 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(spark, data_dir, BOOSTED_TREES)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, candidates: Sequence[Candidate] = CANDIDATES
+) -> DataFrame:
     """The three candidates, fitted on one split and ranked by validation ROC AUC."""
     train = known_outcomes(spark, data_dir)
     labelled_rows = train.count()
@@ -71,25 +77,26 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     rows = [
         (s.model_name, s.model_order, labelled_rows, s.scored_rows, s.auc, s.is_best)
-        for s in compare_candidates(train, APPLICATION_FEATURES).standings
+        for s in compare_candidates(train, APPLICATION_FEATURES, candidates).standings
     ]
     return literal_table(spark, schema, rows)
 
 
-def train_select_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_select_and_score(
+    spark: SparkSession, data_dir: str, candidates: Sequence[Candidate] = CANDIDATES
+) -> DataFrame:
     """The batch training job, from CSV files to the stored scores of the best candidate."""
     folder = scratch_folder(spark)
     book = Book.from_csv(spark, *export_book(spark, data_dir), multiline=True)
-    contest = train_and_score(book, ModelFolder(f"{folder}/models"), score_tables(folder))
-    stored = score_tables(folder).read(spark)
+    contest = train_and_score(book, ModelFolder(f"{folder}/models"), score_tables(folder), candidates)
     winner = {
         "model_name": literal(contest.winner.name),
         "validation_auc": f"CAST({literal(contest.validation_auc)} AS double)",
     }
-    return extend(book_scores(Book(random_split(stored.train), stored.test)), winner)
+    return extend(stored_scores(spark, folder, random_split), winner)
 
 
-def train_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_with_history(spark: SparkSession, data_dir: str, candidate: Candidate = BOOSTED_TREES) -> DataFrame:
     """Boosted trees on all 170 features, built from the raw tables, and their stored scores."""
     folder = scratch_folder(spark)
     history = materialize(history_features(read_history(spark, data_dir)))
@@ -97,11 +104,10 @@ def train_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(with_known_outcome(own.train), own.test).with_history(history)
     columns = FeatureColumns(CATEGORIES, [*NUMERICS, *feature_names(history.drop(BLOCK_COUNT))])
     save = ModelFolder(f"{folder}/models").save
-    (model,) = fit_candidates(random_split(book.train).where(IS_FIT), columns, [BOOSTED_TREES], save)
+    (model,) = fit_candidates(random_split(book.train).where(IS_FIT), columns, [candidate], save)
     score_book(book, model, score_tables(folder))
 
-    stored = score_tables(folder).read(spark)
-    scores = Book(random_split(stored.train), stored.test).stacked()
+    scores = stored_scores(spark, folder, random_split)
     return project(
         scores.join(history.select(ID, BLOCK_COUNT), ID, "left"),
         [DATASET, ID, LABEL, SPLIT],
@@ -113,7 +119,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's scores of the new applications, before saving and after loading again."""
     book, models = read_book(spark, data_dir), ModelFolder(scratch_folder(spark))
     train = with_known_outcome(book.train)
-    fitted = fit_candidates(train, APPLICATION_FEATURES, _SMALL_CANDIDATES, models.save)
+    fitted = fit_candidates(train, APPLICATION_FEATURES, SMALL_CANDIDATES, models.save)
     loaded = map_concurrently(spark, models.load, [model.name for model in fitted])
     scored = book.test
     for before, after in zip(fitted, loaded):
@@ -125,12 +131,14 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr(ID, pairs).select("model_name", ID, "pd_before", "pd_after")
 
 
-def train_then_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_then_score_stream(
+    spark: SparkSession, data_dir: str, candidates: Sequence[Candidate] = CANDIDATES
+) -> DataFrame:
     """Messages as the stream scores them with the recorded winner, beside its scores in batch."""
     folder = scratch_folder(spark)
     models, log = ModelFolder(f"{folder}/models"), score_log(f"{folder}/log")
     train = known_outcomes(spark, data_dir)
-    trained = compare_candidates(train, APPLICATION_FEATURES, models=models).winner
+    trained = compare_candidates(train, APPLICATION_FEATURES, candidates, models).winner
 
     served = models.load_winner(spark)
     sinks = ScoreSinks(log=log, rejects=reject_log(f"{folder}/rejects"))
@@ -143,12 +151,6 @@ def train_then_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streamed.select(*POSITION, ID, "model_name", SCORE).join(in_batch, list(POSITION), "left")
 
 
-def book_scores(stored: Book) -> DataFrame:
-    """Both score tables in one. The id is a bigint, whatever a CSV file made of it."""
-    columns = {ID: f"CAST({ID} AS bigint)", LABEL: LABEL, SPLIT: SPLIT, SCORE: SCORE}
-    return project(stored.stacked(), [DATASET], columns)
-
-
 def _fit_and_score(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
     rows = random_split(known_outcomes(spark, data_dir))
     (model,) = fit_candidates(rows.where(IS_FIT), APPLICATION_FEATURES, [candidate])

@@ -16,9 +16,11 @@ CONCURRENT_JOBS = 8
 
 def build_session(name: str, master: str | None = None, **settings: str) -> SparkSession:
     """Start a session. Sizing and the shared checkpoint folder are left to the cluster."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.sql.session.timeZone": "UTC", **settings}
-    )
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    builder = SparkSession.builder.appName(name).config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -45,9 +45,15 @@ class SharedPath:
 
     def glob(self, pattern: str) -> list[str]:
         """The matches of a pattern, relative to this folder."""
+        matches = self._system.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joining the paths in the JVM takes one call, where iterating takes three per match.
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus((self / pattern)._path) or []
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        return ["/".join(path.split("/")[-depth:]) for path in listing.split("\n")]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -1,7 +1,7 @@
 """Bulk delivery of puts to a key-value store that Spark has no connector for.
 
-This is the only code that runs in Python on the executors. It is shipped to them by value and
-imports nothing from this package, so the package need not be installed there.
+This module runs on the executors. It is shipped to them by value and imports nothing from this
+package, so the package need not be installed there.
 """
 
 import sys

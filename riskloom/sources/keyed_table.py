@@ -57,11 +57,11 @@ class KeyedTable:
         """
         spark = rows.sparkSession
         writer = f"{batch.stream_id}-{batch.batch_id}" if batch else "job"
-        writes = self._writes(spark)
+        writes = self._current(spark)
         if batch and any(write.writer == writer for write in writes):
             return
-        if len(_current(writes)) >= self.max_folders:
-            writes.append(self._compact(spark, _current(writes)))
+        if len(writes) >= self.max_folders:
+            writes.append(self._compact(spark, writes))
         changes = conform(rows, self.schema)
         version = writes[-1].version + 1 if writes else 1
         reduced = last_per_key(changes, self.keys, self.order) if self.order else changes
@@ -69,18 +69,30 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key. A table that was never written is empty."""
-        return self._merged(spark, _current(self._writes(spark)))
+        return self._merged(spark, self._current(spark))
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The folders that compaction has replaced, which only earlier readers still use."""
-        writes = self._writes(spark)
-        current = _current(writes)
-        return [f"{self.path}/version={write.version}" for write in writes if write not in current]
-
-    def _writes(self, spark: SparkSession) -> list[_Write]:
-        markers = SharedPath(spark, self.path).glob(f"version=*/since=*/writer=*/{SUCCESS_MARKER}")
-        parts = (re.findall("=([^/]+)", marker) for marker in markers)
-        return sorted(_Write(int(version), int(since), writer) for version, since, writer in parts)
+        writes = self._current(spark)
+        return [
+            f"{self.path}/version={version}"
+            for version in self._versions(spark)
+            if any(write.since <= version < write.version for write in writes)
+        ]
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        folders = SharedPath(spark, self.path).glob("version=*")
+        return sorted(int(folder.removeprefix("version=")) for folder in folders)
+
+    def _current(self, spark: SparkSession) -> list[_Write]:
+        """The finished writes that no compaction has replaced, oldest first."""
+        root, writes = SharedPath(spark, self.path), []
+        for version in reversed(self._versions(spark)):
+            if not writes or version < writes[0].since:
+                for marker in root.glob(f"version={version}/since=*/writer=*/{SUCCESS_MARKER}"):
+                    _, since, writer = re.findall("=([^/]+)", marker)
+                    writes.insert(0, _Write(version, int(since), writer))
+        return writes
 
     def _merged(self, spark: SparkSession, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
@@ -100,18 +112,10 @@ class KeyedTable:
         while start < len(writes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
         merged = _Write(writes[-1].version + 1, writes[start].since, "compaction")
-        self._save(self._merged(spark, writes[start:]), merged)
+        self._save(self._merged(spark, writes[start:]).repartitionByRange(*self.keys), merged)
         return merged
 
     def _save(self, rows: DataFrame, write: _Write) -> None:
-        """Files are sorted by key, so that a lookup of one key skips almost all of their pages."""
+        """Files are sorted by key, so that a lookup of a few keys skips most of their pages."""
         writer = rows.sortWithinPartitions(*self.keys).write.options(**MARK_SUCCESS)
         writer.mode("overwrite").parquet(f"{self.path}/{write.folder}")
-
-
-def _current(writes: Sequence[_Write]) -> list[_Write]:
-    """The writes, oldest first, that no later compaction covers."""
-    current: list[_Write] = []
-    for write in writes:
-        current = [*(kept for kept in current if kept.version < write.since), write]
-    return current
