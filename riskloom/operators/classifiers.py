@@ -168,7 +168,10 @@ def examples_of(encoded: DataFrame, *columns: str) -> DataFrame:
 def fit_classifier(estimator: Estimator, encoded: DataFrame, vector: str = VECTOR) -> Transformer:
     """Fit a classifier with working columns that cannot clash with an application's."""
     columns = {"featuresCol": vector, "labelCol": _LABEL, **_OUTPUTS}
-    examples = encoded.select("*", F.col(LABEL).alias(_LABEL, metadata=_TWO_CLASSES))
+    # Without a default among the rows, trees must be told of that class. Logistic regression must
+    # not, or it predicts it for everyone.
+    classes = {} if isinstance(estimator, LogisticRegression) else _TWO_CLASSES
+    examples = encoded.select("*", F.col(LABEL).alias(_LABEL, metadata=classes))
     return estimator.fit(examples, {estimator.getParam(name): columns[name] for name in columns})
 
 
