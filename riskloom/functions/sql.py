@@ -67,14 +67,26 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quote(name)} {kind}" for name, kind in schema.items())
 
 
-def project(rows: DataFrame, keep: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
-    """Select the columns in ``keep``, then the named expressions."""
-    return rows.selectExpr(*map(quote, keep), *_aliased(columns))
+def compiled_apart(expression: str) -> str:
+    """The same value, marked so that its projection stays out of whole-stage code generation.
+
+    That would put all of a projection into one Java method. Beyond 8,000 bytes, some 40 cleaned
+    columns, the JVM no longer compiles a method and it runs five times slower. A higher-order
+    function opts out, and Spark then generates many small methods, on any session's settings.
+    """
+    return f"IF(exists(array(true), always -> always), {expression}, NULL)"
+
+
+def project(
+    rows: DataFrame, keep: Iterable[str], columns: Mapping[str, str], wide: bool = False
+) -> DataFrame:
+    """Select ``keep``, then the named expressions; if ``wide``, :func:`compiled_apart`."""
+    return rows.selectExpr(*map(quote, keep), *_aliased(columns, wide))
 
 
-def extend(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Append named expressions as new columns."""
-    return rows.selectExpr("*", *_aliased(columns))
+def extend(rows: DataFrame, columns: Mapping[str, str], wide: bool = False) -> DataFrame:
+    """Append named expressions as new columns; if ``wide``, :func:`compiled_apart`."""
+    return rows.selectExpr("*", *_aliased(columns, wide))
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
@@ -96,5 +108,8 @@ def literal_table(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]
     return table if values else table.limit(0)
 
 
-def _aliased(columns: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {quote(name)}" for name, expression in columns.items()]
+def _aliased(columns: Mapping[str, str], wide: bool = False) -> list[str]:
+    expressions = list(columns.values())
+    if wide and expressions:
+        expressions[0] = compiled_apart(expressions[0])
+    return [f"{expression} AS {quote(name)}" for name, expression in zip(columns, expressions)]

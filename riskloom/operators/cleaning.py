@@ -105,7 +105,7 @@ def clean_features(
         **{name: quote(name) for name in columns.categories},
         **{name: finite(quote(name)) for name in columns.numerics},
     }
-    return project(rows, keep, cleaned)
+    return project(rows, keep, cleaned, wide=True)
 
 
 def count_values(rows: DataFrame) -> DataFrame:

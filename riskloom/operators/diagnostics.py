@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.functions.bands import band_of
-from riskloom.functions.sql import aggregate, array, extend, literal, project, records
+from riskloom.functions.sql import aggregate, array, extend, literal, literal_table, project, records
 from riskloom.operators.classifiers import Model
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.ordering import over
@@ -51,16 +51,18 @@ def block_value(
     Each labelled application is repeated once per variant with that block blanked, so the
     features are built once and one copy of the model scores everything.
     """
-    variants = array(map(literal, ["none", *blocks, "all"]))
+    variants = ["none", *blocks, "all"]
     blanked = {
         name: f"IF(withheld IN ({literal(block)}, 'all'), NULL, {name})"
         for block, names in blocks.items()
         for name in names
     }
-    repeated = enriched.selectExpr("*", f"explode({variants}) AS withheld")
+    repeated = enriched.selectExpr("*", f"explode({array(map(literal, variants))}) AS withheld")
     scored = model.score(project(repeated, [c for c in repeated.columns if c not in blanked], blanked))
     banded = project(scored, [ID, LABEL, "withheld", SCORE], {"band": band_of(SCORE)})
     baseline = band_of(f"max(IF(withheld = 'none', {SCORE}, NULL)) {over([ID])}")
     compared = extend(banded, {"changed": f"CAST(band != {baseline} AS int)"})
     value = roc_auc(compared, ["withheld"], sums={"band_changes": "changed"})
-    return value.select("withheld", "auc", f"mean_{SCORE}", "band_changes")
+    expected = literal_table(enriched.sparkSession, {"withheld": "string"}, zip(variants))
+    changes = {"band_changes": "coalesce(band_changes, 0)"}
+    return project(expected.join(value, "withheld", "left"), ["withheld", "auc", f"mean_{SCORE}"], changes)

@@ -22,7 +22,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array, extend, literal, position_in, quote, records
+from riskloom.functions.sql import array, compiled_apart, extend, literal, position_in, quote, records
 from riskloom.operators import features, statistics
 from riskloom.operators.cleaning import FeatureColumns
 from riskloom.operators.features import Category, Feature, Number
@@ -98,7 +98,7 @@ class Encoding:
             values.append(f"CAST({value} AS double)")
             attributes.setdefault(kind, []).append(attribute)
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-        return array_to_vector(F.expr(array(values))).alias(output, metadata=metadata)
+        return array_to_vector(F.expr(compiled_apart(array(values)))).alias(output, metadata=metadata)
 
     def _with_one_hot_vector(self, rows: DataFrame, output: str) -> DataFrame:
         indexes = [f"_index_{slot}" for slot in range(len(self.categories))]
@@ -183,7 +183,7 @@ def inspect_vectors(
     )
     arrays = rows.select(
         key,
-        F.expr(f"{array(feature.falls_back for feature in encoding.features)} AS fallbacks"),
+        F.expr(compiled_apart(array(feature.falls_back for feature in encoding.features))).alias("fallbacks"),
         *(vector_to_array(vector).alias(vector) for vector in vectors.values()),
     )
     first = next(iter(vectors.values()))

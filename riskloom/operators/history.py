@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import finite
-from riskloom.functions.sql import aggregate, array, extend, literal, project, records
+from riskloom.functions.sql import aggregate, array, literal, project
+from riskloom.operators.joins import join_totals
 from riskloom.schema import ID
 
 BUREAU_LOAN = "sk_id_bureau"
@@ -74,7 +75,7 @@ def bureau_balance_features(balances: DataFrame, loans: DataFrame) -> DataFrame:
         **_statistics("months_balance", "min", "max", "count"),
         **_label_counts("status", *_BUREAU_STATUSES),
     }
-    per_loan = aggregate(balances, [BUREAU_LOAN], measures).join(_loan_owners(loans), BUREAU_LOAN)
+    per_loan = join_totals(loan_owners(loans), aggregate(balances, [BUREAU_LOAN], measures), BUREAU_LOAN)
     features = {
         f"{BUREAU_LOAN}_count": "count(*)",
         **{f"bb_{m}_{stat}": f"{stat}({m})" for m in measures for stat in ("mean", "min", "max")},
@@ -178,42 +179,9 @@ def distinct_applicants(tables: Iterable[DataFrame]) -> DataFrame:
     return ids.where(f"{ID} IS NOT NULL").distinct()
 
 
-def history_coverage(history: HistoryTables, applicants: DataFrame) -> DataFrame:
-    """Per history table: rows that reach none of the distinct ``applicants``, and the reverse."""
-    on_file = extend(applicants.select(ID), {"on_file": "true"})
-    tables = vars(history)
-
-    # "rows" counts towards the table's total, "reach" towards an applicant. They differ only for
-    # bureau balances, since one loan may be reported under several applicants.
-    def tally(rows: DataFrame, name: str, applicant: str, own: str, reach: str) -> DataFrame:
-        tagged = {"table_name": literal(name), ID: applicant, "rows": own, "reach": reach}
-        return project(rows, [], tagged)
-
-    per_loan = aggregate(history.bureau_balances, [BUREAU_LOAN], {"n": "count(*)"})
-    owners = _loan_owners(history.bureau_loans).join(on_file, ID, "left_semi")
-    tallies = [
-        tally(on_file, "on_file", ID, "0L", "1L"),
-        tally(per_loan, "bureau_balances", "CAST(NULL AS bigint)", "n", "0L"),
-        tally(per_loan.join(owners, BUREAU_LOAN, "left"), "bureau_balances", ID, "0L", "n"),
-        *(tally(tables[name], name, ID, "1L", "1L") for name in tables if name != "bureau_balances"),
-    ]
-    counts = {"on_file": "bool_or(table_name = 'on_file')"}
-    for name in tables:
-        counts[f"{name}_rows"] = f"sum(IF(table_name = '{name}', rows, 0))"
-        counts[name] = f"sum(IF(table_name = '{name}', reach, 0))"
-    per_applicant = aggregate(reduce(DataFrame.union, tallies), [ID], counts)
-    report = records(
-        {
-            "table_name": literal(name),
-            "total_rows": f"coalesce(sum({name}_rows), 0)",
-            "unmatched_rows": f"coalesce(sum({name}) FILTER (WHERE NOT on_file), 0)",
-            "applicants_with": f"count_if(on_file AND {name} > 0)",
-            "applicants_without": f"count_if(on_file AND {name} = 0)",
-            "most_rows": f"coalesce(max({name}) FILTER (WHERE on_file), 0)",
-        }
-        for name in tables
-    )
-    return per_applicant.selectExpr(report)
+def loan_owners(loans: DataFrame) -> DataFrame:
+    """Each bureau loan once with each applicant that it is reported under."""
+    return loans.where(f"{ID} IS NOT NULL").select(BUREAU_LOAN, ID).distinct()
 
 
 def _statistics(name: str, *statistics: str, value: str | None = None) -> dict[str, str]:
@@ -232,7 +200,3 @@ def _label_counts(name: str, *labels: str) -> dict[str, str]:
 def _per_applicant(rows: DataFrame, prefix: str, features: Mapping[str, str]) -> DataFrame:
     doubles = {f"{prefix}_{name}": f"CAST({value} AS double)" for name, value in features.items()}
     return aggregate(rows.where(f"{ID} IS NOT NULL"), [ID], doubles)
-
-
-def _loan_owners(loans: DataFrame) -> DataFrame:
-    return loans.where(f"{ID} IS NOT NULL").select(BUREAU_LOAN, ID).distinct()

@@ -64,6 +64,15 @@ def attach(
     return hot.unionByName(rows.join(marks, is_hot, "left_anti").join(table, key, "left"))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Inner-join per-key totals so that adaptive execution can split a hot key of ``rows``.
+
+    It does that only if both sides come straight from a shuffle. Restating the key hides that
+    ``totals`` is already partitioned by it, at the price of shuffling one row per key again.
+    """
+    return rows.join(totals.withColumn(key, F.greatest(key, key)), key)
+
+
 def _attach_by_broadcast(rows: DataFrame, table: DataFrame, few_keys: DataFrame) -> DataFrame:
     matches = table.join(F.broadcast(few_keys), few_keys.columns, "left_semi")
     return rows.join(F.broadcast(matches), few_keys.columns, "left")

@@ -80,13 +80,13 @@ def slice_limits(rows: DataFrame, position: str, slices: int) -> list[int]:
 
 
 def slice_number(position: str, limits: Sequence[int], first: int = 0) -> str:
-    """How many of the ascending limits are at most ``position``, found by bisection."""
+    """How many of the ascending limits lie below ``position``, found by bisection."""
     if not limits:
         return str(first)
     middle = len(limits) // 2
     below = slice_number(position, limits[:middle], first)
     above = slice_number(position, limits[middle + 1 :], first + middle + 1)
-    return f"IF({position} < {literal(limits[middle])}, {below}, {above})"
+    return f"IF({position} <= {literal(limits[middle])}, {below}, {above})"
 
 
 def with_previous(

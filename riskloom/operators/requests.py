@@ -20,9 +20,6 @@ REJECTED_REQUEST: Schema = {
     "bad_fields": "string",
 }
 
-# How each kind of field is read for checking. A variant keeps the JSON type and exact digits.
-_READ_AS = {"string": "variant", "bigint": "variant", "double": "string"}
-
 
 def check_requests(messages: DataFrame) -> DataFrame:
     """Type-check each request body. All fields are optional, and numbers may be quoted.
@@ -31,12 +28,13 @@ def check_requests(messages: DataFrame) -> DataFrame:
     ``not_object``, or ``bad_field`` with the names in ``bad_fields``. Only rejected requests keep
     their body.
     """
-    raw = {name.upper(): _READ_AS[kind] for name, kind in REQUEST_FIELDS.items()}
+    raw = {name.upper(): "variant" for name in REQUEST_FIELDS}
     kept = [*ARRIVAL_ORDER, "msg_value"]
     typed = project(
         with_body(messages, raw, kept),
         [*kept, BODY],
         {name: _typed(f"{BODY}.{name.upper()}", kind) for name, kind in REQUEST_FIELDS.items()},
+        wide=True,
     )
     failures = array(
         f"IF({name.lower()} IS NULL AND CAST({BODY}.{name} AS string) IS NOT NULL, '{name}', NULL)"
@@ -98,8 +96,10 @@ def completed_events(
 
 
 def _typed(field: str, kind: str) -> str:
-    """The field in its declared type, or null if it is absent or does not fit."""
-    text = f"CAST({field} AS string)"
+    """A variant in its declared type, or null if it is absent or does not fit."""
+    text, is_quoted = f"CAST({field} AS string)", f"schema_of_variant({field}) = 'STRING'"
     if kind == "string":
-        return f"IF(schema_of_variant({field}) = 'STRING', {text}, NULL)"
-    return parse_whole(text) if kind == "bigint" else parse_decimal(text)
+        return f"IF({is_quoted}, {text}, NULL)"
+    if kind == "bigint":
+        return parse_whole(text)
+    return f"IF({is_quoted}, {parse_decimal(text)}, try_cast({text} AS double))"

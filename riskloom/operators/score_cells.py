@@ -63,5 +63,5 @@ def scores_in_cells(cells: DataFrame) -> DataFrame:
 def scan_rows(cells: DataFrame, limit: int = 5) -> DataFrame:
     """The store's first rows in its own order, which is that of bytes: ``10`` precedes ``9``."""
     first_keys = cells.select("row_key").distinct().orderBy("row_key").limit(limit)
-    rows = newest_cells(cells.join(first_keys, "row_key", "left_semi"))
+    rows = newest_cells(cells.join(F.broadcast(first_keys), "row_key", "left_semi"))
     return rows.selectExpr("row_key", "row_number() OVER (ORDER BY row_key) AS scan_rank", *CELLS)

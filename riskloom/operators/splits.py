@@ -4,6 +4,7 @@ Every choice follows from a hash of the id. An application therefore stays on it
 the row order, the file layout or the number of task retries.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -70,10 +71,11 @@ def stratified_part(rows: DataFrame, cuts: Sequence[float], seed: int = SEED) ->
     drawn = project(
         rows, [LABEL], {"draw": own_draw, "bucket": f"shiftright({own_draw}, {64 - _BUCKET_BITS})"}
     )
-    located = _locate_cuts(drawn, cuts)
-    limits = _draws_at(drawn, located)
-    passed = [f"IF({LABEL} = {literal(label)} AND {own_draw} >= {at}, 1, 0)" for label, at in limits]
-    return f"({' + '.join(passed) or '0'})"
+    passed = defaultdict(list)
+    for label, at in _draws_at(drawn, _locate_cuts(drawn, cuts)):
+        passed[label].append(f"IF({own_draw} >= {at}, 1, 0)")
+    cases = [f"WHEN {literal(label)} THEN {' + '.join(terms)}" for label, terms in passed.items()]
+    return f"CASE {LABEL} {' '.join(cases)} ELSE 0 END" if cases else "0"
 
 
 def balanced_weight(rows: DataFrame) -> str:

@@ -111,7 +111,7 @@ NAME_RULES: NameRules = (
 def fill_absent_columns(rows: DataFrame, rules: Mapping[str, Rule] = COLUMN_RULES) -> DataFrame:
     """Add every ruled column that is absent. Present columns stay as they are, nulls included."""
     absent = absent_from(rows, rules)
-    return extend(rows, {name: rules[name].at(uniform(ID, name.lower())) for name in absent})
+    return extend(rows, {name: rules[name].at(uniform(ID, name.lower())) for name in absent}, wide=True)
 
 
 def rules_by_name(names: Iterable[str], name_rules: NameRules = NAME_RULES) -> dict[str, Rule]:

@@ -29,12 +29,20 @@ MAX_CODED_VALUES = 32
 _SKETCHES_PER_PASS = 120
 
 
-def labels_by_frequency(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+def label_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The frequency ``n`` of each non-null ``value`` of each category, numbered by ``slot``."""
+    labels = _stacked(rows, (f"CAST({quote(name)} AS string)" for name in names))
+    return aggregate(labels, ["slot", "value"], {"n": "count(*)"})
+
+
+def labels_by_frequency(
+    rows: DataFrame, names: Sequence[str], max_labels: int = MAX_LABELS
+) -> dict[str, list[str]]:
     """Each category's non-null labels by falling frequency, ties in byte order."""
     labels: dict[str, list[str]] = {name: [] for name in names}
     if names:
         what = "category labels; leave out identifiers and free text"
-        counts = collect_at_most(_label_counts(rows, names), MAX_LABELS, what)
+        counts = collect_at_most(label_counts(rows, names), max_labels, what)
         for slot, label, _ in sorted(counts, key=lambda row: (-row.n, row.value)):
             labels[names[slot]].append(label)
     return labels
@@ -45,7 +53,7 @@ def modes(rows: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
     if not names:
         return {}
     mode = {"mode": "min_by(value, struct(-n, value))"}
-    found = dict(aggregate(_label_counts(rows, names), ["slot"], mode).collect())
+    found = dict(aggregate(label_counts(rows, names), ["slot"], mode).collect())
     return {name: found.get(slot) for slot, name in enumerate(names)}
 
 
@@ -126,13 +134,9 @@ def coded_values(rows: DataFrame, values: Mapping[str, str]) -> dict[str, list[f
 
 
 def _stacked(rows: DataFrame, values: Iterable[str]) -> DataFrame:
-    stacked = rows.selectExpr(f"posexplode({array(values)}) AS (slot, value)")
-    return stacked.where("value IS NOT NULL")
-
-
-def _label_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    labels = _stacked(rows, (f"CAST({quote(name)} AS string)" for name in names))
-    return aggregate(labels, ["slot", "value"], {"n": "count(*)"})
+    """The outer generator spares the test for an empty array, which would build it twice."""
+    packed = project(rows, [], {"packed": array(values)}, wide=True)
+    return packed.selectExpr("posexplode_outer(packed) AS (slot, value)").where("value IS NOT NULL")
 
 
 def _quantiles(rows: DataFrame, names: Sequence[str], shares: list[float]) -> list[list[float]]:

@@ -31,16 +31,19 @@ class TreeEnsemble:
         """Build a model from one row of a saved-models table. Categories take the first slots."""
         names, labels = saved["feature_names"], saved["category_labels"]
         fills = zip(names[len(labels) :], saved["fill_values"], strict=True)
-        learner = json.loads(saved["booster"])["learner"]
+        features = [*map(Category, names, labels), *(Number(name, fill) for name, fill in fills)]
+        return cls.from_booster(saved["model_name"], features, saved["booster"], saved["missing_value"])
+
+    @classmethod
+    def from_booster(
+        cls, name: str, features: Sequence[Feature], booster: str, missing_value: float | None
+    ) -> "TreeEnsemble":
+        """Build a model from a booster's JSON text."""
+        learner = json.loads(booster)["learner"]
         _check_supported(learner)
         base_score = float(learner["learner_model_param"]["base_score"].strip("[]"))
-        return cls(
-            name=saved["model_name"],
-            features=[*map(Category, names, labels), *(Number(name, fill) for name, fill in fills)],
-            trees=[_read_tree(tree) for tree in learner["gradient_booster"]["model"]["trees"]],
-            base_margin=math.log(base_score / (1 - base_score)),
-            missing_value=saved["missing_value"],
-        )
+        trees = [_read_tree(tree) for tree in learner["gradient_booster"]["model"]["trees"]]
+        return cls(name, features, trees, math.log(base_score / (1 - base_score)), missing_value)
 
     def score(
         self, rows: DataFrame, output: str = SCORE, only: Collection[str] | None = None

@@ -87,11 +87,8 @@ def _sum_in_sql(
         f"_slot_{slot}": f"IF({value} = {literal(unknown)}, NULL, double(float({value})))"
         for slot, value in values.items()
     }
-    # Whole-stage code generation would put all trees into one method, too large for the JVM to
-    # compile and five times slower. A higher-order function opts this projection out of it, and
-    # Spark generates many small methods instead.
-    zero = "aggregate(array(0D), 0D, (total, part) -> total + part)"
-    return extend(extend(rows, slots), {LEAF_SUM: _balanced_sum([zero, *map(expression, trees)])})
+    total = _balanced_sum(["0D", *map(expression, trees)])
+    return extend(extend(rows, slots, wide=True), {LEAF_SUM: total}, wide=True)
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

@@ -7,6 +7,7 @@ from riskloom.operators import features, statistics
 from riskloom.operators.cleaning import APPLICATION_FEATURES, drop_unlabelled
 from riskloom.operators.encoding import VECTOR, Recipe, fit_encoding, inspect_vectors, recast
 from riskloom.operators.features import Number, values_of
+from riskloom.operators.label_index import index_labels
 from riskloom.queries.inputs import labelled_applications, read_book
 from riskloom.schema import CATEGORIES, ID, NUMERICS
 
@@ -14,7 +15,7 @@ from riskloom.schema import CATEGORIES, ID, NUMERICS
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category as its label's rank by training frequency; null and unseen come last."""
     train, test = _train_and_test(spark, data_dir)
-    return project(test, [ID], values_of(features.fit_frequency_index(train, CATEGORIES), "_idx"))
+    return index_labels(train, test, ID, CATEGORIES)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _train_and_test(spark, data_dir)
     numbers = features.fit_median_fill(train, NUMERICS)
     gaps = " + ".join(f"CAST({number.is_missing} AS int)" for number in numbers)
-    return project(test, [ID], {"missing_count": gaps, **values_of(numbers, "_imp")})
+    return project(test, [ID], {"missing_count": gaps, **values_of(numbers, "_imp")}, wide=True)
 
 
 def mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each number filled with the exact training median, as a z-score of the training rows."""
     train, test = _train_and_test(spark, data_dir)
-    return project(test, [ID], values_of(features.fit_standard_scale(train, NUMERICS), "_z"))
+    return project(test, [ID], values_of(features.fit_standard_scale(train, NUMERICS), "_z"), wide=True)
 
 
 def vector_index(spark: SparkSession, data_dir: str) -> DataFrame:

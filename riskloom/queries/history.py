@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import project
-from riskloom.operators import history
+from riskloom.operators import coverage, history
 from riskloom.plans.book import DATASET
 from riskloom.queries.inputs import read_book, read_history, read_tables
 from riskloom.schema import CATEGORIES, ID, LABEL, NUMERICS
@@ -53,4 +53,4 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per history table, the rows that reach no application and the applicants that it misses."""
     book = read_book(spark, data_dir)
     applicants = history.distinct_applicants([book.train, book.test])
-    return history.history_coverage(read_history(spark, data_dir), applicants)
+    return coverage.history_coverage(read_history(spark, data_dir), applicants)

@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 8
 
 
+class TooManyRows(ValueError):
+    """A result is too large to be held outside Spark."""
+
+
 def build_session(name: str, master: str | None = None, **settings: str) -> SparkSession:
     """Start a session. Sizing and the shared checkpoint folder are left to the cluster."""
     defaults = {
@@ -58,5 +62,5 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch rows that become part of a model, and fail if there are too many for one."""
     found = rows.limit(limit + 1).collect()
     if len(found) > limit:
-        raise ValueError(f"found more than {limit} {what}")
+        raise TooManyRows(f"found more than {limit} {what}")
     return found

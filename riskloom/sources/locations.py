@@ -4,8 +4,9 @@
 table      a Parquet path, or ``jdbc:<url>#<table>``
 topic      a folder, or ``kafka://<host:port,...>/<topic>``
 store      a folder, or ``hbase://<host:port>/<table>``
-model      a model folder for its winner, ``<folder>#<name>`` for another in it, or
-           ``<table>.parquet#<name>`` for one in a table of saved boosted trees
+model      a model folder for its winner, ``<folder>#<name>`` for another in it,
+           ``<table>.parquet#<name>`` for one in a table of saved boosted trees, or
+           the folder of a Spark ML model that was trained elsewhere
 =========  ==========================================================================
 
 Database credentials come from ``RISKLOOM_JDBC_USER`` and ``RISKLOOM_JDBC_PASSWORD``, which keeps
@@ -20,6 +21,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 
 from riskloom.operators.classifiers import Model
+from riskloom.sources.files import SharedPath
+from riskloom.sources.imported_models import import_model
 from riskloom.sources.key_value import HBaseConnection
 from riskloom.sources.keyed_table import Store
 from riskloom.sources.models import SERVED_MODEL, ModelFolder, load_saved_model
@@ -63,6 +66,8 @@ def open_model(spark: SparkSession, location: str) -> Model:
     path, _, name = location.partition("#")
     if path.rstrip("/").endswith(".parquet"):
         return load_saved_model(ParquetTable(path).read(spark), name or SERVED_MODEL)
+    if SharedPath(spark, f"{path}/stages").exists():
+        return import_model(spark, path)
     return ModelFolder(path).load(name) if name else ModelFolder(path).load_winner(spark)
 
 

@@ -119,7 +119,7 @@ class JdbcTable:
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Share out the rows of a table that is too small for its scan to occupy all cores.
+    """Share out the rows of a table that is too small for its scan to occupy half the cores.
 
     That pays ahead of costly work per row, such as parsing or scoring. Larger tables are split by
     their scan and are left alone.
@@ -127,7 +127,7 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, SharedPath(spark, path).size()
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SCAN_SPLIT else rows
+    return rows.repartition(tasks) if tasks >= 2 * (1 + size // _SMALLEST_SCAN_SPLIT) else rows
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.keyed_table import Store
 from riskloom.sources.tables import MicroBatch
+from riskloom.streaming.runner import Deliver, StreamRunner
 
 
 class PlannedOutage(RuntimeError):
@@ -30,6 +31,24 @@ class FailingOnce:
         self.store.upsert(rows, batch)
 
 
+@dataclass(frozen=True)
+class HaltingRunner(StreamRunner):
+    """A runner that halts its stream ahead of one batch, once all before it are committed.
+
+    A restart begins with that batch and runs on.
+    """
+
+    halt_before: int = 1
+
+    def start(self, stream: DataFrame, deliver: Deliver, mode: str = "append") -> StreamingQuery:
+        def deliver_or_halt(rows: DataFrame, batch: MicroBatch) -> None:
+            if batch.batch_id == self.halt_before and not batch.first_since_start:
+                raise PlannedOutage(f"halted ahead of batch {batch.batch_id}")
+            deliver(rows, batch)
+
+        return super().start(stream, deliver_or_halt, mode)
+
+
 def restart_after_outage(start: Callable[[], StreamingQuery]) -> StreamingQuery:
     """Run a stream that stops by itself, and start it again if the planned outage ended it."""
     query = start()

@@ -1,13 +1,15 @@
 """Reading a stored table as a stream, to backfill a streaming job or to rehearse it."""
 
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.ordering import slice_limits
+from riskloom.functions.sql import extend
+from riskloom.operators.ordering import slice_limits, slice_number
 from riskloom.sources.files import STRICT_READ, SharedPath
+from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import ParquetTable
 
 # A backfill's micro-batch gives each core about this much to read.
@@ -16,34 +18,54 @@ BYTES_PER_CORE = 128 * 1024 * 1024
 
 def stream_table(spark: SparkSession, path: str) -> DataFrame:
     """Stream a Parquet table where it lies, in bounded micro-batches and in no particular order."""
-    reader = spark.readStream.schema(ParquetTable(path).read(spark).schema).options(
-        **STRICT_READ, maxBytesPerTrigger=spark.sparkContext.defaultParallelism * BYTES_PER_CORE
-    )
+    reader = spark.readStream.schema(ParquetTable(path).read(spark).schema)
     if SharedPath(spark, path).is_file():
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.options(**STRICT_READ, maxBytesPerTrigger=_batch_bytes(spark)).parquet(path)
 
 
-def ordered_slices(rows: DataFrame, position: str, slices: int) -> list[DataFrame]:
-    """Cut a table into up to ``slices`` about equal ranges of a non-null integer expression."""
-    limits = [None, *slice_limits(rows, position, slices), None]
-    parts = []
-    for after, upto in pairwise(limits):
-        part = rows if after is None else rows.where(f"{position} > {after}")
-        parts.append(part if upto is None else part.where(f"{position} <= {upto}"))
-    return parts
+def stream_backlog(rows: DataFrame, position: str) -> DataFrame:
+    """Stream a copy of rows that takes at least two micro-batches, in no particular order."""
+    spark = rows.sparkSession
+    halves = _write_slices(rows, position, 2)
+    reader = spark.readStream.schema(rows.schema).options(
+        **STRICT_READ,
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=min(_batch_bytes(spark), max(1, halves.size() - 1)),
+    )
+    return reader.parquet(str(halves))
 
 
-def replay(
-    slices: Iterable[DataFrame], folder: str, start: Callable[[DataFrame], StreamingQuery]
+def replay_in_order(
+    spark: SparkSession,
+    path: str,
+    position: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    min_batches: int = 3,
 ) -> None:
-    """Let slices arrive in ``folder`` one by one, and run the job to its end after each.
+    """Let a table arrive in rising ranges of ``position``, and run a job to its end after each.
 
-    ``start`` must stop by itself once it has caught up. Since it is started anew for every slice,
-    whatever the job remembers has to survive a restart.
+    ``start`` must stop by itself once it has caught up. Since it is started anew for every range,
+    whatever the job remembers has to survive a restart. A larger table gets more ranges.
     """
-    for rows in slices:
-        rows.write.mode("append").parquet(folder)
-        start(rows.sparkSession.readStream.schema(rows.schema).parquet(folder)).awaitTermination()
+    rows = ParquetTable(path).read(spark)
+    batches = max(min_batches, math.ceil(SharedPath(spark, path).size() / _batch_bytes(spark)))
+    waiting, arrived = _write_slices(rows, position, batches), SharedPath(spark, scratch_folder(spark))
+    reader = spark.readStream.schema(rows.schema).options(**STRICT_READ, recursiveFileLookup=True)
+    for name in sorted(waiting.glob("slice=*"), key=lambda name: int(name.removeprefix("slice="))):
+        (waiting / name).rename(arrived / name)
+        start(reader.parquet(str(arrived))).awaitTermination()
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * BYTES_PER_CORE
+
+
+def _write_slices(rows: DataFrame, position: str, slices: int) -> SharedPath:
+    """Copy rows, in one pass without a shuffle, into a folder per range of an integer expression."""
+    path = f"{scratch_folder(rows.sparkSession)}/slices"
+    numbered = extend(rows, {"slice": slice_number(position, slice_limits(rows, position, slices))})
+    numbered.write.partitionBy("slice").parquet(path)
+    return SharedPath(rows.sparkSession, path)

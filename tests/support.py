@@ -42,6 +42,24 @@ def messages(spark: SparkSession, *bodies: dict | str | bytes | None) -> DataFra
     return table(spark, ddl(MESSAGE), rows)
 
 
+def booster_stump(slot: int = 1, objective: str = "binary:logistic", split_type: int = 0) -> str:
+    """A booster with base score 0.2 and one split at 0.5: -1 to the left, 1 and unknown to the right."""
+    tree = {
+        "left_children": [1, -1, -1],
+        "right_children": [2, -1, -1],
+        "split_indices": [slot, 0, 0],
+        "split_conditions": [0.5, -1, 1],
+        "default_left": [0, 0, 0],
+        "split_type": [split_type, 0, 0],
+    }
+    learner = {
+        "objective": {"name": objective},
+        "learner_model_param": {"base_score": "[2E-1]"},
+        "gradient_booster": {"name": "gbtree", "model": {"trees": [tree]}},
+    }
+    return json.dumps({"learner": learner})
+
+
 def minute(number: int) -> datetime:
     return NOON + timedelta(minutes=number)
 

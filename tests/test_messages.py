@@ -5,7 +5,6 @@ import math
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
-import pytest
 
 from riskloom.operators import requests, stand_ins
 from riskloom.operators.messages import as_text, decode_applications
@@ -77,6 +76,8 @@ def test_requests_are_type_checked_field_by_field(spark):
         "{}": None,
         '{"SK_ID_CURR": null, "CODE_GENDER": null, "amt_credit": "x", "note": {"a": 1, "a": 2}}': None,
         '{"SK_ID_CURR": 2.0, "TARGET": "1", "AMT_CREDIT": "-2.5e3", "CODE_GENDER": ""}': None,
+        '{"AMT_CREDIT": 1e400, "AMT_ANNUITY": 7}': None,
+        '{"AMT_CREDIT": true}': "AMT_CREDIT",
         '{"SK_ID_CURR": 2.5}': "SK_ID_CURR",
         '{"SK_ID_CURR": 9223372036854775808}': "SK_ID_CURR",
         '{"TARGET": true, "CODE_GENDER": 1, "AMT_CREDIT": ""}': "AMT_CREDIT,CODE_GENDER,TARGET",

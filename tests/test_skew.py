@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from riskloom.operators import joins, ordering
-from tests.support import assert_same_rows, plan_of, rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, settings, table
 
 HOT = 7
 
@@ -86,3 +86,16 @@ def test_with_keys_of_is_a_semi_join_at_every_size(spark, row_count):
     stored = table(spark, "key long", [(1,), (2,), (None,)])
     batch = table(spark, "key long", [(2,), (2,), (None,)])
     assert rows_of(joins.with_keys_of(stored, batch, "key", row_count)) == [(2,)]
+
+
+def test_adaptive_execution_splits_a_hot_key_that_meets_totals(spark, many_tasks):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(spark, thresholds):
+        joined = joins.join_totals(rows, rows.groupBy("key").count(), "key")
+        assert Counter(count for *_, count in joined.collect()) == {10_000: 10_000, 1: 20_000}
+        assert "skew=true" in plan_of(joined)

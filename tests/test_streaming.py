@@ -21,11 +21,11 @@ from riskloom.sources.topics import FolderTopic, Start
 from riskloom.streaming.backlog import ARCHIVED_MESSAGE, start_archiving
 from riskloom.streaming.band_alerts import ALERT, start_band_alerts
 from riskloom.streaming.delivery import ScoreSinks
-from riskloom.streaming.drills import FailingOnce, PlannedOutage, restart_after_outage
+from riskloom.streaming.drills import FailingOnce, HaltingRunner, PlannedOutage, restart_after_outage
 from riskloom.streaming.event_time import NewestScores
 from riskloom.streaming.hourly import hourly_table, start_hourly_monitor
 from riskloom.streaming.installments import InstallmentFeatures
-from riskloom.streaming.replay import replay
+from riskloom.streaming.replay import replay_in_order, stream_backlog
 from riskloom.streaming.resends import application_table, start_dropping_resends
 from riskloom.streaming.runner import StreamRunner
 from riskloom.streaming.scoring import reject_log, start_scoring
@@ -40,6 +40,13 @@ MODEL = TreeEnsemble(
 SURE = pytest.approx(1.0)
 
 
+def replay(batches, folder, start):
+    """Let each batch arrive in turn, and start the job anew for it."""
+    for rows in batches:
+        rows.write.mode("append").parquet(folder)
+        start(rows.sparkSession.readStream.schema(rows.schema).parquet(folder)).awaitTermination()
+
+
 @pytest.fixture
 def reports():
     return []
@@ -105,6 +112,29 @@ def test_sinks_agree_after_a_crash_between_them(spark, tmp_path, runner, reports
     assert [batch.row_count for batch in reports] == [4]
 
 
+def test_a_halt_leaves_a_backlog_that_the_restart_finishes(spark, tmp_path, reports):
+    backlog = stream_backlog(messages(spark, *({"SK_ID_CURR": n} for n in range(10))), "msg_offset")
+    runner, log = HaltingRunner(f"{tmp_path}/checkpoint", None, reports.append), score_log(f"{tmp_path}/log")
+    with pytest.raises(StreamingQueryException, match="halted"):
+        start_scoring(backlog, MODEL, ScoreSinks(log), runner).awaitTermination()
+    assert 0 < log.read(spark).count() < 10
+    start_scoring(backlog, MODEL, ScoreSinks(log), runner).awaitTermination()
+    assert rows_of(log.read(spark), "sk_id_curr") == [(n,) for n in range(10)]
+    assert sum(batch.row_count for batch in reports) == 10
+
+
+def test_an_ordered_replay_brings_every_row_once_in_rising_ranges(spark, tmp_path, runner):
+    table(spark, "at long", [(None,), *((n * 7 % 120,) for n in range(120))]).write.parquet(f"{tmp_path}/rows")
+    batches = []
+
+    def start(stream):
+        return runner.start(stream, lambda rows, batch: batches.append([at for (at,) in rows_of(rows)]))
+
+    replay_in_order(spark, f"{tmp_path}/rows", "at", start, min_batches=12)
+    assert len(batches) == 12 and batches[-1].pop(0) is None
+    assert sum(batches, []) == list(range(120))
+
+
 def test_a_running_stream_picks_up_refreshed_history(spark, tmp_path):
     source, log = FolderTopic(f"{tmp_path}/in"), score_log(f"{tmp_path}/log")
     history = ParquetTable(f"{tmp_path}/history")

@@ -4,6 +4,7 @@ Each classifier is fitted once at full size. The jobs around them are run with s
 """
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -81,7 +82,7 @@ def test_validation_rows_influence_neither_statistics_nor_model(spark):
 def test_a_tie_goes_to_the_first_candidate_and_a_rerun_replaces_the_winner(spark, tmp_path):
     models, tree = ModelFolder(str(tmp_path)), SMALL_CANDIDATES[2].but(maxIter=1)
     for names in (["zulu", "alpha"], ["alpha", "zulu"]):
-        twins = [type(tree)(name, tree.recipe, tree.estimator, tree.settings) for name in names]
+        twins = [replace(tree, name=name) for name in names]
         assert compare_candidates(planted(spark), ONE_OF_EACH, twins, models).winner.name == names[0]
         assert models.load_winner(spark).name == names[0]
 

@@ -1,4 +1,3 @@
-import json
 import math
 import random
 
@@ -10,33 +9,19 @@ from riskloom.operators.trees import LEAF_SUM, Split, decide, with_leaf_sum
 from riskloom.queries.inputs import read_model
 from riskloom.schema import MESSAGE_FEATURES
 from riskloom.sources.tables import read_table
-from tests.support import INF, NAN, plan_of, rows_of, table
+from tests.support import INF, NAN, booster_stump, plan_of, rows_of, table
 
 VALUES = [None, 0.0, -0.0, 1e-60, 0.1, 0.1 - 1e-12, 0.5, -3.0, 7.0, 1e300]
 
 
-def saved_stump(slot=1, objective="binary:logistic", split_type=0, missing_value=0.0) -> dict:
-    """One split at 0.5 whose leaves are worth -1 and 1, with unknown values going right."""
-    tree = {
-        "left_children": [1, -1, -1],
-        "right_children": [2, -1, -1],
-        "split_indices": [slot, 0, 0],
-        "split_conditions": [0.5, -1, 1],
-        "default_left": [0, 0, 0],
-        "split_type": [split_type, 0, 0],
-    }
-    learner = {
-        "objective": {"name": objective},
-        "learner_model_param": {"base_score": "[2E-1]"},
-        "gradient_booster": {"name": "gbtree", "model": {"trees": [tree]}},
-    }
+def saved_stump(missing_value=0.0, **changes) -> dict:
     return {
         "model_name": "stump",
         "feature_names": ["KIND", "X"],
         "category_labels": [["a", "b"]],
         "fill_values": [0.25],
         "missing_value": missing_value,
-        "booster": json.dumps({"learner": learner}),
+        "booster": booster_stump(**changes),
     }
 
 
