@@ -14,14 +14,21 @@ from riskloom.plans import book, intake, serving, training
 from riskloom.queries.catalog import all_queries
 from riskloom.queries.inputs import read_history
 from riskloom.runtime import build_session
+from riskloom.schema import LOG_ORDER
 from riskloom.sources import locations
 from riskloom.sources.locations import open_log, open_model, open_store, open_table, open_topic
 from riskloom.sources.models import ModelFolder
 from riskloom.sources.score_stores import CellExport, ScoreStore, score_log
 from riskloom.sources.tables import ParquetLog
 from riskloom.sources.topics import Start
+from riskloom.streaming.band_alerts import ALERT, start_band_alerts
 from riskloom.streaming.delivery import ScoreSinks
+from riskloom.streaming.event_time import NewestScores
+from riskloom.streaming.hourly import hourly_table, start_hourly_monitor
+from riskloom.streaming.installments import InstallmentFeatures
 from riskloom.streaming.intake import start_intake
+from riskloom.streaming.replay import stream_table
+from riskloom.streaming.resends import application_table, start_dropping_resends
 from riskloom.streaming.runner import TRIGGER_INTERVAL, StreamRunner
 from riskloom.streaming.scoring import ARRIVAL_CLOCK, reject_log, start_scoring
 
@@ -93,9 +100,8 @@ def serve(spark: SparkSession, args: Namespace) -> None:
         rejects=reject_log(args.rejects),
     )
     model = open_model(spark, args.model)
-    messages = open_topic(args.source, args.batch_cap).subscribe(spark, args.checkpoint, args.start)
     start_scoring(
-        messages,
+        _subscribe(spark, args),
         model,
         sinks,
         _runner(args),
@@ -105,6 +111,37 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def drop_resends(spark: SparkSession, args: Namespace) -> None:
+    """Keep one score per application, although clients resend it."""
+    model, table = open_model(spark, args.model), application_table(args.output)
+    start_dropping_resends(_subscribe(spark, args), model, table, _runner(args)).awaitTermination()
+
+
+def keep_newest(spark: SparkSession, args: Namespace) -> None:
+    """Keep each applicant's newest score by event time."""
+    model = open_model(spark, args.model)
+    NewestScores(args.output).start(_subscribe(spark, args), model, _runner(args)).awaitTermination()
+
+
+def monitor_hours(spark: SparkSession, args: Namespace) -> None:
+    """Keep applications, mean score and credit asked per event hour and risk band."""
+    model, table = open_model(spark, args.model), hourly_table(args.output)
+    start_hourly_monitor(_subscribe(spark, args), model, table, _runner(args)).awaitTermination()
+
+
+def alert_on_bands(spark: SparkSession, args: Namespace) -> None:
+    """Follow a folder of sequenced scores, and log an alert whenever an applicant changes band."""
+    last_scores = ScoreStore(f"{args.output}/last_scores", LOG_ORDER)
+    alerts = ParquetLog(f"{args.output}/alerts", ALERT)
+    scores = stream_table(spark, args.source, bounded=False)
+    start_band_alerts(scores, last_scores, alerts, _runner(args)).awaitTermination()
+
+
+def follow_payments(spark: SparkSession, args: Namespace) -> None:
+    """Follow a folder of payments, and keep the repayment features current."""
+    InstallmentFeatures(args.output).start(stream_table(spark, args.source), _runner(args)).awaitTermination()
+
+
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Score the retained messages with another model and replace the stored scores."""
     applications = serving.last_applications(open_topic(args.source).read(spark))
@@ -113,7 +150,7 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 
 def look_up(spark: SparkSession, args: Namespace) -> None:
     """Report the stored score and risk band of one applicant or a table of them."""
-    store = ScoreStore(args.store) if args.store else CellExport(open_table(args.cells))
+    store = open_store(args.store) if args.store else CellExport(open_table(args.cells))
     applicants = open_table(args.ids).read(spark) if args.ids else args.id
     _deliver(serving.look_up(spark, store, applicants), args.output)
 
@@ -158,17 +195,28 @@ def _parser() -> ArgumentParser:
     taker.add_argument("--records", nargs="*", default=[], help="tables to complete from, best first")
     server = command("serve", serve, "source model checkpoint rejects", "log topic store history")
     server.add_argument("--stand-ins", action="store_true", help="make up absent model inputs")
-    for added in (publisher, taker, server):
+    watchers = [
+        command(name, job, "source model checkpoint output")
+        for name, job in (("resends", drop_resends), ("newest", keep_newest), ("hourly", monitor_hours))
+    ]
+    followers = [
+        command(name, job, "source checkpoint output")
+        for name, job in (("alerts", alert_on_bands), ("payments", follow_payments))
+    ]
+    for added in (publisher, taker, server, *watchers):
         added.add_argument("--batch-cap", type=int, help="most messages in a micro-batch")
+    for added in watchers:
+        added.set_defaults(start=Start.EARLIEST)
     for added in (taker, server):
         added.add_argument("--start", type=Start, choices=list(Start), default=Start.LATEST)
         added.add_argument("--clock", choices=_CLOCKS, default="processing")
+    for added in (taker, server, *watchers, *followers):
         added.add_argument("--interval", default=TRIGGER_INTERVAL, help="time between micro-batches")
         added.add_argument("--drain", action="store_true", help="stop once caught up")
 
     finder = command("lookup", look_up, optional="output")
     where = finder.add_mutually_exclusive_group(required=True)
-    where.add_argument("--store", help="a latest-score store in a folder")
+    where.add_argument("--store", help="a latest-score store")
     where.add_argument("--cells", help="a table of a key-value store's cells")
     who = finder.add_mutually_exclusive_group(required=True)
     who.add_argument("--id", type=int, help="one applicant")
@@ -193,6 +241,10 @@ def _score_tables(args: Namespace) -> book.ScoreTables:
     return book.ScoreTables(open_table(args.train_scores), open_table(args.test_scores))
 
 
+def _subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_topic(args.source, args.batch_cap).subscribe(spark, args.checkpoint, args.start)
+
+
 def _runner(args: Namespace) -> StreamRunner:
     return StreamRunner(args.checkpoint, None if args.drain else args.interval)
 

@@ -39,13 +39,13 @@ def _index_by_join(train: DataFrame, rows: DataFrame, key: str, names: Sequence[
     counts = statistics.label_counts(train, names).selectExpr("*", "1L AS labels")
     ranked = running_totals(counts, ["labels"], ["-n", "value"], ["slot"])
     numbering = project(ranked, [], {"label": "struct(slot, value)", "number": "labels_so_far - 1"})
-    label_count = dict(ranked.groupBy("slot").count().collect())
+    sizes = dict(ranked.groupBy("slot").count().collect())
 
     texts = array(f"CAST({quote(name)} AS string)" for name in names)
     cells = rows.selectExpr(key, f"posexplode({texts}) AS (slot, value)")
     numbered = attach(project(cells, [key], {"label": "struct(slot, value)"}), numbering, "label")
     columns = {
-        name + SUFFIX: f"int(coalesce(max(IF(label.slot = {slot}, number, NULL)), {label_count.get(slot, 0)}))"
+        name + SUFFIX: f"int(coalesce(max(number) FILTER (WHERE label.slot = {slot}), {sizes.get(slot, 0)}))"
         for slot, name in enumerate(names)
     }
     return aggregate(numbered, [key], columns)

@@ -14,6 +14,8 @@ SCORE_CELL = "score:pd_1"
 TIME_CELL = "meta:ts"
 CELLS = {"score_text": SCORE_CELL, "ts_text": TIME_CELL}
 
+_KEY_AS_ID = "try_cast(row_key AS bigint)"
+
 
 def encode_score_cells(scores: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """``keep``, ``row_key``, ``score_text`` and ``ts_text``.
@@ -47,12 +49,14 @@ def decode_score_cells(cells: DataFrame) -> DataFrame:
 
     A row whose newest score is unreadable has no score; older versions are no fallback.
     """
-    as_id = "try_cast(row_key AS bigint)"
-    of_applicants = cells.where(F.col("cell_name").isin(*CELLS.values())).where(
-        f"CAST({as_id} AS string) = row_key"
-    )
-    typed = {ID: as_id, SCORE: parse_decimal("score_text"), "ts_text": "ts_text"}
-    return project(newest_cells(of_applicants), [], typed).where(is_finite(SCORE))
+    wanted = cells.where(F.col("cell_name").isin(*CELLS.values()))
+    return parse_score_cells(newest_cells(wanted.where(f"CAST({_KEY_AS_ID} AS string) = row_key")))
+
+
+def parse_score_cells(rows: DataFrame) -> DataFrame:
+    """The id, score and ``ts_text`` of the rows whose ``score_text`` is a finite number."""
+    typed = {ID: _KEY_AS_ID, SCORE: parse_decimal("score_text"), "ts_text": "ts_text"}
+    return project(rows, [], typed).where(is_finite(SCORE))
 
 
 def scores_in_cells(cells: DataFrame) -> DataFrame:

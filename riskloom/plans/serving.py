@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import extend, literal_table
+from riskloom.functions.sql import extend
 from riskloom.functions.times import PROCESSING_TIME
 from riskloom.operators.classifiers import Model
 from riskloom.operators.history import HistoryTables, history_features
@@ -11,7 +11,7 @@ from riskloom.operators.ordering import last_per_key
 from riskloom.operators.scores import score_report
 from riskloom.schema import ARRIVAL_ORDER, ID
 from riskloom.sources.keyed_table import Store
-from riskloom.sources.score_stores import ScoreSource
+from riskloom.sources.score_stores import ScoreSource, id_table
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import Table
 
@@ -28,12 +28,8 @@ def look_up(spark: SparkSession, store: ScoreSource, applicants: int | DataFrame
     An applicant without a readable score is a row with ``found`` false. A store that cannot be
     read is an error.
     """
-    if isinstance(applicants, DataFrame):
-        ids, scores = applicants.select(ID).distinct(), store.scores(spark)
-    else:
-        ids = literal_table(spark, {ID: "bigint"}, [[applicants]])
-        scores = store.scores(spark, applicants)
-    return score_report(ids.join(scores, ID, "left"))
+    wanted = applicants if isinstance(applicants, int) else applicants.select(ID).distinct()
+    return score_report(id_table(spark, wanted).join(store.scores(spark, wanted), ID, "left"))
 
 
 def last_applications(messages: DataFrame) -> DataFrame:

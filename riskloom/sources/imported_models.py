@@ -40,8 +40,12 @@ class ImportedModel:
     stages: PipelineModel
 
     def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
-        inputs = {f.name: f.label if isinstance(f, Category) else finite(quote(f.name)) for f in self.features}
-        cleaned = project(with_absent_as_null(rows, inputs), [], {**inputs, "_row": struct(rows.columns)}, True)
+        inputs = {
+            feature.name: feature.label if isinstance(feature, Category) else finite(quote(feature.name))
+            for feature in self.features
+        }
+        complete = with_absent_as_null(rows, inputs)
+        cleaned = project(complete, [], {**inputs, "_row": struct(rows.columns)}, wide=True)
         probability = vector_to_array(self.stages.stages[-1].getProbabilityCol())[1]
         return self.stages.transform(cleaned).select("_row.*", probability.alias(output))
 

@@ -1,4 +1,4 @@
-"""Bulk delivery of puts to a key-value store that Spark has no connector for.
+"""Bulk puts and gets on a key-value store that Spark has no connector for.
 
 This module runs on the executors. It is shipped to them by value and imports nothing from this
 package, so the package need not be installed there.
@@ -8,6 +8,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
+from functools import partial
 from itertools import chain
 from typing import NamedTuple, Protocol
 
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PUTS_PER_BATCH = 1000
+ROWS_PER_REQUEST = 1000
 
 
 class Put(NamedTuple):
@@ -33,10 +34,14 @@ class Put(NamedTuple):
 
 
 class Connection(Protocol):
-    """What a store's client must offer."""
+    """A store's client. Only lookups need ``fetch``, which returns the cells of the keys found."""
 
     def send(self, puts: Sequence[Put]) -> None: ...
 
+    def fetch(
+        self, row_keys: Sequence[bytes], cells: Sequence[bytes]
+    ) -> Mapping[bytes, Mapping[bytes, bytes]]: ...
+
     def close(self) -> None: ...
 
 
@@ -45,35 +50,63 @@ def deliver_puts(
     cells: Mapping[str, str],
     connect: Callable[[], Connection],
     sequence: str = "NULL",
-    batch_size: int = PUTS_PER_BATCH,
+    batch_size: int = ROWS_PER_REQUEST,
 ) -> int:
     """Send one put per row, as UTF-8 bytes, and return how many were sent.
 
-    ``cells`` maps text columns to cell names, and the key is the column ``row_key``. A partition
-    with rows opens one connection, and closes it even on failure. A retried task sends its puts
-    again, which leaves a keyed store unchanged.
+    ``cells`` maps text columns to cell names, and the key is the column ``row_key``. A retried task
+    sends its puts again, which leaves a keyed store unchanged.
     """
     names = [name.encode() for name in cells.values()]
 
-    def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, sent = next(chunks, None), 0
-        if first is None:
-            return
-        with closing(connect()) as connection:
-            for chunk in chain([first], chunks):
-                for start in range(0, chunk.num_rows, batch_size):
-                    columns = (c.to_pylist() for c in chunk.slice(start, batch_size).columns)
-                    puts = [Put(key, dict(zip(names, texts)), n) for key, n, *texts in zip(*columns)]
-                    connection.send(puts)
-                sent += chunk.num_rows
-        yield pa.record_batch({"sent": [sent]})
+    def send(connection: Connection, batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = zip(*(column.to_pylist() for column in batch.columns))
+        connection.send([Put(key, dict(zip(names, texts)), place) for key, place, *texts in columns])
+        return pa.record_batch({"sent": [batch.num_rows]})
 
     as_bytes = rows.selectExpr(
         "CAST(row_key AS binary)",
         f"CAST({sequence} AS bigint) AS _sequence",
         *(f"CAST({column} AS binary)" for column in cells),
     )
-    return as_bytes.mapInArrow(send_partition, "sent bigint").groupBy().sum().collect()[0][0] or 0
+    receipts = as_bytes.mapInArrow(partial(_in_batches, connect, batch_size, send), "sent bigint")
+    return receipts.groupBy().sum().collect()[0][0] or 0
+
+
+def fetch_cells(
+    keys: DataFrame,
+    cells: Mapping[str, str],
+    connect: Callable[[], Connection],
+    batch_size: int = ROWS_PER_REQUEST,
+) -> DataFrame:
+    """For each ``row_key``, a text column per cell, which is null if the store lacks the cell."""
+    names = [name.encode() for name in cells.values()]
+    schema = pa.schema(dict.fromkeys(["row_key", *cells], pa.binary()))
+
+    def fetch(connection: Connection, batch: pa.RecordBatch) -> pa.RecordBatch:
+        row_keys = batch.column(0).to_pylist()
+        found = connection.fetch(row_keys, names)
+        columns = ([found.get(key, {}).get(name) for key in row_keys] for name in names)
+        return pa.record_batch([row_keys, *columns], schema=schema)
+
+    as_bytes = keys.selectExpr("CAST(row_key AS binary)")
+    rows = as_bytes.mapInArrow(partial(_in_batches, connect, batch_size, fetch), from_arrow_schema(schema))
+    return rows.selectExpr(*(f"make_valid_utf8(CAST({name} AS string)) AS {name}" for name in schema.names))
+
+
+def _in_batches(
+    connect: Callable[[], Connection],
+    batch_size: int,
+    request: Callable[[Connection, pa.RecordBatch], pa.RecordBatch],
+    partition: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Make bounded requests over one connection, which is closed even on failure."""
+    first = next(partition, None)
+    if first is not None:
+        with closing(connect()) as connection:
+            for chunk in chain([first], partition):
+                for start in range(0, chunk.num_rows, batch_size):
+                    yield request(connection, chunk.slice(start, batch_size))
 
 
 class HBaseConnection:
@@ -92,6 +125,11 @@ class HBaseConnection:
             for put in puts:
                 mutations.put(put.row_key, put.cells)
 
+    def fetch(
+        self, row_keys: Sequence[bytes], cells: Sequence[bytes]
+    ) -> Mapping[bytes, Mapping[bytes, bytes]]:
+        return dict(self._connection.table(self._table).rows(row_keys, columns=cells))
+
     def close(self) -> None:
         self._connection.close()
 

@@ -24,7 +24,6 @@ from riskloom.operators.classifiers import Model
 from riskloom.sources.files import SharedPath
 from riskloom.sources.imported_models import import_model
 from riskloom.sources.key_value import HBaseConnection
-from riskloom.sources.keyed_table import Store
 from riskloom.sources.models import SERVED_MODEL, ModelFolder, load_saved_model
 from riskloom.sources.score_stores import CellStore, ScoreStore
 from riskloom.sources.tables import JdbcTable, Log, ParquetTable, Table
@@ -52,7 +51,7 @@ def open_topic(location: str, batch_cap: int | None = None) -> Topic:
     return FolderTopic(location, batch_cap)
 
 
-def open_store(location: str) -> Store:
+def open_store(location: str) -> ScoreStore | CellStore:
     """A latest-score store in HBase or in a folder."""
     address = urlsplit(location)
     if address.scheme == "hbase":

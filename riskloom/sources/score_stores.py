@@ -6,21 +6,29 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import project
+from riskloom.functions.sql import literal_table, project
 from riskloom.functions.times import iso_text
 from riskloom.operators.ordering import last_per_key
-from riskloom.operators.score_cells import CELLS, decode_score_cells, encode_score_cells
+from riskloom.operators.score_cells import CELLS, decode_score_cells, encode_score_cells, parse_score_cells
 from riskloom.schema import ARRIVAL_ORDER, ID, SCORE, SCORE_FIELDS, Schema
 from riskloom.sources.files import SharedPath
-from riskloom.sources.key_value import PUTS_PER_BATCH, Connection, deliver_puts
+from riskloom.sources.key_value import ROWS_PER_REQUEST, Connection, deliver_puts, fetch_cells
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import MicroBatch, ParquetLog, Table
 
 
 class ScoreSource(Protocol):
-    """A store that answers lookups with the id, the score and ``ts_text``, one row per id."""
+    """A store that answers lookups with the id, the score and ``ts_text``, one row per id.
+
+    ``applicants`` is one id or a table of distinct ids. The answer may include other ids too.
+    """
+
+    def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame: ...
 
-    def scores(self, spark: SparkSession, applicant: int | None = None) -> DataFrame: ...
+
+def id_table(spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
+    """One id, or a table of ids, as a table."""
+    return literal_table(spark, {ID: "bigint"}, [[applicants]]) if isinstance(applicants, int) else applicants
 
 
 def score_log(path: str, origin: Schema = ARRIVAL_ORDER) -> ParquetLog:
@@ -38,11 +46,11 @@ class ScoreStore(KeyedTable):
         """Take over an earlier store's scores. Any score with a place in the order replaces them."""
         self.upsert(project(scores, SCORE_FIELDS, dict.fromkeys(self.order, "NULL")))
 
-    def scores(self, spark: SparkSession, applicant: int | None = None) -> DataFrame:
+    def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
         if not SharedPath(spark, self.path).exists():
             raise FileNotFoundError(f"there is no score store at {self.path}")
         rows = project(self.read(spark), [ID, SCORE], {"ts_text": iso_text("ts")})
-        return rows if applicant is None else rows.where(f"{ID} = {int(applicant)}")
+        return rows.where(f"{ID} = {applicants}") if isinstance(applicants, int) else rows
 
 
 @dataclass(frozen=True)
@@ -54,12 +62,16 @@ class CellStore:
 
     connect: Callable[[], Connection]
     order: Schema = field(default_factory=lambda: ARRIVAL_ORDER)
-    batch_size: int = PUTS_PER_BATCH
+    batch_size: int = ROWS_PER_REQUEST
 
     def upsert(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         latest = last_per_key(rows.select(*SCORE_FIELDS, *self.order), [ID], list(self.order))
         deliver_puts(encode_score_cells(latest), CELLS, self.connect, batch_size=self.batch_size)
 
+    def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
+        keys = project(id_table(spark, applicants), [], {"row_key": f"CAST({ID} AS string)"})
+        return parse_score_cells(fetch_cells(keys, CELLS, self.connect, self.batch_size))
+
 
 @dataclass(frozen=True)
 class CellExport:
@@ -67,8 +79,8 @@ class CellExport:
 
     table: Table
 
-    def scores(self, spark: SparkSession, applicant: int | None = None) -> DataFrame:
+    def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
         cells = self.table.read(spark)
-        if applicant is not None:
-            cells = cells.where(f"row_key = '{int(applicant)}'")
+        if isinstance(applicants, int):
+            cells = cells.where(f"row_key = '{applicants}'")
         return decode_score_cells(cells)

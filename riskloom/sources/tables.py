@@ -1,5 +1,6 @@
 """Tables that jobs replace and logs that streams append to, in Parquet or behind JDBC."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -7,9 +8,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import conform, ddl, extend, literal, literal_table
-from riskloom.schema import Schema
+from riskloom.schema import ID, Schema
 from riskloom.sources.files import MARK_SUCCESS, STRICT_READ, SUCCESS_MARKER, SharedPath
 
+_ROWS_WORTH_A_TASK = 5000
 _BYTES_WORTH_A_TASK = 256 * 1024
 _SMALLEST_SCAN_SPLIT = 4 * 1024 * 1024
 
@@ -26,6 +28,11 @@ class MicroBatch:
     row_count: int
     first_since_start: bool = True
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks, and so files, its rows are worth, however wide the cluster shuffles."""
+        return max(1, math.ceil(self.row_count / _ROWS_WORTH_A_TASK))
+
 
 class Table(Protocol):
     """A destination whose whole content a batch job replaces."""
@@ -110,8 +117,19 @@ class JdbcTable:
         self._write(rows, "append", **column_types)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """Read the table; over several connections if it has an integer id to divide it by."""
         options = {"preferTimestampNTZ": "true", **self.options}
-        return spark.read.jdbc(self.url, self.name, properties=options)
+        whole = spark.read.jdbc(self.url, self.name, properties=options)
+        key = next((n for n, kind in whole.dtypes if n.lower() == ID and kind.endswith("int")), None)
+        if key is None:
+            return whole
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        column = dialect.quoteIdentifier(key)
+        bounds = f"(SELECT min({column}) AS lowest, max({column}) AS highest FROM {self.name}) bounds"
+        lowest, highest = spark.read.jdbc(self.url, bounds, properties=options).first()
+        if lowest is None:
+            return whole
+        return spark.read.jdbc(self.url, self.name, key, lowest, highest, self.connections, None, options)
 
     def _write(self, rows: DataFrame, mode: str, **defaults: str) -> None:
         options = {"numPartitions": str(self.connections), **defaults, **self.options}

@@ -62,7 +62,7 @@ class NewestScores:
     def _apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         """The state is written first, so the log never holds a batch that the state lacks."""
         spark = rows.sparkSession
-        with persisted(self._contest(rows, batch)) as winners:
+        with persisted(self._contest(rows, batch).coalesce(batch.tasks)) as winners:
             arrivals, row_count = rows.select(ID, "arrival"), batch.row_count
             overtaken = winners.where("overtaken")
             if recounts := overtaken.count():

@@ -66,7 +66,7 @@ class InstallmentFeatures:
         per_loan = aggregate(payments, [ID, LOAN], _OF_PAYMENTS)
         marked = per_loan.join(extend(seen, {"seen": "true"}), [ID, LOAN], "left")
         is_new = {_LOANS: f"CAST(seen IS NULL AND {LOAN} IS NOT NULL AS double)"}
-        with persisted(extend(marked, is_new)) as loans:
+        with persisted(extend(marked, is_new).coalesce(batch.tasks)) as loans:
             totals = project(loans, [ID, *_MERGED], {}).union(project(stored, [ID, *_MERGED], {}))
             self._features.upsert(extend(aggregate(totals, [ID], _MERGED), _MEANS), batch)
             self._loans.upsert(loans.where(f"{_LOANS} = 1"), batch)

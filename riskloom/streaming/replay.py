@@ -16,14 +16,20 @@ from riskloom.sources.tables import ParquetTable
 BYTES_PER_CORE = 128 * 1024 * 1024
 
 
-def stream_table(spark: SparkSession, path: str) -> DataFrame:
-    """Stream a Parquet table where it lies, in bounded micro-batches and in no particular order."""
-    reader = spark.readStream.schema(ParquetTable(path).read(spark).schema)
+def stream_table(spark: SparkSession, path: str, bounded: bool = True) -> DataFrame:
+    """Stream a Parquet table where it lies, and the files that are added to it later.
+
+    ``bounded`` micro-batches take the files in no particular order. Otherwise each takes all that
+    are new, so that rows appended in order also come in order.
+    """
+    reader = spark.readStream.schema(ParquetTable(path).read(spark).schema).options(**STRICT_READ)
+    if bounded:
+        reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
     if SharedPath(spark, path).is_file():
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.options(**STRICT_READ, maxBytesPerTrigger=_batch_bytes(spark)).parquet(path)
+    return reader.parquet(path)
 
 
 def stream_backlog(rows: DataFrame, position: str) -> DataFrame:

@@ -43,7 +43,7 @@ class StreamRunner:
             with persisted(rows):
                 batch = MicroBatch(stream_id, batch_id, rows.count(), next(handled) == 0)
                 if batch.row_count:
-                    deliver(rows, batch)
+                    deliver(rows.coalesce(batch.tasks), batch)
                     self.report(batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

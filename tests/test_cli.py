@@ -3,10 +3,17 @@
 import pytest
 
 from riskloom.cli import main
-from riskloom.queries import intake_sql, saved_models_sql, scores_sql
+from riskloom.queries import history_sql, intake_sql, saved_models_sql, scores_sql, streams_sql
 from riskloom.sources.score_stores import ScoreStore
+from riskloom.sources.tables import ParquetTable
+from riskloom.streaming.event_time import NewestScores
+from riskloom.streaming.hourly import hourly_table
+from riskloom.streaming.installments import InstallmentFeatures
+from riskloom.streaming.resends import application_table
 from tests.support import assert_matches_sql, assert_same_rows, database, rows_of
 
+MODEL = "--model {data}/saved_models.parquet"
+
 
 @pytest.fixture
 def run(spark, data_dir, tmp_path):
@@ -50,6 +57,25 @@ def test_serving_with_history_and_then_rolling_out_another_model(spark, tmp_path
     assert all(after[applicant] != score for applicant, score in before.items())
 
 
+@pytest.mark.parametrize(
+    "command, source, open_result, sql",
+    [
+        (f"resends {MODEL}", "application_messages", application_table, streams_sql.FIRST_COPIES),
+        (f"newest {MODEL}", "application_messages", NewestScores, streams_sql.NEWEST_BY_EVENT_TIME),
+        (f"hourly {MODEL}", "application_messages", hourly_table, streams_sql.HOURLY_BANDS),
+        ("alerts", "score_log", lambda path: ParquetTable(f"{path}/alerts"), streams_sql.BAND_CHANGES),
+        ("payments", "installment_payments", InstallmentFeatures, history_sql.INSTALLMENT_FEATURES),
+    ],
+    ids=["resends", "newest", "hourly", "alerts", "payments"],
+)
+def test_the_stateful_streams(spark, data_dir, tmp_path, run, command, source, open_result, sql):
+    spark.read.parquet(f"{data_dir}/{source}.parquet").write.parquet(f"{tmp_path}/in")
+    run(command + " --source {out}/in --checkpoint {out}/checkpoint --output {out}/result --drain")
+    expected = database(data_dir).sql(sql)
+    result = open_result(f"{tmp_path}/result").read(spark)
+    assert_same_rows(rows_of(result, *expected.columns), expected.fetchall())
+
+
 def test_scoring_the_book_and_previewing_it(spark, data_dir, tmp_path, run, capsys):
     spark.range(3).write.parquet(f"{tmp_path}/test")
     run(

@@ -35,7 +35,8 @@ def test_an_imported_model_is_given_clean_and_complete_rows(spark, foreign, tmp_
 
 def test_boosted_trees_are_imported_without_their_library(spark, foreign, tmp_path):
     PipelineModel(foreign.stages[:-1]).save(f"{tmp_path}/model")
-    for part, text in {"metadata": json.dumps({"paramMap": {"missing": 0.0}}), "model": booster_stump()}.items():
+    stage = {"metadata": json.dumps({"paramMap": {"missing": 0.0}}), "model": booster_stump()}
+    for part, text in stage.items():
         folder = tmp_path / "model/stages/3_SparkXGBClassifier_0" / part
         folder.mkdir(parents=True)
         (folder / "part-00000").write_text(text)

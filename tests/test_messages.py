@@ -84,7 +84,8 @@ def test_requests_are_type_checked_field_by_field(spark):
         '{"AMT_CREDIT": [1], "AMT_ANNUITY": "nan", "CODE_GENDER": {}}': "AMT_ANNUITY,AMT_CREDIT,CODE_GENDER",
     }
     checked = requests.check_requests(messages(spark, *expected))
-    assert by_offset(checked, "reason", "bad_fields") == [(bad and "bad_field", bad) for bad in expected.values()]
+    verdicts = [(names and "bad_field", names) for names in expected.values()]
+    assert by_offset(checked, "reason", "bad_fields") == verdicts
 
 
 def test_the_intake_completes_requests_from_the_first_record_on_file(spark, tmp_path):
@@ -108,7 +109,8 @@ def test_the_intake_completes_requests_from_the_first_record_on_file(spark, tmp_
         {"SK_ID_CURR": 2, "AMT_CREDIT": 6, "TARGET": 0, "event_time": minute(2).isoformat()},
         {"event_time": minute(3).isoformat()},
     ]
-    assert rows_of(rejects.read(spark), "msg_value", "bad_fields") == [(b'{"SK_ID_CURR": "two"}', "SK_ID_CURR")]
+    refused = rows_of(rejects.read(spark), "msg_value", "bad_fields")
+    assert refused == [(b'{"SK_ID_CURR": "two"}', "SK_ID_CURR")]
 
 
 def test_published_applications_read_back_unchanged(spark, rough_dir):
@@ -144,7 +146,7 @@ def test_stand_ins_leave_present_columns_alone(spark):
 
 
 def test_the_first_matching_name_rule_wins_and_case_counts():
-    names = ["pos_cash_MONTHS_BALANCE_count", "install_days_late_mean", "prev_app_DAYS_DECISION_mean", "other"]
+    names = ["pos_cash_MONTHS_BALANCE_count", "install_days_late_mean", "prev_app_DAYS_DECISION_mean", "age"]
     assert list(stand_ins.rules_by_name(names).values()) == [
         Whole(-59, 0, "double"),
         Real(0, 1000),

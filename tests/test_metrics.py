@@ -27,7 +27,8 @@ def test_auc_counts_ties_as_half(spark):
 
 
 def test_auc_over_many_slices_equals_the_count_of_pairs(spark, tied, many_tasks):
-    assert metrics.roc_auc(cases_of(spark, *tied)).first().auc == pytest.approx(pairwise_auc(*tied), abs=1e-12)
+    exact = metrics.roc_auc(cases_of(spark, *tied)).first().auc
+    assert exact == pytest.approx(pairwise_auc(*tied), abs=1e-12)
 
 
 def test_binned_auc_keeps_its_bound_on_bunched_scores(spark, tied):
@@ -64,7 +65,8 @@ def test_deciles_cut_through_tied_scores_by_id(spark, tied, many_tasks):
 
 def test_cutoffs_are_reported_even_without_cases(spark):
     report = metrics.band_cutoffs(cases_of(spark, [], []))
-    assert rows_of(report, "cutoff", "true_positives", "flag_recall") == [(c, 0, None) for c in (0.1, 0.4, 0.7)]
+    expected = [(cutoff, 0, None) for cutoff in (0.1, 0.4, 0.7)]
+    assert rows_of(report, "cutoff", "true_positives", "flag_recall") == expected
 
 
 def test_distinct_estimates_are_close_and_unmoved_by_repeats(spark):
@@ -80,7 +82,9 @@ def test_distinct_estimates_are_close_and_unmoved_by_repeats(spark):
 
 
 def test_daily_applicants_of_the_sample_tables(spark, rough_dir):
-    sql = "SELECT ts::DATE, list(sk_id_curr) FROM score_log WHERE ts NOTNULL AND sk_id_curr NOTNULL GROUP BY 1"
+    sql = """
+        SELECT ts::DATE, list(sk_id_curr) FROM score_log
+        WHERE ts IS NOT NULL AND sk_id_curr IS NOT NULL GROUP BY 1"""
     seen, expected = set(), []
     for day, ids in sorted(database(rough_dir).sql(sql).fetchall()):
         seen.update(ids)
@@ -89,7 +93,9 @@ def test_daily_applicants_of_the_sample_tables(spark, rough_dir):
 
 
 def test_daily_quantiles_are_scores_of_the_right_rank(spark, rough_dir):
-    sql = "SELECT ts::DATE, list(pd_1 ORDER BY pd_1) FROM score_log WHERE ts NOTNULL AND isfinite(pd_1) GROUP BY 1"
+    sql = """
+        SELECT ts::DATE, list(pd_1 ORDER BY pd_1) FROM score_log
+        WHERE ts IS NOT NULL AND isfinite(pd_1) GROUP BY 1"""
     days = dict(database(rough_dir).sql(sql).fetchall())
     report = rows_of(scores.daily_score_quantiles(spark, rough_dir))
     assert [(day, count) for day, count, *_ in report] == sorted((d, len(v)) for d, v in days.items())

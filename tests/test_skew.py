@@ -30,7 +30,8 @@ def largest_task_share(frame) -> float:
 
 
 def test_last_per_key_takes_the_whole_row_and_sorts_null_first(spark):
-    rows = table(spark, "key int, at int, note string", [(1, 5, None), (1, 2, "z"), (1, None, "y"), (2, None, "x")])
+    notes = [(1, 5, None), (1, 2, "z"), (1, None, "y"), (2, None, "x")]
+    rows = table(spark, "key int, at int, note string", notes)
     assert rows_of(ordering.last_per_key(rows, ["key"], ["at"])) == [(1, 5, None), (2, None, "x")]
 
 

@@ -82,7 +82,8 @@ def test_the_highest_order_wins_whenever_it_is_upserted(spark, tmp_path):
     earlier = store.read(spark)
     store.upsert(table(spark, SCORES, [(3, 1, 0.3, minute(9)), (4, 3, 0.4, NOON)]))
     store.upsert(table(spark, SCORES, [(4, 3, 0.0, NOON)]))
-    assert rows_of(store.read(spark), "sk_id_curr", "pd_1", "ts") == [(1, 0.1, None), (2, 0.8, NOON), (3, 0.0, NOON)]
+    stored = rows_of(store.read(spark), "sk_id_curr", "pd_1", "ts")
+    assert stored == [(1, 0.1, None), (2, 0.8, NOON), (3, 0.0, NOON)]
     assert earlier.count() == 2
 
 
@@ -90,7 +91,8 @@ def test_compaction_keeps_every_row_and_spares_a_large_folder(spark, tmp_path):
     keyed = KeyedTable(str(tmp_path), {"id": "bigint", "value": "bigint"}, ["id"], max_folders=3)
     keyed.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
     for step in range(6):
-        keyed.upsert(table(spark, "id long, value long", [(0, step), (-1 - step, step)]), MicroBatch("s", step, 2))
+        changes = table(spark, "id long, value long", [(0, step), (-1 - step, step)])
+        keyed.upsert(changes, MicroBatch("s", step, 2))
     keyed.upsert(table(spark, "id long, value long", [(0, 99)]), MicroBatch("s", 5, 1))
 
     superseded = keyed.superseded(spark)
@@ -140,9 +142,11 @@ def test_locations_name_external_systems(monkeypatch):
     monkeypatch.setenv("RISKLOOM_JDBC_USER", "someone")
     monkeypatch.delenv("RISKLOOM_JDBC_PASSWORD", raising=False)
     url = "jdbc:postgresql://db.example/risk"
-    assert locations.open_table(f"{url}#public.scores") == JdbcTable(url, "public.scores", {"user": "someone"})
+    scores = JdbcTable(url, "public.scores", {"user": "someone"})
+    assert locations.open_table(f"{url}#public.scores") == scores
     assert locations.open_topic("kafka://a:1,b:2/scores") == KafkaTopic("a:1,b:2", "scores")
-    assert locations.open_store("hbase://cells.example/scores").connect.args == ("cells.example", 9090, "scores")
+    store = locations.open_store("hbase://cells.example/scores")
+    assert store.connect.args == ("cells.example", 9090, "scores")
 
 
 def test_only_the_newest_version_under_an_exact_id_is_a_score(spark):
@@ -160,7 +164,8 @@ def test_only_the_newest_version_under_an_exact_id_is_a_score(spark):
         ("4", "SCORE:pd_1", NOON, "0.1"),
         *(score(key, "0.5") for key in ("05", "+5", "5 ", "5.0", "None", "-0", str(2**63))),
     ]
-    assert rows_of(decode_score_cells(table(spark, CELL_VERSIONS, cells))) == [(-3, 1.5, None), (1, 0.3, "pending")]
+    decoded = decode_score_cells(table(spark, CELL_VERSIONS, cells))
+    assert rows_of(decoded) == [(-3, 1.5, None), (1, 0.3, "pending")]
 
 
 def test_a_scan_goes_by_bytes_and_includes_rows_without_a_score(spark):
@@ -174,7 +179,8 @@ def test_looking_up_one_applicant_filters_at_the_scan(spark, tmp_path):
         store.upsert(table(spark, SCORES, [row]))
     hit = look_up(spark, store, 5)
     assert "EqualTo(sk_id_curr,5)" in plan_of(hit)
-    assert rows_of(hit, "found", "risk_band", "percent", "shown_time") == [(True, "medium", 40.0, "12:01:00 1/3/2025")]
+    shown = rows_of(hit, "found", "risk_band", "percent", "shown_time")
+    assert shown == [(True, "medium", 40.0, "12:01:00 1/3/2025")]
     assert rows_of(look_up(spark, store, 6)) == [(6, False, *[None] * 7)]
 
 
@@ -227,6 +233,27 @@ def test_an_external_store_gets_only_each_applicants_last_score(spark, tmp_path)
     assert put == (b"5", [(b"score:pd_1", b"0.25"), (b"meta:ts", b"2025-03-01T12:00:00")])
 
 
+def test_an_external_store_answers_bulk_lookups_and_its_errors_surface(spark):
+    class Stocked:
+        def fetch(self, row_keys, cells):
+            if b"13" in row_keys:
+                raise ConnectionError("the store went away")
+            return {b"1": {b"score:pd_1": b"0.7"}, b"2": {b"score:pd_1": b"junk", b"meta:ts": b""}}
+
+        def close(self):
+            pass
+
+    store = CellStore(Stocked, batch_size=2)
+    report = look_up(spark, store, ids(spark, 1, 1, 2, 3))
+    assert rows_of(report, "sk_id_curr", "risk_band", "shown_time") == [
+        (1, "high", "-"),
+        (2, None, None),
+        (3, None, None),
+    ]
+    with pytest.raises(Exception, match="went away"):
+        look_up(spark, store, 13).collect()
+
+
 def test_the_hbase_adapter_sends_one_batch_per_call(monkeypatch):
     client = MagicMock()
     monkeypatch.setitem(sys.modules, "happybase", client)

@@ -1,6 +1,7 @@
 """Streaming jobs over several micro-batches, with restarts and crashes between them."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.operators.features import Number
 from riskloom.operators.history import installment_features
-from riskloom.operators.messages import decode_scores
+from riskloom.operators.messages import IS_SCORABLE, decode_applications, decode_scores
+from riskloom.operators.stand_ins import with_stand_ins
 from riskloom.operators.tree_ensemble import TreeEnsemble
 from riskloom.operators.trees import Split
 from riskloom.queries import inputs_sql, streams, streams_sql
 from riskloom.queries.inputs import read_messages, read_model
-from riskloom.schema import LOG_ORDER
+from riskloom.schema import LOG_ORDER, POSITION
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.score_stores import ScoreStore, score_log
 from riskloom.sources.tables import ParquetLog, ParquetTable
@@ -29,7 +31,16 @@ from riskloom.streaming.replay import replay_in_order, stream_backlog
 from riskloom.streaming.resends import application_table, start_dropping_resends
 from riskloom.streaming.runner import StreamRunner
 from riskloom.streaming.scoring import reject_log, start_scoring
-from tests.support import NAN, assert_matches_sql, assert_same_rows, database, messages, minute, rows_of, table
+from tests.support import (
+    NAN,
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    messages,
+    minute,
+    rows_of,
+    table,
+)
 
 # Scores 0.5, or almost 1 if the credit asked or the debt on record is 100 or more.
 MODEL = TreeEnsemble(
@@ -124,7 +135,8 @@ def test_a_halt_leaves_a_backlog_that_the_restart_finishes(spark, tmp_path, repo
 
 
 def test_an_ordered_replay_brings_every_row_once_in_rising_ranges(spark, tmp_path, runner):
-    table(spark, "at long", [(None,), *((n * 7 % 120,) for n in range(120))]).write.parquet(f"{tmp_path}/rows")
+    positions = [None, *(n * 7 % 120 for n in range(120))]
+    table(spark, "at long", zip(positions)).write.parquet(f"{tmp_path}/rows")
     batches = []
 
     def start(stream):
@@ -143,7 +155,8 @@ def test_a_running_stream_picks_up_refreshed_history(spark, tmp_path):
     query = start_scoring(stream, MODEL, ScoreSinks(log), runner, history=history)
     try:
         for debt in (0.0, 900.0):
-            history.overwrite(table(spark, "sk_id_curr long, debt double, history_blocks int", [(1, debt, 1)]))
+            features = table(spark, "sk_id_curr long, debt double, history_blocks int", [(1, debt, 1)])
+            history.overwrite(features)
             source.publish(messages(spark, {"SK_ID_CURR": 1}, {"SK_ID_CURR": 2}).coalesce(1))
             query.processAllAvailable()
     finally:
@@ -151,6 +164,14 @@ def test_a_running_stream_picks_up_refreshed_history(spark, tmp_path):
     assert rows_of(log.read(spark), "sk_id_curr", "pd_1") == [(1, 0.5), (1, SURE), (2, 0.5), (2, 0.5)]
 
 
+def test_stand_ins_give_a_stream_the_scores_that_they_give_a_table(spark, rough_dir):
+    model = read_model(spark, rough_dir)
+    events = decode_applications(read_messages(spark, rough_dir)).where(IS_SCORABLE)
+    streamed = streams.stream_score_with_stand_ins(spark, rough_dir)
+    in_batch = rows_of(model.score(with_stand_ins(events, model.features)), *streamed.columns)
+    assert rows_of(streamed) == in_batch != rows_of(model.score(events), *streamed.columns)
+
+
 @pytest.mark.parametrize("start, expected", [(Start.LATEST, "bc"), (Start.EARLIEST, "abc")])
 def test_the_starting_position_applies_to_the_first_start_only(spark, tmp_path, runner, start, expected):
     topic, archive = FolderTopic(f"{tmp_path}/in"), ParquetLog(f"{tmp_path}/archive", ARCHIVED_MESSAGE)
@@ -184,8 +205,9 @@ def test_a_backlog_is_worked_off_in_capped_ordered_batches(spark, rough_dir, man
 
 def test_resends_are_recognized_across_jumbled_batches(spark, rough_dir, tmp_path, runner, jumbled):
     applications, model = application_table(f"{tmp_path}/out"), read_model(spark, rough_dir)
-    replay(jumbled, f"{tmp_path}/in", lambda stream: start_dropping_resends(stream, model, applications, runner))
-    firsts = applications.read(spark).select("msg_partition", "msg_offset", "arrived_at", "sk_id_curr", "pd_1")
+    start = partial(start_dropping_resends, model=model, applications=applications, runner=runner)
+    replay(jumbled, f"{tmp_path}/in", start)
+    firsts = applications.read(spark).select(*POSITION, "arrived_at", "sk_id_curr", "pd_1")
     assert_matches_sql(firsts, streams_sql.FIRST_COPIES, rough_dir)
 
 
@@ -213,7 +235,11 @@ def test_late_arrivals_are_exact_across_jumbled_batches_and_a_crash(
 def test_a_replayed_batch_raises_its_alerts_once(spark, tmp_path, runner, crash_once, after_writing):
     crashes = crash_once("last", after_writing)
     last, alerts = ScoreStore(f"{tmp_path}/last", LOG_ORDER), ParquetLog(f"{tmp_path}/alerts", ALERT)
-    batches = [[(1, 5, 0.05), (2, None, 0.9)], [(4, 5, 0.4), (3, 5, NAN), (5, 6, 0.9)], [(6, 5, 0.5), (7, 5, 0.1)]]
+    batches = [
+        [(1, 5, 0.05), (2, None, 0.9)],
+        [(4, 5, 0.4), (3, 5, NAN), (5, 6, 0.9)],
+        [(6, 5, 0.5), (7, 5, 0.1)],
+    ]
     schema = "log_seq long, sk_id_curr long, pd_1 double, ts timestamp_ntz"
     replay(
         [table(spark, schema, [(*row, minute(-row[0])) for row in batch]) for batch in batches],

@@ -52,7 +52,8 @@ def held_out_auc(rows, sides) -> float:
 
 
 def assert_scores_new_applications(spark, data_dir, rows):
-    expected = [(applicant, None, None) for (applicant,) in rows_of(read_book(spark, data_dir).test, "sk_id_curr")]
+    applicants = rows_of(read_book(spark, data_dir).test, "sk_id_curr")
+    expected = [(applicant, None, None) for (applicant,) in applicants]
     assert_same_rows([(r.sk_id_curr, r.target, r.split) for r in rows if r.dataset == "test"], expected)
 
 
@@ -74,7 +75,8 @@ def test_validation_rows_influence_neither_statistics_nor_model(spark):
         f"IF({is_held_out()}, 'tampered', kind) AS kind",
         f"IF({is_held_out()}, 1e6, x) AS x",
     )
-    honest, other = (compare_candidates(r, ONE_OF_EACH, SMALL_CANDIDATES[2:]).winner for r in (rows, tampered))
+    honest = compare_candidates(rows, ONE_OF_EACH, SMALL_CANDIDATES[2:]).winner
+    other = compare_candidates(tampered, ONE_OF_EACH, SMALL_CANDIDATES[2:]).winner
     assert honest.features == other.features
     assert_same_rows(honest.score(rows).collect(), other.score(rows).collect())
 
@@ -119,7 +121,8 @@ def test_the_training_job_stores_the_winners_scores(spark, rough_dir, random_sid
 def test_training_on_history_scores_applicants_without_any(spark, rough_dir, random_sides):
     result = training.train_with_history(spark, rough_dir, SMALL_CANDIDATES[2])
     assert held_out_auc(result.collect(), random_sides) > 0.6
-    blocks = database(rough_dir).sql(history_sql.ENRICHED_APPLICATIONS).filter("dataset = 'test' OR target NOTNULL")
+    enriched = database(rough_dir).sql(history_sql.ENRICHED_APPLICATIONS)
+    blocks = enriched.filter("dataset = 'test' OR target IS NOT NULL")
     columns = ("dataset", "sk_id_curr", "history_blocks")
     assert_same_rows(rows_of(result, *columns), blocks.select(*columns).fetchall())
 
@@ -164,7 +167,11 @@ def test_the_weighted_logistic_model_reaches_the_optimum(spark, rough_dir):
 
 @pytest.mark.parametrize(
     "query, family",
-    list(zip([tuning.grid_search_logistic, tuning.grid_search_forest, tuning.grid_search_boosted], SMALL_GRIDS)),
+    [
+        (tuning.grid_search_logistic, "logistic"),
+        (tuning.grid_search_forest, "random_forest"),
+        (tuning.grid_search_boosted, "boosted_trees"),
+    ],
 )
 def test_a_search_refits_the_point_with_the_best_mean(spark, rough_dir, random_sides, query, family):
     rows = query(spark, rough_dir, SMALL_GRIDS[family]).collect()

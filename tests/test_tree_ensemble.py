@@ -76,7 +76,8 @@ def walk(tree, row, unknown):
 @pytest.mark.parametrize("in_python", [False, True])
 def test_sql_and_arrow_reach_the_leaves_of_a_plain_walk(spark, unknown, in_python):
     draw = random.Random(11)
-    trees = [0.5, grow(draw, 7, may_stop=False), grow(draw, 8, may_stop=False), *(grow(draw, 4) for _ in range(9))]
+    complete = [grow(draw, depth, may_stop=False) for depth in (0, 7, 8)]
+    trees = [*complete, *(grow(draw, 4) for _ in range(9))]
     rows = [[draw.choice(VALUES) for _ in range(3)] for _ in range(300)]
     frame = table(spark, "n int, a double, b double, c double", [(n, *row) for n, row in enumerate(rows)])
     summed = with_leaf_sum(frame, trees, ["a", "b", "c"], unknown, 0 if in_python else 10**6)
