@@ -34,7 +34,7 @@ def literal(value: str | float | int | bool | None) -> str:
             return f"'{value}'"
         return f"CAST(X'{value.encode().hex()}' AS string)"
     if isinstance(value, float):
-        return f"{value!r}D" if math.isfinite(value) else f"CAST('{value}' AS double)"
+        return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS double)"
     return str(value)
 
 
@@ -78,10 +78,10 @@ def compiled_apart(expression: str) -> str:
 
 
 def project(
-    rows: DataFrame, keep: Iterable[str], columns: Mapping[str, str], wide: bool = False
+    rows: DataFrame, keep: Iterable[str], columns: Mapping[str, str] | None = None, wide: bool = False
 ) -> DataFrame:
     """Select ``keep``, then the named expressions; if ``wide``, :func:`compiled_apart`."""
-    return rows.selectExpr(*map(quote, keep), *_aliased(columns, wide))
+    return rows.selectExpr(*map(quote, keep), *_aliased(columns or {}, wide))
 
 
 def extend(rows: DataFrame, columns: Mapping[str, str], wide: bool = False) -> DataFrame:

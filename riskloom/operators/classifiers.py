@@ -130,7 +130,10 @@ def fit_candidates(
     shared = fit_encoding(stable, columns, Recipe.BOOSTED)
 
     def fit(candidate: Candidate) -> FittedModel:
-        encoding = recast(shared, candidate.recipe, stable)
+        if candidate.recipe is Recipe.SCALED:
+            encoding = fit_encoding(stable, columns, Recipe.SCALED)
+        else:
+            encoding = recast(shared, candidate.recipe, stable)
         estimator = candidate.estimator(**candidate.settings)
         classifier = fit_classifier(estimator, examples_of(encoding.encode(stable), VECTOR))
         model = FittedModel.of(candidate.name, encoding, classifier)

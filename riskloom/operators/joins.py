@@ -26,8 +26,9 @@ def with_keys_of(table: DataFrame, rows: DataFrame, key: str, row_count: int) ->
     if row_count <= MAX_LISTED_KEYS:
         listed = {literal(value) for (value,) in keys.collect() if value is not None}
         return table.where(f"{key} IN ({', '.join(listed) or 'NULL'})")
-    keys = F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys.distinct()
-    return table.join(keys, key, "left_semi")
+    if row_count <= MAX_BROADCAST_KEYS:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return join_totals(table, keys.distinct(), key, "left_semi")
 
 
 def attach(
@@ -64,13 +65,13 @@ def attach(
     return hot.unionByName(rows.join(marks, is_hot, "left_anti").join(table, key, "left"))
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-    """Inner-join per-key totals so that adaptive execution can split a hot key of ``rows``.
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join per-key totals so that adaptive execution can split a hot key of ``rows``.
 
     It does that only if both sides come straight from a shuffle. Restating the key hides that
     ``totals`` is already partitioned by it, at the price of shuffling one row per key again.
     """
-    return rows.join(totals.withColumn(key, F.greatest(key, key)), key)
+    return rows.join(totals.withColumn(key, F.greatest(key, key)), key, how)
 
 
 def _attach_by_broadcast(rows: DataFrame, table: DataFrame, few_keys: DataFrame) -> DataFrame:

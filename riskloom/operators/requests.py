@@ -55,12 +55,12 @@ def check_requests(messages: DataFrame) -> DataFrame:
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The accepted requests as typed records."""
-    return project(checked.where("reason IS NULL"), [*ARRIVAL_ORDER, *REQUEST_FIELDS], {})
+    return project(checked.where("reason IS NULL"), [*ARRIVAL_ORDER, *REQUEST_FIELDS])
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The rejected requests with their bodies and reasons."""
-    return project(checked.where("reason IS NOT NULL"), REJECTED_REQUEST, {})
+    return project(checked.where("reason IS NOT NULL"), REJECTED_REQUEST)
 
 
 def records_on_file(tables: Sequence[DataFrame]) -> DataFrame:

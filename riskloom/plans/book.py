@@ -54,14 +54,16 @@ class Book:
         Types are inferred file by file, so a column can be text in one and not in the other. It
         is then text in both, which a model reads leniently.
         """
-        train, test = ({name.lower(): kind for name, kind in t.dtypes} for t in (self.train, self.test))
-        mixed = {n for n in train.keys() & test.keys() if (train[n] == "string") != (test[n] == "string")}
+        text = {
+            name.lower() for name, kind in (*self.train.dtypes, *self.test.dtypes) if kind == "string"
+        }
 
         def tagged(rows: DataFrame, dataset: str) -> DataFrame:
-            as_text = {name: F.col(name).cast("string") for name in rows.columns if name.lower() in mixed}
-            return rows.withColumns(as_text).selectExpr(f"'{dataset}' AS {DATASET}", "*")
+            mistyped = [name for name, kind in rows.dtypes if kind != "string" and name.lower() in text]
+            aligned = rows.withColumns({name: F.col(name).cast("string") for name in mistyped})
+            return aligned.selectExpr(f"'{dataset}' AS {DATASET}", "*")
 
-        return tagged(self.train, "train").unionByName(tagged(self.test, "test"), True)
+        return tagged(self.train, "train").unionByName(tagged(self.test, "test"), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,7 @@ def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application with all 170 model inputs: its own 52, and 118 from its history."""
     own = [DATASET, ID, LABEL, *CATEGORIES, *NUMERICS]
-    applications = project(read_book(spark, data_dir).stacked(), own, {})
+    applications = project(read_book(spark, data_dir).stacked(), own)
     return history.enrich(applications, history.feature_blocks(read_history(spark, data_dir)))
 
 

@@ -61,9 +61,9 @@ class KeyedTable:
         if batch and any(write.writer == writer for write in writes):
             return
         if len(writes) >= self.max_folders:
-            writes.append(self._compact(spark, writes))
+            self._compact(spark, writes)
         changes = conform(rows, self.schema)
-        version = writes[-1].version + 1 if writes else 1
+        version = self._next_version(spark)
         reduced = last_per_key(changes, self.keys, self.order) if self.order else changes
         self._save(reduced, _Write(version, version, writer))
 
@@ -84,6 +84,10 @@ class KeyedTable:
         folders = SharedPath(spark, self.path).glob("version=*")
         return sorted(int(folder.removeprefix("version=")) for folder in folders)
 
+    def _next_version(self, spark: SparkSession) -> int:
+        """A number that not even an unfinished write has, so that nothing is ever overwritten."""
+        return max(self._versions(spark), default=0) + 1
+
     def _current(self, spark: SparkSession) -> list[_Write]:
         """The finished writes that no compaction has replaced, oldest first."""
         root, writes = SharedPath(spark, self.path), []
@@ -101,21 +105,19 @@ class KeyedTable:
         folders = [f"{self.path}/{write.folder}" for write in writes]
         rows = reader.options(**STRICT_READ, basePath=self.path).parquet(*folders)
         if len(writes) > 1:
-            versions = project(rows, [*self.schema, "version"], {})
-            rows = last_per_key(versions, self.keys, [*self.order, "version"])
-        return project(rows, self.schema, {})
+            rows = last_per_key(project(rows, [*self.schema, "version"]), self.keys, [*self.order, "version"])
+        return project(rows, self.schema)
 
-    def _compact(self, spark: SparkSession, writes: Sequence[_Write]) -> _Write:
+    def _compact(self, spark: SparkSession, writes: Sequence[_Write]) -> None:
         """Merge the newest folders, leaving alone any that is larger than all after it together."""
         sizes = [SharedPath(spark, f"{self.path}/{write.folder}").size() for write in writes]
         start = 0
         while start < len(writes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        merged = _Write(writes[-1].version + 1, writes[start].since, "compaction")
+        merged = _Write(self._next_version(spark), writes[start].since, "compaction")
         self._save(self._merged(spark, writes[start:]).repartitionByRange(*self.keys), merged)
-        return merged
 
     def _save(self, rows: DataFrame, write: _Write) -> None:
         """Files are sorted by key, so that a lookup of a few keys skips most of their pages."""
         writer = rows.sortWithinPartitions(*self.keys).write.options(**MARK_SUCCESS)
-        writer.mode("overwrite").parquet(f"{self.path}/{write.folder}")
+        writer.parquet(f"{self.path}/{write.folder}")

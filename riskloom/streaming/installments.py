@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.sql import aggregate, extend, project
 from riskloom.operators.history import LOAN, PAYMENT_MEASURES
-from riskloom.operators.joins import with_keys_of
+from riskloom.operators.joins import MAX_BROADCAST_KEYS, with_keys_of
 from riskloom.runtime import persisted
 from riskloom.schema import ID
 from riskloom.sources.keyed_table import KeyedTable
@@ -54,20 +54,20 @@ class InstallmentFeatures:
         return runner.start(payments.where(f"{ID} IS NOT NULL"), self.apply)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return project(self._features.read(spark), [ID, *_FEATURES], {})
+        return project(self._features.read(spark), [ID, *_FEATURES])
 
     def apply(self, payments: DataFrame, batch: MicroBatch) -> None:
         """Add one batch. Its loans are listed last, so that on a replay they are still new."""
         spark = payments.sparkSession
-        stored, seen = (
-            with_keys_of(table.read(spark), payments, ID, batch.row_count)
-            for table in (self._features, self._loans)
-        )
+        stored = with_keys_of(self._features.read(spark), payments, ID, batch.row_count)
+        seen = self._loans.read(spark)
+        if batch.row_count <= MAX_BROADCAST_KEYS:
+            seen = with_keys_of(seen, payments, ID, batch.row_count)
         per_loan = aggregate(payments, [ID, LOAN], _OF_PAYMENTS)
         marked = per_loan.join(extend(seen, {"seen": "true"}), [ID, LOAN], "left")
         is_new = {_LOANS: f"CAST(seen IS NULL AND {LOAN} IS NOT NULL AS double)"}
         with persisted(extend(marked, is_new).coalesce(batch.tasks)) as loans:
-            totals = project(loans, [ID, *_MERGED], {}).union(project(stored, [ID, *_MERGED], {}))
+            totals = project(loans, [ID, *_MERGED]).union(project(stored, [ID, *_MERGED]))
             self._features.upsert(extend(aggregate(totals, [ID], _MERGED), _MEANS), batch)
             self._loans.upsert(loans.where(f"{_LOANS} = 1"), batch)
 

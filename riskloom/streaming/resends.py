@@ -25,7 +25,8 @@ def start_dropping_resends(
 
     ``dropDuplicates`` would keep an arbitrary copy and shuffle all of them. An aggregate picks the
     first and collapses a flood of copies before the shuffle. Copies may come at any distance in
-    time, so state holds one small row per application for good: use the RocksDB state store.
+    time, so state holds a row per application for good: use the RocksDB state store. Equal bytes
+    have equal scores, so scoring comes first, and that row needs the score instead of 17 fields.
     """
     digested = extend(messages, {"digest": "unhex(sha2(msg_value, 256))"})
     events = decode_applications(digested, ["digest", *ARRIVAL_ORDER]).where(IS_SCORABLE)

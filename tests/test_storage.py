@@ -11,6 +11,7 @@ from unittest.mock import MagicMock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameWriter
 
 from riskloom.operators.score_cells import CELLS, decode_score_cells, scan_rows
 from riskloom.plans.book import preview
@@ -137,6 +138,14 @@ def test_a_kafka_subscription_is_capped_and_starts_at_the_end(spark):
     }
 
 
+def test_kafka_records_carry_chosen_columns_as_headers(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sent.extend(writer._df.collect()))
+    message = table(spark, "log_seq long, msg_key binary, msg_value binary", [(7, b"1", b"{}")])
+    KafkaTopic("broker:9092", "scores", headers=LOG_ORDER).publish(message)
+    assert sent == [(b"1", b"{}", [("log_seq", b"7")])]
+
+
 def test_locations_name_external_systems(monkeypatch):
     # The hosts and the user name are made up for the test.
     monkeypatch.setenv("RISKLOOM_JDBC_USER", "someone")
