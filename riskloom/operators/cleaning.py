@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import chain, compress, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -86,6 +86,20 @@ def infer_feature_columns(rows: DataFrame) -> FeatureColumns:
     )
 
 
+def recover_numbers(rows: DataFrame) -> DataFrame:
+    """Make doubles of the text columns that hold only numbers.
+
+    CSV inference takes a column for text once it meets ``nan`` or ``inf``, as many tools spell
+    them. An amount would then silently become a category with thousands of labels.
+    """
+    texts = {name: quote(name) for name, kind in rows.dtypes if kind == "string"}
+    if not texts:
+        return rows
+    checks = (f"count({c}) > 0 AND count({c}) = count(try_cast({c} AS double))" for c in texts.values())
+    numeric = compress(texts, rows.selectExpr(*checks).first())
+    return rows.withColumns({name: rows[texts[name]].cast("double") for name in numeric})
+
+
 def drop_unlabelled(rows: DataFrame) -> DataFrame:
     """The rows that have a label."""
     return rows.where(f"{LABEL} IS NOT NULL")

@@ -1,4 +1,8 @@
-"""Joins of events to per-applicant tables that hold up when one key owns much of the events."""
+"""Joins of events to per-applicant tables that hold up when one key owns much of the events.
+
+The events are often a micro-batch and the table is huge, so these also avoid shuffling the part
+of the table that no event asks for.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,22 +12,23 @@ from riskloom.functions.sql import literal
 # At most this many keys are written into a filter.
 MAX_LISTED_KEYS = 1000
 
-# At most this many keys, each with one row of a table, are ever broadcast.
-MAX_BROADCAST_KEYS = 50_000
+# At most this many bare keys, or this many whole rows of up to a kilobyte, are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 50_000
 
 # A key with fewer rows than this is no burden for the task that it lands in.
 MIN_HOT_ROWS = 20_000
 
 
 def with_keys_of(table: DataFrame, rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """The part of ``table`` whose key occurs among ``rows``, of which there are ``row_count``.
+    """The part of ``table`` whose key occurs among ``rows``, of which there are at most ``row_count``.
 
     The keys of a small batch become a filter that reaches the Parquet reader, which then skips
     most of a table sorted by key. More keys are broadcast, so that the table is scanned but not
     shuffled. Beyond that it is a shuffle join.
     """
     keys = rows.select(key)
-    if row_count <= MAX_LISTED_KEYS:
+    if row_count <= MAX_LISTED_KEYS and dict(keys.dtypes)[key] in ("int", "bigint"):
         listed = {literal(value) for (value,) in keys.collect() if value is not None}
         return table.where(f"{key} IN ({', '.join(listed) or 'NULL'})")
     if row_count <= MAX_BROADCAST_KEYS:
@@ -36,7 +41,7 @@ def attach(
     table: DataFrame,
     key: str,
     row_count: int | None = None,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Left-join a table that has at most one row per key.
@@ -45,24 +50,29 @@ def attach(
     Otherwise only the hot keys, null among them, go that way, and the others take a shuffle join.
     Finding out costs a pass over ``rows`` unless a small ``row_count`` is given.
     """
-    if row_count is not None and row_count <= max_broadcast_keys:
-        return rows.join(F.broadcast(with_keys_of(table, rows, key, row_count)), key, "left")
+
+    def by_broadcast(some_rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+        return some_rows.join(F.broadcast(with_keys_of(table, keys, key, key_count)), key, "left")
+
+    if row_count is not None and row_count <= max_broadcast_rows:
+        return by_broadcast(rows, rows, row_count)
 
     counts = rows.groupBy(key).count()
-    keys, total, largest = counts.selectExpr("count(*)", "sum(count)", "max(count)").first()
-    if keys <= max_broadcast_keys:
-        return _attach_by_broadcast(rows, table, counts.select(key))
+    key_count, total, largest = counts.selectExpr("count(*)", "sum(count)", "max(count)").first()
+    if key_count <= max_broadcast_rows:
+        return by_broadcast(rows, counts, key_count)
 
-    # Only max_broadcast_keys keys can each hold more than that share of all rows.
-    hot_above = max(min_hot_rows, total // max_broadcast_keys)
+    wanted = with_keys_of(table, counts, key, key_count) if key_count <= MAX_BROADCAST_KEYS else table
+    hot_above = max(min_hot_rows, total // max_broadcast_rows)
     if largest <= hot_above:
-        return rows.join(table, key, "left")
+        return rows.join(wanted, key, "left")
 
+    # No more than max_broadcast_rows keys can each hold more than that share of all rows.
     hot_keys = counts.where(f"count > {hot_above}").select(key)
     marks = F.broadcast(hot_keys.toDF("_hot_key"))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    hot = _attach_by_broadcast(rows.join(marks, is_hot, "left_semi"), table, hot_keys)
-    return hot.unionByName(rows.join(marks, is_hot, "left_anti").join(table, key, "left"))
+    hot = by_broadcast(rows.join(marks, is_hot, "left_semi"), hot_keys, total // hot_above)
+    return hot.unionByName(rows.join(marks, is_hot, "left_anti").join(wanted, key, "left"))
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -72,8 +82,3 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     ``totals`` is already partitioned by it, at the price of shuffling one row per key again.
     """
     return rows.join(totals.withColumn(key, F.greatest(key, key)), key, how)
-
-
-def _attach_by_broadcast(rows: DataFrame, table: DataFrame, few_keys: DataFrame) -> DataFrame:
-    matches = table.join(F.broadcast(few_keys), few_keys.columns, "left_semi")
-    return rows.join(F.broadcast(matches), few_keys.columns, "left")

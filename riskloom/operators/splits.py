@@ -23,7 +23,6 @@ SPLIT = "split"
 FOLD = "fold"
 WEIGHT = "weight"
 IS_FIT = f"{SPLIT} = 'fit'"
-IS_VALIDATION = f"{SPLIT} = 'validation'"
 
 # A label with more values than this is not a class.
 MAX_CLASSES = 1000

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import extend, project
 from riskloom.operators.classifiers import Model
-from riskloom.operators.cleaning import apply_column_mapping, drop_unlabelled, sanitize_columns
+from riskloom.operators.cleaning import (
+    apply_column_mapping,
+    drop_unlabelled,
+    recover_numbers,
+    sanitize_columns,
+)
 from riskloom.operators.history import BLOCK_COUNT, HistoryTables, enrich, feature_blocks
 from riskloom.runtime import map_concurrently, run_concurrently
 from riskloom.schema import ID, LABEL, SCORE
@@ -41,7 +46,8 @@ class Book:
         )
         train, mapping = sanitize_columns(train)
         logger.info("renamed columns: %s", {old: new for old, new in mapping.items() if old != new})
-        return cls(*map_concurrently(spark, materialize, [train, apply_column_mapping(test, mapping)]))
+        renamed = [train, apply_column_mapping(test, mapping)]
+        return cls(*map_concurrently(spark, lambda rows: recover_numbers(materialize(rows)), renamed))
 
     def with_history(self, features: DataFrame) -> "Book":
         """Add the columns of a per-applicant history table, null for those who have no row."""

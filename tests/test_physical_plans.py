@@ -11,6 +11,7 @@ from riskloom.operators.requests import check_requests
 from riskloom.queries import evaluation, features, history, intake, preparation, saved_models, scores
 from riskloom.queries.inputs import known_outcomes, read_messages, read_model
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.scratch import shared_folder
 from tests.support import plan_of, settings
 
 # The JVM interprets any method that is longer than this.
@@ -76,4 +77,4 @@ def test_a_small_batch_pushes_its_keys_through_the_merge_to_the_files(spark, tmp
 def test_training_rows_are_kept_in_the_shared_folder(spark, data_dir):
     rows = training_rows(known_outcomes(spark, data_dir), APPLICATION_FEATURES)
     stored_at = rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    assert spark.conf.get("spark.checkpoint.dir") in stored_at
+    assert shared_folder(spark) in stored_at

@@ -64,8 +64,8 @@ def test_with_previous_links_rows_across_slices(events, event_table, many_tasks,
     [
         ({}, False),
         ({"row_count": 1200}, False),
-        ({"max_broadcast_keys": 20, "min_hot_rows": 50}, True),
-        ({"max_broadcast_keys": 20}, True),
+        ({"max_broadcast_rows": 20, "min_hot_rows": 50}, True),
+        ({"max_broadcast_rows": 20}, True),
     ],
     ids=["few keys", "small batch", "hot keys", "no hot key"],
 )
@@ -78,7 +78,7 @@ def test_every_way_to_attach_is_a_left_join(spark, events, event_table, many_tas
 
 def test_hot_and_null_keys_stay_spread_out(spark, event_table, many_tasks):
     names = table(spark, "key long, name string", [(HOT, "pooled")])
-    joined = joins.attach(event_table, names, "key", max_broadcast_keys=20, min_hot_rows=50)
+    joined = joins.attach(event_table, names, "key", max_broadcast_rows=20, min_hot_rows=50)
     assert largest_task_share(joined) < 1 / 6
 
 

@@ -42,15 +42,23 @@ def ids(spark, *values):
     return table(spark, "sk_id_curr long", [(value,) for value in values])
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark)
+def session_on(master: str, shared: str | None):
+    session = MagicMock(**{"conf.get.return_value": shared, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
-    cluster.sparkContext.getCheckpointDir.return_value = None
+def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):
+    assert shared_folder(session_on("yarn", "hdfs:///shared")) == "hdfs:///shared"
+    assert shared_folder(spark) in scratch_folder(spark)
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_on("yarn", None))
+    laptop = session_on("local[2]", None)
+    shared_folder(laptop)
+    laptop.sparkContext.setCheckpointDir.assert_called_once()
 
 
 def test_overwriting_replaces_all_that_a_table_held(spark, tmp_path, database_table):
