@@ -79,6 +79,10 @@ class SharedPath:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def delete(self) -> None:
+        """Remove the path and all below it. Only for paths that this application created."""
+        self._system.delete(self._path, True)
+
     def delete_on_exit(self) -> None:
         """Have the path removed when the application ends. Only for paths that it created."""
         self._system.deleteOnExit(self._path)

@@ -3,10 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import SharedPath
+from riskloom.sources.files import STRICT_READ, SharedPath
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
@@ -31,12 +33,25 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).options(**STRICT_READ).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them as a shared table, which outlives any executor."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for tables that no result reads. They are removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _store(rows, folder)
+    finally:
+        SharedPath(spark, folder).delete()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
