@@ -125,7 +125,7 @@ def build_directory(loads: DataFrame, capacity: int, key_bits: int) -> Directory
 
 
 def _route(rows: DataFrame, directory: Directory, overflow: DataFrame, key_bits: int) -> DataFrame:
-    """Send rows to the owner of their ``bucket`` and ``page``. Page 0 is the bucket's own."""
+    """Send rows to the owner of their ``bucket`` and ``page``. Only page 0 is shared by several keys."""
 
     def lookup(table: DataFrame, row_count: int) -> DataFrame:
         return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
@@ -133,7 +133,8 @@ def _route(rows: DataFrame, directory: Directory, overflow: DataFrame, key_bits:
     slotted = rows.withColumn("slot", F.shiftrightunsigned("key", key_bits - directory.depth))
     placed = slotted.join(lookup(directory.slots, 1 << directory.depth), "slot", "left")
     placed = placed.join(lookup(overflow, overflow.count()), "key", "left")
-    page = F.coalesce(1 + F.pmod(F.xxhash64("claim"), "pages"), F.lit(0))
+    own_page = F.xxhash64("key", F.pmod(F.xxhash64("claim"), "pages"))
+    page = F.when(F.col("pages").isNull(), 0).otherwise(1 + F.shiftrightunsigned(own_page, 2))
     return placed.select("bucket", page.alias("page"), *rows.columns).repartition("bucket", "page")
 
 
