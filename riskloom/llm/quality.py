@@ -35,7 +35,7 @@ _BYTE_KINDS = {
 }
 FEATURES = (
     *_BYTE_KINDS,
-    "words",
+    "log_words",
     "word_length",
     "short_words",
     "plain_words",
@@ -45,6 +45,8 @@ FEATURES = (
     "repeated_lines",
 )
 
+# A few words say little, so a text this short has its squared distances halved.
+_SHORT_TEXT_WORDS = 20
 _PAIRS_PER_ROW = 8
 _NEWTON_STEPS = 30
 # The corpus's merits are counted in at most 12,001 bins.
@@ -59,15 +61,16 @@ class Ranker(NamedTuple):
     weights: np.ndarray
 
     def expand(self, features: np.ndarray) -> np.ndarray:
-        distance = (features - self.centres) / self.spreads
+        evidence = 1 / np.sqrt(1 + _SHORT_TEXT_WORDS / np.exp(features[:, [FEATURES.index("log_words")]]))
+        distance = evidence * (features - self.centres) / self.spreads
         return np.log1p(np.maximum(np.hstack([distance, -distance]), 0))
 
     def merit(self) -> Column:
         """The weighted sum of :meth:`expand` over the feature columns."""
-        terms = []
+        evidence, terms = f"1 / sqrt(1 + {_SHORT_TEXT_WORDS} / exp(log_words))", []
         for name, centre, spread, above, below in zip(FEATURES, self.centres, self.spreads, *np.split(self.weights, 2)):
             weight = f"IF({name} > {literal(centre)}, {literal(above)}, {literal(below)})"
-            terms.append(f"{weight} * log1p(abs({name} - {literal(centre)}) / {literal(spread)})")
+            terms.append(f"{weight} * log1p({evidence} * abs({name} - {literal(centre)}) / {literal(spread)})")
         return F.expr(" + ".join(terms))
 
 
@@ -113,7 +116,7 @@ def preference_pairs(grades: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.
     return np.concatenate([rows[wins], beating]), np.concatenate([beaten, rows[loses]])
 
 
-def fit_ranker(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-3) -> Ranker:
+def fit_ranker(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-4) -> Ranker:
     """Minimize the pairs' mean logistic loss plus a ridge penalty, by Newton's method."""
     width = features.shape[1]
     if not len(winners):
