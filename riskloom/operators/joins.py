@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal
+from riskloom.sources.scratch import cut_lineage
 
 # At most this many keys are written into a filter.
 MAX_LISTED_KEYS = 1000
@@ -25,10 +26,11 @@ def with_keys_of(table: DataFrame, rows: DataFrame, key: str, row_count: int) ->
 
     The keys of a small batch become a filter that reaches the Parquet reader, which then skips
     most of a table sorted by key. More keys are broadcast, so that the table is scanned but not
-    shuffled. Beyond that it is a shuffle join.
+    shuffled. Beyond that it is a shuffle join. Spark does not move a join below an aggregate, so
+    apply this to stored rows, before they are merged.
     """
     keys = rows.select(key)
-    if row_count <= MAX_LISTED_KEYS and dict(keys.dtypes)[key] in ("int", "bigint"):
+    if row_count <= MAX_LISTED_KEYS and dict(keys.dtypes)[key] in ("int", "bigint", "string"):
         listed = {literal(value) for (value,) in keys.collect() if value is not None}
         return table.where(f"{key} IN ({', '.join(listed) or 'NULL'})")
     if row_count <= MAX_BROADCAST_KEYS:
@@ -57,7 +59,7 @@ def attach(
     if row_count is not None and row_count <= max_broadcast_rows:
         return by_broadcast(rows, rows, row_count)
 
-    counts = rows.groupBy(key).count()
+    counts = cut_lineage(rows.groupBy(key).count())
     key_count, total, largest = counts.selectExpr("count(*)", "sum(count)", "max(count)").first()
     if key_count <= max_broadcast_rows:
         return by_broadcast(rows, counts, key_count)
@@ -75,6 +77,11 @@ def attach(
     return hot.unionByName(rows.join(marks, is_hot, "left_anti").join(wanted, key, "left"))
 
 
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """A table of narrow rows, marked for broadcast if it has few enough. Otherwise a join shuffles it."""
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_KEYS else table
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join per-key totals so that adaptive execution can split a hot key of ``rows``.
 

@@ -1,6 +1,6 @@
 """Session set-up and small controls over how Spark runs a job."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -28,6 +28,22 @@ def build_session(name: str, master: str | None = None, **settings: str) -> Spar
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that starts in it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage stays, so lost partitions are rebuilt."""

@@ -10,6 +10,9 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Reader options under which a lost or damaged file is an error, and never just fewer rows.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# By default a stream also skips files a week older than its newest, such as a backfill that is moved in.
+STRICT_STREAM = {**STRICT_READ, "maxFileAge": "100000d"}
+
 
 class SharedPath:
     """A path on HDFS, an object store or a local disk, with a ``pathlib``-like surface."""
@@ -69,12 +72,6 @@ class SharedPath:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time, or fail on a file system that does not keep it."""
-        self._system.setTimes(self._path, epoch_millis, -1)
-        if self._system.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self} cannot set modification times")
-
     def rename(self, target: "SharedPath") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -1,13 +1,13 @@
 """A Parquet table with one current row per key, for streams to upsert into."""
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import conform, ddl, literal_table, project
+from riskloom.operators.joins import with_keys_of
 from riskloom.operators.ordering import last_per_key
 from riskloom.schema import Schema
 from riskloom.sources.files import MARK_SUCCESS, STRICT_READ, SUCCESS_MARKER, SharedPath
@@ -20,104 +20,94 @@ class Store(Protocol):
     def upsert(self, rows: DataFrame, batch: MicroBatch | None = None) -> None: ...
 
 
-class _Write(NamedTuple):
-    """A folder that holds the upserts numbered from ``since`` to ``version``."""
-
-    version: int
-    since: int
-    writer: str
-
-    @property
-    def folder(self) -> str:
-        return f"version={self.version}/since={self.since}/writer={self.writer}"
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A key's current row is its last in ``order``; among equals, the one upserted last.
 
-    An upsert writes only its own rows, to a new folder, and reading merges the folders. So a
-    micro-batch never rewrites the table, a crash leaves it whole, and a DataFrame that was read
-    keeps showing the table as it was then. One job writes at a time.
+    The table is its newest generation: a snapshot, and a folder for each upsert since. An upsert
+    writes only its own rows, so a crash leaves the table whole. One job writes at a time.
 
-    Beyond ``max_folders`` the newest are compacted into one. Nothing is deleted: use
-    :meth:`superseded` to find the folders that may be expired.
+    After ``max_folders`` a new snapshot starts the next generation. Of those that it started itself,
+    a job keeps the last two. :meth:`superseded` lists what earlier jobs have left behind.
     """
 
     path: str
     schema: Schema
     keys: Sequence[str]
     order: Sequence[str] = ()
-    max_folders: int = 16
+    max_folders: int = 32
+    _started: list[SharedPath] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         """Merge rows in. A micro-batch that was applied before a crash is not applied again.
 
         Without an ``order`` to choose by, the rows must have distinct keys.
         """
-        spark = rows.sparkSession
-        writer = f"{batch.stream_id}-{batch.batch_id}" if batch else "job"
-        writes = self._current(spark)
-        if batch and any(write.writer == writer for write in writes):
+        writer = f"writer={batch.stream_id}-{batch.batch_id}" if batch else "writer=job"
+        generation, folders = self._current(rows.sparkSession)
+        if batch and any(folder.endswith(writer) for folder in folders):
             return
-        if len(writes) >= self.max_folders:
-            self._compact(spark, writes)
+        if len(folders) >= self.max_folders:
+            generation = self._start_generation(rows.sparkSession)
         changes = conform(rows, self.schema)
-        version = self._next_version(spark)
         reduced = last_per_key(changes, self.keys, self.order) if self.order else changes
-        self._save(reduced, _Write(version, version, writer))
+        self._save(reduced, generation, writer)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key. A table that was never written is empty."""
-        return self._merged(spark, self._current(spark))
+        return self._merged(spark, lambda stored: stored)
+
+    def read_keys(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """The current rows whose first key occurs among at most ``row_count`` rows.
+
+        Keys are chosen before versions are merged, so the merge is sized by them and not by the table.
+        """
+        key = self.keys[0]
+        return self._merged(rows.sparkSession, lambda stored: with_keys_of(stored, rows, key, row_count))
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders that compaction has replaced, which only earlier readers still use."""
-        writes = self._current(spark)
-        return [
-            f"{self.path}/version={version}"
-            for version in self._versions(spark)
-            if any(write.since <= version < write.version for write in writes)
-        ]
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        folders = SharedPath(spark, self.path).glob("version=*")
-        return sorted(int(folder.removeprefix("version=")) for folder in folders)
-
-    def _next_version(self, spark: SparkSession) -> int:
-        """A number that not even an unfinished write has, so that nothing is ever overwritten."""
-        return max(self._versions(spark), default=0) + 1
-
-    def _current(self, spark: SparkSession) -> list[_Write]:
-        """The finished writes that no compaction has replaced, oldest first."""
-        root, writes = SharedPath(spark, self.path), []
-        for version in reversed(self._versions(spark)):
-            if not writes or version < writes[0].since:
-                for marker in root.glob(f"version={version}/since=*/writer=*/{SUCCESS_MARKER}"):
-                    _, since, writer = re.findall("=([^/]+)", marker)
-                    writes.insert(0, _Write(version, int(since), writer))
-        return writes
-
-    def _merged(self, spark: SparkSession, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
+        """The generations before the current one, which only earlier readers still use."""
+        paths = [str(self._generation(spark, number)) for number in self._generation_numbers(spark)]
+        return paths[: paths.index(str(self._current(spark)[0]))] if paths else []
+
+    def _generation(self, spark: SparkSession, number: int) -> SharedPath:
+        return SharedPath(spark, f"{self.path}/generation={number}")
+
+    def _generation_numbers(self, spark: SparkSession) -> list[int]:
+        names = SharedPath(spark, self.path).glob("generation=*")
+        return sorted(int(name.removeprefix("generation=")) for name in names)
+
+    def _current(self, spark: SparkSession) -> tuple[SharedPath, list[str]]:
+        """The newest generation that has a finished write, and its finished folders."""
+        for number in reversed(self._generation_numbers(spark)):
+            generation = self._generation(spark, number)
+            if markers := generation.glob(f"version=*/writer=*/{SUCCESS_MARKER}"):
+                return generation, [f"{generation}/{marker.rpartition('/')[0]}" for marker in markers]
+        return self._generation(spark, 0), []
+
+    def _merged(self, spark: SparkSession, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        generation, folders = self._current(spark)
+        if not folders:
             return literal_table(spark, self.schema)
-        reader = spark.read.schema(ddl({**self.schema, "version": "bigint"}))
-        folders = [f"{self.path}/{write.folder}" for write in writes]
-        rows = reader.options(**STRICT_READ, basePath=self.path).parquet(*folders)
-        if len(writes) > 1:
-            rows = last_per_key(project(rows, [*self.schema, "version"]), self.keys, [*self.order, "version"])
+        versioned = {**self.schema, "version": "bigint"}
+        reader = spark.read.schema(ddl(versioned)).options(**STRICT_READ, basePath=str(generation))
+        rows = choose(project(reader.parquet(*folders), versioned))
+        if len(folders) > 1:
+            rows = last_per_key(rows, self.keys, [*self.order, "version"])
         return project(rows, self.schema)
 
-    def _compact(self, spark: SparkSession, writes: Sequence[_Write]) -> None:
-        """Merge the newest folders, leaving alone any that is larger than all after it together."""
-        sizes = [SharedPath(spark, f"{self.path}/{write.folder}").size() for write in writes]
-        start = 0
-        while start < len(writes) - 2 and sizes[start] > sum(sizes[start + 1 :]):
-            start += 1
-        merged = _Write(self._next_version(spark), writes[start].since, "compaction")
-        self._save(self._merged(spark, writes[start:]).repartitionByRange(*self.keys), merged)
-
-    def _save(self, rows: DataFrame, write: _Write) -> None:
-        """Files are sorted by key, so that a lookup of a few keys skips most of their pages."""
-        writer = rows.sortWithinPartitions(*self.keys).write.options(**MARK_SUCCESS)
-        writer.parquet(f"{self.path}/{write.folder}")
+    def _start_generation(self, spark: SparkSession) -> SharedPath:
+        generation = self._generation(spark, self._generation_numbers(spark)[-1] + 1)
+        self._save(self.read(spark).repartitionByRange(*self.keys), generation, "writer=snapshot")
+        self._started.append(generation)
+        if len(self._started) > 2:
+            self._started.pop(0).delete()
+        return generation
+
+    def _save(self, rows: DataFrame, generation: SharedPath, writer: str) -> None:
+        """Files are sorted by key, so that a lookup of a few keys skips most of their pages.
+
+        Unfinished writes keep their version too, so that nothing is ever overwritten.
+        """
+        folder = f"{generation}/version={len(generation.glob('version=*'))}/{writer}"
+        rows.sortWithinPartitions(*self.keys).write.options(**MARK_SUCCESS).parquet(folder)

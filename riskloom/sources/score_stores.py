@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import literal_table, project
 from riskloom.functions.times import iso_text
+from riskloom.operators.joins import with_keys_of
 from riskloom.operators.ordering import last_per_key
 from riskloom.operators.score_cells import CELLS, decode_score_cells, encode_score_cells, parse_score_cells
 from riskloom.schema import ARRIVAL_ORDER, ID, SCORE, SCORE_FIELDS, Schema
@@ -20,7 +21,7 @@ from riskloom.sources.tables import MicroBatch, ParquetLog, Table
 class ScoreSource(Protocol):
     """A store that answers lookups with the id, the score and ``ts_text``, one row per id.
 
-    ``applicants`` is one id or a table of distinct ids. The answer may include other ids too.
+    ``applicants`` is one id or a table of distinct ids.
     """
 
     def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame: ...
@@ -49,8 +50,8 @@ class ScoreStore(KeyedTable):
     def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
         if not SharedPath(spark, self.path).exists():
             raise FileNotFoundError(f"there is no score store at {self.path}")
-        rows = project(self.read(spark), [ID, SCORE], {"ts_text": iso_text("ts")})
-        return rows.where(f"{ID} = {applicants}") if isinstance(applicants, int) else rows
+        rows = self.read_keys(id_table(spark, applicants), _count(applicants))
+        return project(rows, [ID, SCORE], {"ts_text": iso_text("ts")})
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ class CellStore:
         deliver_puts(encode_score_cells(latest), CELLS, self.connect, batch_size=self.batch_size)
 
     def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
-        keys = project(id_table(spark, applicants), [], {"row_key": f"CAST({ID} AS string)"})
+        keys = _row_keys(spark, applicants)
         return parse_score_cells(fetch_cells(keys, CELLS, self.connect, self.batch_size))
 
 
@@ -80,7 +81,13 @@ class CellExport:
     table: Table
 
     def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
-        cells = self.table.read(spark)
-        if isinstance(applicants, int):
-            cells = cells.where(f"row_key = '{applicants}'")
-        return decode_score_cells(cells)
+        keys = _row_keys(spark, applicants)
+        return decode_score_cells(with_keys_of(self.table.read(spark), keys, "row_key", _count(applicants)))
+
+
+def _count(applicants: int | DataFrame) -> int:
+    return 1 if isinstance(applicants, int) else applicants.count()
+
+
+def _row_keys(spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
+    return project(id_table(spark, applicants), [], {"row_key": f"CAST({ID} AS string)"})

@@ -1,13 +1,18 @@
 """Consuming the application topic without scoring it: archiving messages, and pacing a backlog."""
 
+import json
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.sql import extend, project
 from riskloom.operators.messages import as_text, decode_applications
+from riskloom.operators.ordering import running_totals
 from riskloom.schema import ARRIVAL_ORDER, ID, POSITION, Schema
+from riskloom.sources.scratch import working_tables
 from riskloom.sources.tables import Log, MicroBatch
-from riskloom.streaming.runner import StreamRunner
+from riskloom.streaming.runner import Deliver, StreamRunner
 
 ARCHIVED_MESSAGE: Schema = {**ARRIVAL_ORDER, "key_text": "string", "value_text": "string"}
 RECEIPT: Schema = {
@@ -17,6 +22,8 @@ RECEIPT: Schema = {
     "batch_rows": "bigint",
 }
 
+_POLL_SECONDS = 0.1
+
 
 def start_archiving(messages: DataFrame, archive: Log, runner: StreamRunner) -> StreamingQuery:
     """Keep every message, broken ones too, as readable text."""
@@ -24,11 +31,39 @@ def start_archiving(messages: DataFrame, archive: Log, runner: StreamRunner) ->
     return runner.start(project(messages, ARRIVAL_ORDER, texts), archive.append)
 
 
-def start_receipts(messages: DataFrame, receipts: Log, runner: StreamRunner) -> StreamingQuery:
+def write_receipts(receipts: Log, messages: DataFrame, batch: MicroBatch) -> None:
     """Note for every message when its micro-batch was processed and how large that was."""
-    ids = decode_applications(messages, fields={ID: "bigint"})
+    stamp = {"ts": "current_timestamp()", "batch_rows": f"{batch.row_count}L"}
+    receipts.append(extend(decode_applications(messages, fields={ID: "bigint"}), stamp), batch)
+
+
+def work_off(backlog: DataFrame, deliver: Deliver, runner: StreamRunner, batch_cap: int) -> None:
+    """Stream stored messages in offset order, at most ``batch_cap`` to a micro-batch, to their end.
+
+    Spark's file source goes by file age and knows no offsets. So the messages are numbered in offset
+    order, and its rate source hands out and checkpoints those numbers. A restart resumes if it is
+    given the same backlog.
+    """
+    spark = backlog.sparkSession
+    numbered = running_totals(extend(backlog, {"_n": "1L"}), ["_n"], ["msg_offset", "msg_partition"])
+    placed = project(numbered, backlog.columns, {"_place": "_n_so_far - 1"})
+    with working_tables(spark) as store:
+        queue = store(placed.sortWithinPartitions("_place"))
+        size = queue.count()
+
+        def fetch(places: DataFrame, batch: MicroBatch) -> None:
+            first, last = places.selectExpr("min(value)", "max(value)").first()
+            due = queue.where(f"_place BETWEEN {first} AND {last}").drop("_place")
+            deliver(due.repartition(batch.tasks), batch)
+
+        source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", batch_cap).load()
+        ticking = replace(runner, interval=runner.interval or "0 seconds")
+        query = ticking.start(source.where(f"value < {size}"), fetch)
+        while not query.awaitTermination(_POLL_SECONDS):
+            if _places_done(query) >= size:
+                query.stop()
 
-    def write(rows: DataFrame, batch: MicroBatch) -> None:
-        receipts.append(extend(rows, {"batch_rows": f"{batch.row_count}L"}), batch)
 
-    return runner.start(extend(ids, {"ts": "current_timestamp()"}), write)
+def _places_done(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    return json.loads(progress.json)["sources"][0]["endOffset"]["offset"] if progress else 0

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.bands import band_of
 from riskloom.functions.sql import project
-from riskloom.operators.joins import MIN_HOT_ROWS, with_keys_of
+from riskloom.operators.joins import MIN_HOT_ROWS
 from riskloom.operators.ordering import slice_limits, with_previous
 from riskloom.operators.scores import IS_USABLE
 from riskloom.schema import ID, LOG_ORDER, SCORE, SCORE_FIELDS, Schema
@@ -39,7 +39,7 @@ def start_band_alerts(
     """
 
     def deliver(rows: DataFrame, batch: MicroBatch) -> None:
-        remembered = with_keys_of(last_scores.read(rows.sparkSession), rows, ID, batch.row_count)
+        remembered = last_scores.read_keys(rows, batch.row_count)
         slices = min(_MAX_SLICES, math.ceil(batch.row_count / MIN_HOT_ROWS))
         alerts.append(band_changes(rows, remembered, slices), batch)
         last_scores.upsert(rows, batch)

@@ -1,5 +1,6 @@
 """Recovery drills: break a stream on purpose, to confirm that its sinks come out whole."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from riskloom.sources.keyed_table import Store
 from riskloom.sources.tables import MicroBatch
 from riskloom.streaming.runner import Deliver, StreamRunner
 
+logger = logging.getLogger(__name__)
+
 
 class PlannedOutage(RuntimeError):
     """The failure that a drill causes."""
@@ -57,5 +60,7 @@ def restart_after_outage(start: Callable[[], StreamingQuery]) -> StreamingQuery:
     except StreamingQueryException as error:
         if PlannedOutage.__name__ not in str(error):
             raise
+        logger.info("restarting after the planned outage")
         return start()
+    logger.warning("the stream ended before the planned outage, so no recovery was tried")
     return query

@@ -1,17 +1,18 @@
 """Each applicant's newest score by event time, which a late message cannot overwrite."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.sql import aggregate, ddl, project, struct
 from riskloom.operators.classifiers import Model
-from riskloom.operators.joins import attach, with_keys_of
+from riskloom.operators.joins import attach
 from riskloom.runtime import persisted
 from riskloom.schema import ARRIVAL_ORDER, ID, POSITION, SCORE
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.tables import MicroBatch, ParquetLog
+from riskloom.sources.tables import MicroBatch
 from riskloom.streaming.runner import StreamRunner
 from riskloom.streaming.scoring import timed_scores
 
@@ -31,7 +32,7 @@ class NewestScores:
 
     When micro-batches follow arrival order, one stored row per applicant is enough to carry the
     count. A topic's partitions can overtake each other, though, and the newest message may turn
-    out to have arrived before some already counted. Only then is the log of arrivals consulted.
+    out to have arrived before some already counted. Only then is the table of arrivals consulted.
     """
 
     path: str
@@ -51,34 +52,32 @@ class NewestScores:
         }
         return project(self._state.read(spark), [ID], columns)
 
-    @property
+    @cached_property
     def _state(self) -> KeyedTable:
         return KeyedTable(f"{self.path}/state", _STATE, [ID])
 
-    @property
-    def _arrivals(self) -> ParquetLog:
-        return ParquetLog(f"{self.path}/arrivals", {ID: "bigint", "arrival": _ARRIVAL})
+    @cached_property
+    def _arrivals(self) -> KeyedTable:
+        return KeyedTable(f"{self.path}/arrivals", {ID: "bigint", "arrival": _ARRIVAL}, [ID, "arrival"])
 
     def _apply(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """The state is written first, so the log never holds a batch that the state lacks."""
-        spark = rows.sparkSession
-        with persisted(self._contest(rows, batch).coalesce(batch.tasks)) as winners:
+        """The state is written first, so the arrivals never hold a batch that the state lacks."""
+        with persisted(self._contest(rows, batch).repartition(batch.tasks, ID)) as winners:
             arrivals, row_count = rows.select(ID, "arrival"), batch.row_count
             overtaken = winners.where("overtaken")
             if recounts := overtaken.count():
-                earlier = with_keys_of(self._arrivals.read(spark), overtaken, ID, recounts)
-                arrivals, row_count = arrivals.union(earlier.select(ID, "arrival")), None
+                arrivals, row_count = arrivals.union(self._arrivals.read_keys(overtaken, recounts)), None
             won_at = project(winners, [ID], {"won_at": "newest.arrival"})
             late = attach(arrivals, won_at, ID, row_count).where("arrival > won_at")
             counted = winners.join(aggregate(late, [ID], {"late": "count(*)"}), ID, "left")
             total = {"late_arrivals": "carried + coalesce(late, 0)"}
             self._state.upsert(project(counted, [ID, "newest", "last_arrival"], total), batch)
-        self._arrivals.append(rows, batch)
+        self._arrivals.upsert(rows, batch)
 
     def _contest(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         """For each applicant in the batch, the newer of its own newest message and the stored."""
         own = {"own": f"max({struct(list(_MESSAGE))})", "own_last": "max(arrival)"}
-        stored = with_keys_of(self._state.read(rows.sparkSession), rows, ID, batch.row_count)
+        stored = self._state.read_keys(rows, batch.row_count)
         outcome = {
             "newest": "greatest(own, newest)",
             "last_arrival": "greatest(own_last, last_arrival)",

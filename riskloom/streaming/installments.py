@@ -1,13 +1,13 @@
 """Keeping the repayment features current as payments stream in."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.sql import aggregate, extend, project
 from riskloom.operators.history import LOAN, PAYMENT_MEASURES
-from riskloom.operators.joins import MAX_BROADCAST_KEYS, with_keys_of
 from riskloom.runtime import persisted
 from riskloom.schema import ID
 from riskloom.sources.keyed_table import KeyedTable
@@ -58,24 +58,21 @@ class InstallmentFeatures:
 
     def apply(self, payments: DataFrame, batch: MicroBatch) -> None:
         """Add one batch. Its loans are listed last, so that on a replay they are still new."""
-        spark = payments.sparkSession
-        stored = with_keys_of(self._features.read(spark), payments, ID, batch.row_count)
-        seen = self._loans.read(spark)
-        if batch.row_count <= MAX_BROADCAST_KEYS:
-            seen = with_keys_of(seen, payments, ID, batch.row_count)
+        stored = self._features.read_keys(payments, batch.row_count)
+        seen = self._loans.read_keys(payments, batch.row_count)
         per_loan = aggregate(payments, [ID, LOAN], _OF_PAYMENTS)
         marked = per_loan.join(extend(seen, {"seen": "true"}), [ID, LOAN], "left")
         is_new = {_LOANS: f"CAST(seen IS NULL AND {LOAN} IS NOT NULL AS double)"}
-        with persisted(extend(marked, is_new).coalesce(batch.tasks)) as loans:
+        with persisted(extend(marked, is_new).repartition(batch.tasks, ID, LOAN)) as loans:
             totals = project(loans, [ID, *_MERGED]).union(project(stored, [ID, *_MERGED]))
             self._features.upsert(extend(aggregate(totals, [ID], _MERGED), _MEANS), batch)
             self._loans.upsert(loans.where(f"{_LOANS} = 1"), batch)
 
-    @property
+    @cached_property
     def _features(self) -> KeyedTable:
         schema = {ID: "bigint", **dict.fromkeys([*_FEATURES, *_MERGED], "double")}
         return KeyedTable(f"{self.path}/features", schema, [ID])
 
-    @property
+    @cached_property
     def _loans(self) -> KeyedTable:
         return KeyedTable(f"{self.path}/loans", {ID: "bigint", LOAN: "bigint"}, [ID, LOAN])

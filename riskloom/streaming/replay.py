@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.sql import extend
 from riskloom.operators.ordering import slice_limits, slice_number
-from riskloom.sources.files import STRICT_READ, SharedPath
+from riskloom.sources.files import STRICT_STREAM, SharedPath
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import ParquetTable
 
@@ -22,7 +22,7 @@ def stream_table(spark: SparkSession, path: str, bounded: bool = True) -> DataFr
     ``bounded`` micro-batches take the files in no particular order. Otherwise each takes all that
     are new, so that rows appended in order also come in order.
     """
-    reader = spark.readStream.schema(ParquetTable(path).read(spark).schema).options(**STRICT_READ)
+    reader = spark.readStream.schema(ParquetTable(path).read(spark).schema).options(**STRICT_STREAM)
     if bounded:
         reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
     if SharedPath(spark, path).is_file():
@@ -37,7 +37,7 @@ def stream_backlog(rows: DataFrame, position: str) -> DataFrame:
     spark = rows.sparkSession
     halves = _write_slices(rows, position, 2)
     reader = spark.readStream.schema(rows.schema).options(
-        **STRICT_READ,
+        **STRICT_STREAM,
         recursiveFileLookup=True,
         maxBytesPerTrigger=min(_batch_bytes(spark), max(1, halves.size() - 1)),
     )
@@ -59,7 +59,7 @@ def replay_in_order(
     rows = ParquetTable(path).read(spark)
     batches = max(min_batches, math.ceil(SharedPath(spark, path).size() / _batch_bytes(spark)))
     waiting, arrived = _write_slices(rows, position, batches), SharedPath(spark, scratch_folder(spark))
-    reader = spark.readStream.schema(rows.schema).options(**STRICT_READ, recursiveFileLookup=True)
+    reader = spark.readStream.schema(rows.schema).options(**STRICT_STREAM, recursiveFileLookup=True)
     for name in sorted(waiting.glob("slice=*"), key=lambda name: int(name.removeprefix("slice="))):
         (waiting / name).rename(arrived / name)
         start(reader.parquet(str(arrived))).awaitTermination()

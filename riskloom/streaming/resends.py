@@ -6,29 +6,38 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.sql import aggregate, extend, struct
 from riskloom.operators.classifiers import Model
 from riskloom.operators.messages import IS_SCORABLE, decode_applications
-from riskloom.schema import ARRIVAL_ORDER, ID, SCORE
+from riskloom.runtime import session_settings
+from riskloom.schema import ARRIVAL_ORDER, EVENT_FIELDS, ID, SCORE
 from riskloom.sources.keyed_table import KeyedTable, Store
 from riskloom.streaming.runner import StreamRunner
 
-_FIRST_COPY = {**ARRIVAL_ORDER, ID: "bigint", SCORE: "double"}
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def application_table(path: str) -> KeyedTable:
     """Each application's first copy and score, keyed by the SHA-256 digest of its bytes."""
-    return KeyedTable(path, {"digest": "binary", **_FIRST_COPY}, ["digest"])
+    return KeyedTable(path, {"digest": "binary", **ARRIVAL_ORDER, ID: "bigint", SCORE: "double"}, ["digest"])
 
 
 def start_dropping_resends(
     messages: DataFrame, model: Model, applications: Store, runner: StreamRunner
 ) -> StreamingQuery:
-    """Keep the first, in arrival order, of all messages with the same bytes.
+    """Keep and score the first, in arrival order, of all messages with the same bytes.
 
     ``dropDuplicates`` would keep an arbitrary copy and shuffle all of them. An aggregate picks the
-    first and collapses a flood of copies before the shuffle. Copies may come at any distance in
-    time, so state holds a row per application for good: use the RocksDB state store. Equal bytes
-    have equal scores, so scoring comes first, and that row needs the score instead of 17 fields.
+    first and collapses a flood of copies before the shuffle. It repeats its choice whenever another
+    copy comes, so only a choice from this very micro-batch is scored. Copies may come at any distance
+    in time, so state holds a row per application for good, in RocksDB rather than on the heap.
     """
-    digested = extend(messages, {"digest": "unhex(sha2(msg_value, 256))"})
-    events = decode_applications(digested, ["digest", *ARRIVAL_ORDER]).where(IS_SCORABLE)
-    firsts = aggregate(model.score(events), ["digest"], {"copy": f"min({struct(list(_FIRST_COPY))})"})
-    return runner.start(firsts.select("digest", "copy.*"), applications.upsert, mode="update")
+    marks = {"digest": "unhex(sha2(msg_value, 256))", "seen_at": "current_timestamp()"}
+    events = decode_applications(extend(messages, marks), [*marks, *ARRIVAL_ORDER]).where(IS_SCORABLE)
+    first = {"copy": f"min({struct([*ARRIVAL_ORDER, 'seen_at', *EVENT_FIELDS])})"}
+    firsts = aggregate(events, ["digest"], first).select("digest", "copy.*")
+    scores = model.score(firsts.where("seen_at = current_timestamp()"))
+    with session_settings(messages.sparkSession, _STATE_ON_DISK):
+        return runner.start(scores, applications.upsert, mode="update")
