@@ -1,5 +1,6 @@
 """The JSON messages on the application and score topics: reading and writing them."""
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,14 @@ IS_SCORABLE = f"{ID} IS NOT NULL"
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# What closes the list that a payload is parsed in. It is random, so that no payload can hold it.
+_END_FIELD, _END_VALUE = "_end", secrets.randbits(63)
+
+_PAYLOAD = "try_validate_utf8(CAST(msg_value AS string))"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|(:)[ \t\r\n]*+({_JSON_NUMBER})'
+STRING_MARK, NUMBER_MARK = "|", ":|"
+
 # A score message's time: ISO 8601 in UTC, cut to milliseconds.
 _SCORE_TIME = literal("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 _SCORE_JSON = f"map('timestampNTZFormat', {_SCORE_TIME}, 'ignoreNullFields', 'true')"
@@ -30,17 +39,37 @@ def as_text(binary: str) -> str:
 def with_body(messages: DataFrame, fields: Schema, keep: Iterable[str]) -> DataFrame:
     """``keep`` and the struct ``BODY``, which is null unless ``msg_value`` is one JSON object.
 
-    Field names are case-sensitive, and a field of the wrong type is null.
+    Field names are case-sensitive, and a field of the wrong type is null. A text field takes any
+    other value as its JSON text.
+    """
+    payload = _PAYLOAD
+    if texts := "|".join(name for name, kind in fields.items() if kind == "string"):
+        # The parser would round a number and print it anew, so it is handed over in quotes.
+        number_as_text = rf'("(?:{texts})"\s*+:\s*+)({_JSON_NUMBER})'
+        payload = f"regexp_replace({payload}, {literal(number_as_text)}, {literal('$1"$2"')})"
+    return _parsed(messages, payload, fields, keep)
+
+
+def with_marked_body(messages: DataFrame, names: Iterable[str], keep: Iterable[str]) -> DataFrame:
+    """Like :func:`with_body`, but each field is text that tells what kind of JSON value it was.
+
+    Strings, and so the names of the fields, start with ``STRING_MARK``. A number is ``NUMBER_MARK``
+    and its digits as they were sent.
     """
+    marked = f"regexp_replace({_PAYLOAD}, {literal(_STRING_OR_NUMBER)}, {literal('$2"$2|$1$3"')})"
+    return _parsed(messages, marked, {STRING_MARK + name: "string" for name in names}, keep)
+
+
+def _parsed(messages: DataFrame, payload: str, fields: Schema, keep: Iterable[str]) -> DataFrame:
     # from_json overlooks whatever trails the first value, so the text is read as the first item
-    # of a list that must reach its closing null.
-    listed = "concat('[', try_validate_utf8(CAST(msg_value AS string)), ',null]')"
-    parsed = f"from_json({listed}, 'array<struct<{ddl(fields)}>>', {_STRICT_JSON})"
+    # of a list that must reach its own second item.
+    listed = f"concat('[', {payload}, {literal(f',{{"{_END_FIELD}":{_END_VALUE}}}]')})"
+    parsed = f"from_json({listed}, 'array<struct<{ddl({**fields, _END_FIELD: 'bigint'})}>>', {_STRICT_JSON})"
 
     # Filters cannot be pushed below a generator. Without it, each would parse the JSON again.
     keep = list(keep)
     items = messages.selectExpr(*map(quote, keep), f"explode(array({parsed})) AS _items")
-    body = "IF(size(_items) = 2 AND get(_items, 1) IS NULL, get(_items, 0), NULL)"
+    body = f"IF(size(_items) = 2 AND get(_items, 1).{_END_FIELD} = {_END_VALUE}, get(_items, 0), NULL)"
     return project(items, keep, {BODY: body})
 
 

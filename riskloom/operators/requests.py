@@ -6,10 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import parse_decimal, parse_whole
-from riskloom.functions.sql import array, project
+from riskloom.functions.sql import array, project, quote
 from riskloom.operators.features import with_absent_as_null
-from riskloom.operators.joins import attach
-from riskloom.operators.messages import BODY, encode_applications, typed_fields, with_body
+from riskloom.operators.joins import attach, with_keys_of
+from riskloom.operators.messages import (
+    BODY,
+    NUMBER_MARK,
+    STRING_MARK,
+    encode_applications,
+    typed_fields,
+    with_marked_body,
+)
 from riskloom.operators.ordering import last_per_key
 from riskloom.schema import ARRIVAL_ORDER, ID, REQUEST_FIELDS, Schema
 
@@ -28,17 +35,16 @@ def check_requests(messages: DataFrame) -> DataFrame:
     ``not_object``, or ``bad_field`` with the names in ``bad_fields``. Only rejected requests keep
     their body.
     """
-    raw = {name.upper(): "variant" for name in REQUEST_FIELDS}
+    sent = {name.upper(): f"{BODY}.{quote(STRING_MARK + name.upper())}" for name in REQUEST_FIELDS}
     kept = [*ARRIVAL_ORDER, "msg_value"]
     typed = project(
-        with_body(messages, raw, kept),
+        with_marked_body(messages, sent, kept),
         [*kept, BODY],
-        {name: _typed(f"{BODY}.{name.upper()}", kind) for name, kind in REQUEST_FIELDS.items()},
+        {name: _typed(sent[name.upper()], kind) for name, kind in REQUEST_FIELDS.items()},
         wide=True,
     )
     failures = array(
-        f"IF({name.lower()} IS NULL AND CAST({BODY}.{name} AS string) IS NOT NULL, '{name}', NULL)"
-        for name in sorted(raw)
+        f"IF({name.lower()} IS NULL AND {sent[name]} IS NOT NULL, '{name}', NULL)" for name in sorted(sent)
     )
     judged = project(
         typed,
@@ -63,14 +69,20 @@ def rejected(checked: DataFrame) -> DataFrame:
     return project(checked.where("reason IS NOT NULL"), REJECTED_REQUEST)
 
 
-def records_on_file(tables: Sequence[DataFrame]) -> DataFrame:
-    """One record of the request fields per applicant, from the first table that has the id."""
+def records_on_file(tables: Sequence[DataFrame], requests: DataFrame, row_count: int | None) -> DataFrame:
+    """One record of the request fields per applicant, from the first table that has the id.
+
+    For a micro-batch of ``row_count`` requests, only their applicants' records are merged.
+    """
     fields = typed_fields(REQUEST_FIELDS)
     ranked = (
         project(with_absent_as_null(table, fields), [], {**fields, "_priority": str(-number)})
         for number, table in enumerate(tables)
     )
-    return last_per_key(reduce(DataFrame.union, ranked), [ID], ["_priority"]).drop("_priority")
+    records = reduce(DataFrame.union, ranked)
+    if row_count is not None:
+        records = with_keys_of(records, requests, ID, row_count)
+    return last_per_key(records, [ID], ["_priority"]).drop("_priority")
 
 
 def overlay_defaults(
@@ -91,15 +103,15 @@ def completed_events(
 ) -> DataFrame:
     """One message per accepted request, with its gaps filled from the applicant's record."""
     if records:
-        requests = overlay_defaults(requests, records_on_file(records), REQUEST_FIELDS, row_count)
+        on_file = records_on_file(records, requests, row_count)
+        requests = overlay_defaults(requests, on_file, REQUEST_FIELDS, row_count)
     return encode_applications(requests, ARRIVAL_ORDER, REQUEST_FIELDS, clock)
 
 
 def _typed(field: str, kind: str) -> str:
-    """A variant in its declared type, or null if it is absent or does not fit."""
-    text, is_quoted = f"CAST({field} AS string)", f"schema_of_variant({field}) = 'STRING'"
+    """A marked field in its declared type, or null if it is absent or does not fit."""
+    text, is_string = f"substr({field}, instr({field}, '|') + 1)", f"startswith({field}, '{STRING_MARK}')"
     if kind == "string":
-        return f"IF({is_quoted}, {text}, NULL)"
-    if kind == "bigint":
-        return parse_whole(text)
-    return f"IF({is_quoted}, {parse_decimal(text)}, try_cast({text} AS double))"
+        return f"IF({is_string}, {text}, NULL)"
+    number = parse_whole(text) if kind == "bigint" else parse_decimal(text)
+    return f"IF({is_string} OR startswith({field}, '{NUMBER_MARK}'), {number}, NULL)"

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import UTC, datetime, timedelta
+from fnmatch import fnmatch
 
 import pyarrow.parquet as pq
 
@@ -28,12 +29,43 @@ NOT_OBJECTS = [
     '{"SK_ID_CURR": 1} and more',
     '{"SK_ID_CURR": 1}, {"SK_ID_CURR": 2}',
     '{"SK_ID_CURR": 1}]',
+    '{"SK_ID_CURR":1},null] junk',
+    '{"SK_ID_CURR":1},{"_end":0}] junk',
+    '{"SK_ID_CURR": 01}',
+    '{"SK_ID_CURR": 1, "CODE_GENDER": 1.}',
     '{"SK_ID_CURR": 1,}',
     "{'SK_ID_CURR': 1}",
     '{"SK_ID_CURR": 1, "AMT_CREDIT": NaN}',
     b'{"SK_ID_CURR": 1, "CODE_GENDER": "\xff"}',
 ]
 
+# The agreed range of every stand-in, by the pattern of its name.
+RANGES = {
+    (-4000, 0): "days_registration",
+    (-3000, 0): "*days_credit_min",
+    (-1999, 0): "days_id_publish *days_credit_mean",
+    (-1000, 0): "days_last_phone_change",
+    (-99, 0): "*days_credit_max *months_balance_min_mean",
+    (0, 0): "*overdue_sum",
+    (0, 1): "flag_* *_not_* *_ratio *_hour",
+    (0, 2): "*_week",
+    (0, 3): "cnt_children",
+    (0, 4): "def_* *_day *suite_idx",
+    (0, 5): "*income_type_idx",
+    (0, 6): "*_qrt weekday_*",
+    (0, 9): "obs_* *_mon *active_sum *closed_sum *card_sum",
+    (0, 10): "occupation_type_idx",
+    (0, 14): "*consumer_credit_sum",
+    (0, 19): "hour_* *_year *loans_count",
+    (0, 24): "*bureau_count",
+    (0, 1_999_999): "*debt_sum",
+    (0, 4_999_999): "*sum_sum",
+    (0.001, 0.051): "region_population_relative",
+    (1, 3): "region_rating_client",
+    (1, 4): "region_rating_client_w_city",
+    (1, 5): "cnt_fam_members",
+}
+
 
 def by_offset(frame, *columns) -> list[tuple]:
     return [row[1:] for row in rows_of(frame, "msg_offset", *columns)]
@@ -56,6 +88,8 @@ def test_a_mistyped_field_costs_only_that_field(spark):
         '{"AMT_CREDIT": {"SK_ID_CURR": 9}, "SK_ID_CURR": 1, "CODE_GENDER": true}': (1, None, "true"),
         '{"SK_ID_CURR": 1.0, "AMT_CREDIT": "2.5", "CODE_GENDER": ""}': (None, None, ""),
         '{"SK_ID_CURR": 9223372036854775808, "AMT_CREDIT": "NaN"}': (None, None, None),
+        '{"CODE_GENDER" : 1e2, "AMT_CREDIT": 1e2}': (None, 100.0, "1e2"),
+        '{"CODE_GENDER": 12345678901234567890.123}': (None, None, "12345678901234567890.123"),
         '\n{"sk_id_curr": 1,\n"CODE_GENDER": " \\u00e9\\"" } ': (None, None, ' é"'),
     }
     decoded = decode_applications(messages(spark, *expected))
@@ -77,7 +111,10 @@ def test_requests_are_type_checked_field_by_field(spark):
         '{"SK_ID_CURR": null, "CODE_GENDER": null, "amt_credit": "x", "note": {"a": 1, "a": 2}}': None,
         '{"SK_ID_CURR": 2.0, "TARGET": "1", "AMT_CREDIT": "-2.5e3", "CODE_GENDER": ""}': None,
         '{"AMT_CREDIT": 1e400, "AMT_ANNUITY": 7}': None,
+        '{"SK_ID_CURR": 9007199254740993.0, "CODE_GENDER": ":|1 \\" :2", "_end": "x"}': None,
         '{"AMT_CREDIT": true}': "AMT_CREDIT",
+        '{"SK_ID_CURR":1,"AMT_CREDIT":{"a":1,"a":2}}': "AMT_CREDIT",
+        '{"CODE_GENDER":{"b":{"a":1,"a":2},"TARGET":"x"},"AMT_CREDIT":["1"]}': "AMT_CREDIT,CODE_GENDER",
         '{"SK_ID_CURR": 2.5}': "SK_ID_CURR",
         '{"SK_ID_CURR": 9223372036854775808}': "SK_ID_CURR",
         '{"TARGET": true, "CODE_GENDER": 1, "AMT_CREDIT": ""}': "AMT_CREDIT,CODE_GENDER,TARGET",
@@ -167,6 +204,13 @@ def assert_follows_rules(frame, rules):
             assert (values % 1 == 0).all() and (span > 60 or values.nunique() == span + 1)
 
 
+def test_each_stand_in_has_its_agreed_range():
+    assert len(COLUMN_RULES) == 50
+    for name, rule in COLUMN_RULES.items():
+        agreed = [limits for limits, names in RANGES.items() if any(fnmatch(name, n) for n in names.split())]
+        assert agreed == [(rule.low, rule.high)], name
+
+
 def test_ranged_stand_ins_are_uniform_and_equal_for_equal_ids(spark, rough_dir):
     assert_follows_rules(intake.fill_absent_columns(spark, rough_dir), COLUMN_RULES)
 
