@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.times import PROCESSING_TIME
 from riskloom.operators.families import FULL_GRIDS, QUICK_GRIDS, Grids, grid
+from riskloom.operators.history import enrich, feature_blocks
 from riskloom.operators.requests import REJECTED_REQUEST
 from riskloom.plans import book, intake, serving, training
+from riskloom.plans.release import release_model
 from riskloom.queries.catalog import all_queries
 from riskloom.queries.inputs import read_history
 from riskloom.runtime import build_session
-from riskloom.schema import LOG_ORDER
+from riskloom.schema import LOG_ORDER, SCORE_FIELDS
 from riskloom.sources import locations
 from riskloom.sources.locations import open_log, open_model, open_store, open_table, open_topic
 from riskloom.sources.models import ModelFolder
 from riskloom.sources.score_stores import CellExport, ScoreStore, score_log
-from riskloom.sources.tables import ParquetLog
+from riskloom.sources.tables import ExistingTable, ParquetLog
 from riskloom.sources.topics import Start
 from riskloom.streaming.band_alerts import ALERT, start_band_alerts
 from riskloom.streaming.delivery import ScoreSinks
@@ -55,6 +57,13 @@ def tune(spark: SparkSession, args: Namespace) -> None:
     training.tune_and_score(_csv_book(spark, args), models, _score_tables(args), args.grids)
 
 
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Retrain boosted trees with the slots of a saved model, and publish them in its format."""
+    blocks = feature_blocks(read_history(spark, args.history_tables))
+    applications = enrich(open_table(args.train).read(spark), blocks)
+    release_model(applications, open_model(spark, args.like), open_table(args.output), args.name, args.order)
+
+
 def history(spark: SparkSession, args: Namespace) -> None:
     """Build the per-applicant history features from the six raw tables."""
     serving.store_history(read_history(spark, args.tables), open_table(args.output))
@@ -93,8 +102,9 @@ def take_in(spark: SparkSession, args: Namespace) -> None:
 
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Score the application topic as a stream, into a log, a topic and a store."""
+    taken_over = args.append_to and ExistingTable(open_table(args.append_to), SCORE_FIELDS, args.checkpoint)
     sinks = ScoreSinks(
-        log=args.log and open_log(args.log, score_log),
+        log=open_log(args.log, score_log) if args.log else taken_over,
         topic=args.topic and open_topic(args.topic),
         store=args.store and open_store(args.store),
         rejects=reject_log(args.rejects),
@@ -185,6 +195,9 @@ def _parser() -> ArgumentParser:
     for added in (trainer, tuner):
         added.add_argument("--multiline", action="store_true", help="values may hold line breaks")
 
+    releaser = command("release", release, "train history-tables like output")
+    releaser.add_argument("--name", default="retrained")
+    releaser.add_argument("--order", type=int, default=1, help="its place among the saved models")
     command("history", history, "tables output")
     command("score", score, "model train test train-scores test-scores", "history-tables")
     command("preview", preview, "table")
@@ -193,7 +206,10 @@ def _parser() -> ArgumentParser:
     publisher = command("publish", publish, "table topic")
     taker = command("intake", take_in, "requests topic rejects", "checkpoint")
     taker.add_argument("--records", nargs="*", default=[], help="tables to complete from, best first")
-    server = command("serve", serve, "source model checkpoint rejects", "log topic store history")
+    server = command("serve", serve, "source model checkpoint rejects", "topic store history")
+    record = server.add_mutually_exclusive_group()
+    record.add_argument("--log", help="a log that notes where each score came from")
+    record.add_argument("--append-to", help="a table of just id, score and time that is already in use")
     server.add_argument("--stand-ins", action="store_true", help="make up absent model inputs")
     watchers = [
         command(name, job, "source model checkpoint output")

@@ -8,8 +8,9 @@ from typing import Any, Protocol
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType
 
 from riskloom.operators.cleaning import FeatureColumns, clean_features
 from riskloom.operators.encoding import (
@@ -127,7 +128,7 @@ def fit_candidates(
     candidates still train.
     """
     stable = training_rows(rows, columns)
-    shared = fit_encoding(stable, columns, Recipe.BOOSTED)
+    shared = fit_encoding(stable, columns, Recipe.BOOSTED).trainable()
 
     def fit(candidate: Candidate) -> FittedModel:
         if candidate.recipe is Recipe.SCALED:
@@ -144,19 +145,17 @@ def fit_candidates(
     return map_concurrently(rows.sparkSession, fit, candidates)
 
 
-def training_rows(rows: DataFrame, columns: FeatureColumns, fits_at_once: int = 1) -> DataFrame:
+def training_rows(rows: DataFrame, columns: FeatureColumns) -> DataFrame:
     """Cleaned rows, checkpointed in a layout that depends on their ids alone.
 
     Trees sample rows by their place in a partition, so a fixed layout gives the same model for
-    any order of the input. Fits that run at once share the cores, and need fewer tasks each.
+    any order of the input and on any cluster. More rows get both more and larger tasks.
     """
     count = rows.count()
     if count == 0:
         raise ValueError("there are no labelled rows to train on")
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
-    fewest, most = (math.ceil(count / size) for size in (MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK))
-    cleaned = clean_features(rows, columns).repartition(max(fewest, min(cores, most)), ID)
-    return cut_lineage(cleaned.sortWithinPartitions(ID))
+    tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
+    return cut_lineage(clean_features(rows, columns).repartition(tasks, ID).sortWithinPartitions(ID))
 
 
 def examples_of(encoded: DataFrame, *columns: str) -> DataFrame:
@@ -182,4 +181,15 @@ def with_default_probability(stage: Transformer, rows: DataFrame, output: str =
     """Apply a classifier and keep only its probability of class 1."""
     transformed = stage.transform(rows)
     working = set(transformed.columns) - set(rows.columns)
-    return transformed.withColumn(output, vector_to_array(_PROBABILITY)[1]).drop(*working)
+    return transformed.withColumn(output, positive_probability(transformed, _PROBABILITY)).drop(*working)
+
+
+def positive_probability(outputs: DataFrame, column: str = "probability") -> Column:
+    """The probability of default in a model's output, whatever form the model gives it in.
+
+    Of a vector or array of class probabilities it is the second. A plain number passes unchanged.
+    """
+    kind = outputs.select(column).schema[0].dataType
+    if isinstance(kind, NumericType):
+        return F.col(column).cast("double")
+    return F.get(column if isinstance(kind, ArrayType) else vector_to_array(column), 1).cast("double")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.bands import band_of
 from riskloom.functions.sql import aggregate, array, extend, literal, literal_table, project, records
 from riskloom.operators.classifiers import Model
+from riskloom.operators.features import with_inputs
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.ordering import over
 from riskloom.operators.tree_ensemble import TreeEnsemble
@@ -27,7 +28,7 @@ def fallback_profile(events: DataFrame, model: Model) -> DataFrame:
         if feature.name.lower() in MESSAGE_FEATURES
     )
     share = {"fallback_share": "try_divide(missing_count + unseen_count, messages)"}
-    return extend(events.selectExpr(counts), share)
+    return extend(with_inputs(events, model.features).selectExpr(counts), share)
 
 
 def serving_gap(enriched: DataFrame, model: TreeEnsemble) -> DataFrame:

@@ -16,13 +16,13 @@ from itertools import accumulate
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array, compiled_apart, extend, literal, position_in, quote, records
+from riskloom.functions.sql import array, compiled_apart, extend, literal, position_in, quote, struct
 from riskloom.operators import features, statistics
 from riskloom.operators.cleaning import FeatureColumns
 from riskloom.operators.features import Category, Feature, Number
@@ -30,6 +30,8 @@ from riskloom.runtime import run_concurrently
 
 VECTOR = "_features"
 
+_LAYOUT = "array<struct<feature: string, ordinal: int, first_slot: int, one_hot_slots: int>>"
+
 
 class Recipe(StrEnum):
     """The layouts of a vector, as described at the top of this module."""
@@ -64,9 +66,15 @@ class Encoding:
             return 1
         return len(feature.labels) + (self.recipe is Recipe.LINEAR)
 
+    def trainable(self) -> "Encoding":
+        """This encoding, or an error if it would give a classifier nothing to learn from."""
+        if not self.features:
+            raise ValueError("no feature has a usable value in the training rows")
+        return self
+
     def encode(self, rows: DataFrame, output: str = VECTOR) -> DataFrame:
         """Add one vector per row of a table or stream. Absent columns count as missing."""
-        complete = features.with_absent_as_null(rows, (f.name for f in self.features))
+        complete = features.with_inputs(rows, self.features)
         if any(map(self.is_one_hot, self.features)):
             encoded = self._with_one_hot_vector(complete, output)
         else:
@@ -98,7 +106,8 @@ class Encoding:
             values.append(f"CAST({value} AS double)")
             attributes.setdefault(kind, []).append(attribute)
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-        return array_to_vector(F.expr(compiled_apart(array(values)))).alias(output, metadata=metadata)
+        packed = compiled_apart(f"CAST({array(values)} AS array<double>)")
+        return array_to_vector(F.expr(packed)).alias(output, metadata=metadata)
 
     def _with_one_hot_vector(self, rows: DataFrame, output: str) -> DataFrame:
         indexes = [f"_index_{slot}" for slot in range(len(self.categories))]
@@ -144,8 +153,6 @@ def fit_encoding(rows: DataFrame, columns: FeatureColumns, recipe: Recipe) -> En
         lambda: [f for f in fit_categories(rows, columns.categories) if f.labels],
         lambda: [f for f in fit_numbers(rows, columns.numerics) if f.fill is not None],
     )
-    if not categories and not numbers:
-        raise ValueError("no feature has a usable value in the training rows")
     if scaled:
         return Encoding(recipe, categories, numbers)
     return recast(Encoding(Recipe.BOOSTED, categories, numbers), recipe, rows)
@@ -157,7 +164,8 @@ def recast(boosted: Encoding, recipe: Recipe, rows: DataFrame) -> Encoding:
         raise ValueError("the scaled recipe has statistics of its own")
     codes = {}
     if recipe is Recipe.FOREST:
-        codes = statistics.coded_values(rows, features.values_of(boosted.features))
+        few = [c for c in boosted.categories if len(c.labels) <= statistics.MAX_CODED_VALUES]
+        codes = statistics.coded_values(rows, features.values_of([*few, *boosted.numbers]))
     return replace(boosted, recipe=recipe, codes=codes)
 
 
@@ -170,31 +178,40 @@ def inspect_vectors(
     those values there are ``slot`` (null if a category sets none), ``fallback`` and ``width``.
     """
     widths = [encoding.width_of(feature) for feature in encoding.features]
-    layout = records(
-        {
-            "feature": literal(feature.name),
-            "ordinal": literal(ordinal),
-            "first_slot": literal(end - width),
-            "one_hot_slots": literal(width if encoding.is_one_hot(feature) else 0),
-        }
-        for ordinal, (feature, width, end) in enumerate(
-            zip(encoding.features, widths, accumulate(widths))
+    layout = array(
+        struct(
+            {
+                "feature": literal(feature.name),
+                "ordinal": literal(ordinal),
+                "first_slot": literal(end - width),
+                "one_hot_slots": literal(width if encoding.is_one_hot(feature) else 0),
+            }
         )
+        for ordinal, (feature, width, end) in enumerate(zip(encoding.features, widths, accumulate(widths)))
     )
-    arrays = rows.select(
+    fallbacks = f"CAST({array(feature.falls_back for feature in encoding.features)} AS array<boolean>)"
+    # Vectors stay sparse, so that a row costs the same however many labels there are.
+    unwrapped = features.with_inputs(rows, encoding.features).select(
         key,
-        F.expr(compiled_apart(array(feature.falls_back for feature in encoding.features))).alias("fallbacks"),
-        *(vector_to_array(vector).alias(vector) for vector in vectors.values()),
+        F.expr(compiled_apart(fallbacks)).alias("fallbacks"),
+        *(F.unwrap_udt(vector).alias(vector) for vector in vectors.values()),
     )
+
+    def slots_of(vector: str) -> str:
+        return f"coalesce({vector}.indices, sequence(0, size({vector}.values) - 1))"
+
     first = next(iter(vectors.values()))
-    hot = f"array_position(slice({first}, first_slot + 1, one_hot_slots), 1D)"
-    offset = f"CASE WHEN one_hot_slots = 0 THEN 0 WHEN {hot} > 0 THEN {hot} - 1 END"
-    located = extend(arrays.selectExpr("*", layout), {"slot": f"CAST(first_slot + {offset} AS int)"})
+    is_set = f"slot - first_slot BETWEEN 0 AND one_hot_slots - 1 AND {first}.values[at] = 1"
+    slot = f"IF(one_hot_slots = 0, first_slot, get(filter({slots_of(first)}, (slot, at) -> {is_set}), 0))"
+    located = extend(unwrapped.selectExpr("*", f"inline(CAST({layout} AS {_LAYOUT}))"), {"slot": slot})
     return located.selectExpr(
         key,
         "feature",
         "slot",
-        *(f"coalesce(get({vector}, slot), 0D) AS {name}" for name, vector in vectors.items()),
+        *(
+            f"coalesce(get({vector}.values, int(array_position({slots_of(vector)}, slot)) - 1), 0D) AS {name}"
+            for name, vector in vectors.items()
+        ),
         "fallbacks[ordinal] AS fallback",
-        f"size({first}) AS width",
+        f"coalesce({first}.size, size({first}.values)) AS width",
     )

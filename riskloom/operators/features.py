@@ -3,18 +3,24 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite
 from riskloom.functions.sql import extend, literal, position_in, quote
 from riskloom.operators import statistics
+from riskloom.operators.joins import broadcast_if_small
+
+# Up to this many labels are searched one by one. More are looked up by a hash join.
+MAX_SEARCHED_LABELS = 100
 
 
 @dataclass(frozen=True)
 class Category:
     """A text column. Its value is the label's position in ``labels``, or their count if unknown.
 
-    With a ``fill``, a null label is read as that one.
+    With a ``fill``, a null label is read as that one. Evaluate it on the result of :func:`with_inputs`.
     """
 
     name: str
@@ -26,8 +32,15 @@ class Category:
         text = f"CAST({quote(self.name)} AS string)"
         return text if self.fill is None else f"coalesce({text}, {literal(self.fill)})"
 
+    @property
+    def position_column(self) -> str | None:
+        """Where the join puts the label's position, if there are too many labels to search."""
+        return f"_position_of_{self.name}" if len(self.labels) > MAX_SEARCHED_LABELS else None
+
     @property
     def value(self) -> str:
+        if self.position_column:
+            return f"coalesce({quote(self.position_column)}, {len(self.labels)})"
         return position_in(self.labels, self.label)
 
     @property
@@ -103,7 +116,7 @@ def fit_median_fill(rows: DataFrame, names: Sequence[str]) -> list[Number]:
 def fit_standard_scale(rows: DataFrame, names: Sequence[str]) -> list[Number]:
     """Fill each number with its exact median, then give it mean 0 and population deviation 1."""
     filled = [Number(name, median) for name, median in statistics.exact_medians(rows, names).items()]
-    moments = statistics.means_and_deviations(rows, values_of(filled))
+    moments = statistics.means_and_deviations(rows, values_of(n for n in filled if n.fill is not None))
     scaled = []
     for number in filled:
         mean, deviation = moments.get(number.name, (0.0, 1.0))
@@ -126,3 +139,15 @@ def with_absent_as_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add a null column for each absent name, which a feature then treats as missing."""
     absent = absent_from(rows, names)
     return extend(rows, dict.fromkeys(absent, "NULL")) if absent else rows
+
+
+def with_inputs(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Add to a table or stream what the features' values need: absent columns, and joined labels."""
+    rows = with_absent_as_null(rows, (feature.name for feature in features))
+    for feature in features:
+        if isinstance(feature, Category) and feature.position_column:
+            positions = pa.array(range(len(feature.labels)), pa.int32())
+            numbering = pa.table({"_label": list(feature.labels), feature.position_column: positions})
+            table = broadcast_if_small(rows.sparkSession.createDataFrame(numbering), len(positions))
+            rows = rows.join(table, F.expr(feature.label) == table["_label"], "left").drop(table["_label"])
+    return rows

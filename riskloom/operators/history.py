@@ -4,9 +4,9 @@ Every row counts, repeats too, and missing numbers are skipped. All aggregates c
 shuffle, so a pooled account with a large share of the rows costs no more than any other.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -158,19 +158,33 @@ def enrich(applicants: DataFrame, blocks: Mapping[str, DataFrame]) -> DataFrame:
     only once. Each block travels as one array, which keeps the joins narrow enough for Spark to
     compile them into a single stage.
     """
-    joined, features = applicants, {}
-    for prefix, block in blocks.items():
-        names = feature_names(block)
-        joined = joined.join(project(block, [ID], {f"_{prefix}": array(names)}), ID, "left")
-        features |= {name: f"get(_{prefix}, {place})" for place, name in enumerate(names)}
-    found = " + ".join(f"CAST(_{prefix} IS NOT NULL AS int)" for prefix in blocks)
-    return project(joined, applicants.columns, {**features, BLOCK_COUNT: found})
+    joined = applicants
+    for packed in _packed(blocks):
+        joined = joined.join(packed, ID, "left")
+    return _unpacked(joined, applicants.columns, blocks)
 
 
 def history_features(history: HistoryTables) -> DataFrame:
     """One row of all features for every applicant who has any history."""
-    with_ids = [table for table in vars(history).values() if table is not history.bureau_balances]
-    return enrich(distinct_applicants(with_ids), feature_blocks(history))
+    blocks = feature_blocks(history)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), _packed(blocks))
+    side_by_side = {f"_{prefix}": f"first(_{prefix}) IGNORE NULLS" for prefix in blocks}
+    return _unpacked(aggregate(stacked, [ID], side_by_side), [ID], blocks)
+
+
+def _packed(blocks: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    for prefix, block in blocks.items():
+        yield project(block, [ID], {f"_{prefix}": array(feature_names(block))})
+
+
+def _unpacked(rows: DataFrame, keep: Iterable[str], blocks: Mapping[str, DataFrame]) -> DataFrame:
+    features = {
+        name: f"get(_{prefix}, {place})"
+        for prefix, block in blocks.items()
+        for place, name in enumerate(feature_names(block))
+    }
+    found = " + ".join(f"CAST(_{prefix} IS NOT NULL AS int)" for prefix in blocks)
+    return project(rows, keep, {**features, BLOCK_COUNT: found})
 
 
 def distinct_applicants(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import aggregate, array, project, quote
 from riskloom.operators import statistics
-from riskloom.operators.features import Category, values_of
+from riskloom.operators.features import Category, values_of, with_inputs
 from riskloom.operators.joins import attach
 from riskloom.operators.ordering import running_totals
-from riskloom.runtime import TooManyRows
+from riskloom.runtime import TooManyRows, collect_at_most
 
 SUFFIX = "_idx"
 
-# Up to this many labels are searched as constants. More are quicker to join.
+# Up to this many labels are fetched and ranked outside Spark.
 MAX_CONSTANT_LABELS = 2000
 
 
@@ -29,10 +29,11 @@ def index_labels(
     Null and unseen labels get the number after the last.
     """
     try:
-        labels = statistics.labels_by_frequency(train, names, max_constant_labels)
+        counts = collect_at_most(statistics.label_counts(train, names), max_constant_labels, "labels")
     except TooManyRows:
         return _index_by_join(train, rows, key, names)
-    return project(rows, [key], values_of((Category(name, labels[name]) for name in names), SUFFIX))
+    categories = [Category(*labelled) for labelled in statistics.in_frequency_order(counts, names).items()]
+    return project(with_inputs(rows, categories), [key], values_of(categories, SUFFIX))
 
 
 def _index_by_join(train: DataFrame, rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
 """Comparing models on the same applications."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +11,17 @@ from riskloom.operators.classifiers import Model
 from riskloom.operators.metrics import roc_auc
 from riskloom.schema import LABEL, SCORE
 
+# Models that share a pass also share one plan, which must stay small enough to compile.
+MODELS_PER_PASS = 16
+
 
 def score_with_each(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """One row per model and application, from a single pass: ``model_name``, ``keep``, score."""
+    """One row per model and application: ``model_name``, ``keep`` and the score."""
+    passes = (_score_in_one_pass(rows, some, keep) for some in batched(models, MODELS_PER_PASS))
+    return reduce(DataFrame.union, passes)
+
+
+def _score_in_one_pass(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     for number, model in enumerate(models):
         rows = model.score(rows, f"_score_{number}")
     scores = records(

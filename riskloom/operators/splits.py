@@ -4,15 +4,14 @@ Every choice follows from a hash of the id. An application therefore stays on it
 the row order, the file layout or the number of task retries.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import draw, uniform
 from riskloom.functions.sql import aggregate, array, extend, literal, project
+from riskloom.operators.joins import broadcast_if_small
 from riskloom.operators.ordering import over
-from riskloom.runtime import collect_at_most
 from riskloom.schema import ID, LABEL
 
 SEED = 1
@@ -24,9 +23,6 @@ FOLD = "fold"
 WEIGHT = "weight"
 IS_FIT = f"{SPLIT} = 'fit'"
 
-# A label with more values than this is not a class.
-MAX_CLASSES = 1000
-
 # The leading bits of a draw name its bucket. Only buckets that hold a cut are ever sorted.
 _BUCKET_BITS = 16
 
@@ -50,48 +46,45 @@ def stratified_split(
     rows: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``, with ``share`` of every class in ``validation``, to the nearest row."""
-    return with_split(rows, f"{stratified_part(rows, [share], seed)} = 0")
+    return with_split(with_stratified_part(rows, [share], "_part", seed), "_part = 0").drop("_part")
 
 
 def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0. Within a class, the folds differ in size by at most one row."""
     cuts = [fold / folds for fold in range(1, folds)]
-    return extend(rows, {FOLD: stratified_part(rows, cuts, seed)})
+    return with_stratified_part(rows, cuts, FOLD, seed)
 
 
-def stratified_part(rows: DataFrame, cuts: Sequence[float], seed: int = SEED) -> str:
-    """An expression for the part, from 0, of each row when every class is cut at these shares.
+def with_stratified_part(rows: DataFrame, cuts: Sequence[float], output: str, seed: int = SEED) -> DataFrame:
+    """Add the part, from 0, of each row when every class is cut at these shares.
 
     Each class is lined up by its rows' random draws. Two narrow passes find the exact draw at
-    every cut: a histogram locates its bucket, and that bucket alone is ranked. The part is then a
-    comparison with constants, so the table itself is never shuffled.
+    every cut: a histogram locates its bucket, and that bucket alone is ranked. Those draws are a
+    row per class, so the table itself is not shuffled unless it has a million classes.
     """
     own_draw = draw(ID, seed)
     drawn = project(
         rows, [LABEL], {"draw": own_draw, "bucket": f"shiftright({own_draw}, {64 - _BUCKET_BITS})"}
     )
-    passed = defaultdict(list)
-    for label, at in _draws_at(drawn, _locate_cuts(drawn, cuts)):
-        passed[label].append(f"IF({own_draw} >= {at}, 1, 0)")
-    cases = [f"WHEN {literal(label)} THEN {' + '.join(terms)}" for label, terms in passed.items()]
-    return f"CASE {LABEL} {' '.join(cases)} ELSE 0 END" if cases else "0"
-
+    cut_count = len(cuts) * rows.select(LABEL).distinct().count()
+    near = drawn.join(broadcast_if_small(_locate_cuts(drawn, cuts), cut_count), [LABEL, "bucket"])
+    ranked = extend(near, {"own_rank": f"row_number() {over([LABEL, 'cut'], ['draw'])}"})
+    limits = aggregate(ranked.where("own_rank = rank"), [LABEL], {"_limits": "collect_list(draw)"})
+    part = f"coalesce(array_size(filter(_limits, at -> {own_draw} >= at)), 0)"
+    joined = rows.join(broadcast_if_small(limits, cut_count), LABEL, "left")
+    return project(joined, rows.columns, {output: part})
 
-def balanced_weight(rows: DataFrame) -> str:
-    """An expression for a row weight under which every class weighs the same in total."""
-    sizes = collect_at_most(rows.groupBy(LABEL).count(), MAX_CLASSES, "classes")
-    total = sum(size for _, size in sizes)
-    cases = [f"WHEN {literal(label)} THEN {literal(total / (len(sizes) * n))}" for label, n in sizes]
-    return f"CASE {LABEL} {' '.join(cases)} END" if cases else "CAST(NULL AS double)"
 
+def with_balanced_weights(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``weight``. Over ``counted``, by default all rows, it has mean 1 and one total for each class."""
+    sizes = aggregate(rows if counted is None else counted, [LABEL], {"_size": "count(*)"})
+    classes, total = sizes.selectExpr("count(*)", "coalesce(sum(_size), 0)").first()
+    joined = rows.join(broadcast_if_small(sizes, classes), LABEL, "left")
+    return project(joined, rows.columns, {WEIGHT: f"{total}D / ({classes}D * _size)"})
 
-def with_balanced_weights(rows: DataFrame) -> DataFrame:
-    """Add ``weight``. The weights add up to the number of rows, and equally for each class."""
-    return extend(rows, {WEIGHT: balanced_weight(rows)})
 
-
-def _locate_cuts(drawn: DataFrame, cuts: Sequence[float]) -> list[tuple]:
-    """For each class and cut: the bucket of the first row after it, and that row's rank there."""
+def _locate_cuts(drawn: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """For each class and ``cut``: the ``bucket`` of the first row after it, and that row's ``rank`` there."""
     histogram = extend(
         aggregate(drawn, [LABEL, "bucket"], {"size": "count(*)"}),
         {
@@ -100,22 +93,5 @@ def _locate_cuts(drawn: DataFrame, cuts: Sequence[float]) -> list[tuple]:
         },
     )
     ranks = array(f"CAST(round({literal(cut)} * class_size) AS bigint) + 1 - earlier" for cut in cuts)
-    located = histogram.selectExpr(LABEL, "bucket", "size", f"explode({ranks}) AS rank")
-    located = located.where("rank BETWEEN 1 AND size").drop("size")
-    return collect_at_most(located, MAX_CLASSES * len(cuts), "cuts through classes")
-
-
-def _draws_at(drawn: DataFrame, located: Sequence[tuple]) -> list[tuple]:
-    """The class and the draw of each located row."""
-    if not located:
-        return []
-    buckets = [f"({LABEL} = {literal(label)} AND bucket = {bucket})" for label, bucket, _ in located]
-    ranked = extend(
-        drawn.where(" OR ".join(buckets)),
-        {"rank": f"row_number() {over([LABEL, 'bucket'], ['draw'])}"},
-    )
-    picks = [
-        f"max(draw) FILTER (WHERE {bucket} AND rank = {rank})"
-        for bucket, (_, _, rank) in zip(buckets, located)
-    ]
-    return [(label, at) for (label, _, _), at in zip(located, ranked.selectExpr(*picks).first())]
+    located = histogram.selectExpr(LABEL, "bucket", "size", f"posexplode({ranks}) AS (cut, rank)")
+    return located.where("rank BETWEEN 1 AND size").drop("size")

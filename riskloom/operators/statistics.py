@@ -1,23 +1,20 @@
 """Per-column statistics of training rows. Each function covers all columns in the same passes.
 
-Columns are stacked into ``(slot, value)`` pairs and grouped, so frequent values collapse before
-the shuffle and the plan stays small however wide the table is.
+Where values must be counted, columns are stacked into ``(slot, value)`` pairs and grouped, so that
+frequent values collapse before the shuffle. Sketches and moments are plain aggregates.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.numbers import finite
 from riskloom.functions.sql import aggregate, array, extend, literal, project, quote
 from riskloom.operators.ordering import over, running_totals
-from riskloom.runtime import collect_at_most
-
-# Label lists travel inside every model, so their total length is limited.
-MAX_LABELS = 100_000
 
 # An approximate median is off by at most this share of the rows.
 RANK_ERROR = 0.0005
@@ -25,9 +22,6 @@ RANK_ERROR = 0.0005
 # A slot with at most this many distinct values is categorical to the forest.
 MAX_CODED_VALUES = 32
 
-# With 128 sketches in one aggregation, Spark gives up hashing and sorts all the input.
-_SKETCHES_PER_PASS = 120
-
 
 def label_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The frequency ``n`` of each non-null ``value`` of each category, numbered by ``slot``."""
@@ -35,19 +29,25 @@ def label_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return aggregate(labels, ["slot", "value"], {"n": "count(*)"})
 
 
-def labels_by_frequency(
-    rows: DataFrame, names: Sequence[str], max_labels: int = MAX_LABELS
-) -> dict[str, list[str]]:
-    """Each category's non-null labels by falling frequency, ties in byte order."""
+def labels_by_frequency(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """Each category's non-null labels by falling frequency, ties in byte order, for a model to hold."""
+    return in_frequency_order(label_counts(rows, names).collect() if names else [], names)
+
+
+def in_frequency_order(counts: Iterable[Row], names: Sequence[str]) -> dict[str, list[str]]:
+    """The rows of :func:`label_counts` as one list of labels per category."""
     labels: dict[str, list[str]] = {name: [] for name in names}
-    if names:
-        what = "category labels; leave out identifiers and free text"
-        counts = collect_at_most(label_counts(rows, names), max_labels, what)
-        for slot, label, _ in sorted(counts, key=lambda row: (-row.n, row.value)):
-            labels[names[slot]].append(label)
+    for slot, label, _ in sorted(counts, key=lambda row: (-row.n, row.value)):
+        labels[names[slot]].append(label)
     return labels
 
 
+def with_few_labels(rows: DataFrame, names: Sequence[str], max_labels: int = MAX_CODED_VALUES) -> list[str]:
+    """The categories that have at most ``max_labels`` labels, found without fetching any."""
+    sizes = dict(label_counts(rows, names).groupBy("slot").count().collect())
+    return [name for slot, name in enumerate(names) if sizes.get(slot, 0) <= max_labels]
+
+
 def modes(rows: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
     """Each category's most frequent label, the smallest on a tie, or None if it has none."""
     if not names:
@@ -88,17 +88,16 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | No
 def means_and_deviations(
     rows: DataFrame, values: Mapping[str, str]
 ) -> dict[str, tuple[float, float]]:
-    """The mean and population deviation of each expression. A constant has deviation 1."""
+    """The mean and population deviation of each never-null expression. A constant has deviation 1."""
     if not values:
         return {}
-    constant = "min(value) = max(value)"
-    moments = {
-        "mean": f"IF({constant}, min(value), avg(value))",
-        "deviation": f"IF({constant}, 1D, stddev_pop(value))",
+    packed = project(rows, [], {"packed": array(values.values())}, wide=True)
+    metrics = Summarizer.metrics("count", "min", "max", "mean", "variance")
+    n, *columns = packed.agg(metrics.summary(array_to_vector("packed"))).first()[0]
+    return {
+        name: (low, 1.0) if low == high else (mean, math.sqrt(variance * (n - 1) / n))
+        for name, low, high, mean, variance in zip(values, *(column.tolist() for column in columns))
     }
-    names = list(values)
-    found = aggregate(_stacked(rows, values.values()), ["slot"], moments).collect()
-    return {names[slot]: (mean, deviation) for slot, mean, deviation in found}
 
 
 def value_codes(
@@ -141,13 +140,11 @@ def _stacked(rows: DataFrame, values: Iterable[str]) -> DataFrame:
 
 def _quantiles(rows: DataFrame, names: Sequence[str], shares: list[float]) -> list[list[float]]:
     """Observed values near the given shares of each column; none for a column without values."""
-    sketch = f"percentile_approx(value, {array(map(literal, shares))}, {round(1 / RANK_ERROR)})"
-    quantiles = []
-    for some in batched(names, _SKETCHES_PER_PASS):
-        numbers = _stacked(rows, (finite(quote(name)) for name in some))
-        found = dict(aggregate(numbers, ["slot"], {"quantiles": sketch}).collect())
-        quantiles += [found.get(slot, []) for slot in range(len(some))]
-    return quantiles
+    if not names:
+        return []
+    settings = f"{array(map(literal, shares))}, {round(1 / RANK_ERROR)}"
+    sketches = (f"percentile_approx({finite(quote(name))}, {settings})" for name in names)
+    return [found or [] for found in rows.selectExpr(array(sketches)).first()[0]]
 
 
 def _middle_values(rows: DataFrame, values: Mapping[str, str]) -> dict[str, float]:

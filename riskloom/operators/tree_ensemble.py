@@ -9,11 +9,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import extend, literal
-from riskloom.operators.features import Category, Feature, Number
-from riskloom.operators.trees import LEAF_SUM, Split, Tree, decide, with_leaf_sum
+from riskloom.operators.features import Category, Feature, Number, with_inputs
+from riskloom.operators.tree_batches import Split, Tree, splits_of
+from riskloom.operators.trees import LEAF_SUM, decide, with_leaf_sum
 from riskloom.schema import SCORE
 
-_NO_CHILD = -1
+NO_CHILD = -1
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,15 @@ class TreeEnsemble:
         trees = [_read_tree(tree) for tree in learner["gradient_booster"]["model"]["trees"]]
         return cls(name, features, trees, math.log(base_score / (1 - base_score)), missing_value)
 
+    def used_values(self) -> dict[int, str]:
+        """The expression of each slot that some tree tests, in slot order."""
+        return {slot: self.features[slot].value for slot in sorted({s.slot for s in splits_of(*self.trees)})}
+
+    def value_if_absent(self, slot: int) -> float | None:
+        """What the trees see in a slot without its feature; None is unknown."""
+        value = self.features[slot].value_if_absent
+        return None if value == self.missing_value else value
+
     def score(
         self, rows: DataFrame, output: str = SCORE, only: Collection[str] | None = None
     ) -> DataFrame:
@@ -56,12 +66,13 @@ class TreeEnsemble:
         own_columns = set(rows.columns)
         present = {name.lower() for name in (own_columns if only is None else only)}
         fixed = {
-            slot: None if feature.value_if_absent == self.missing_value else feature.value_if_absent
+            slot: self.value_if_absent(slot)
             for slot, feature in enumerate(self.features)
             if feature.name.lower() not in present
         }
         trees = [decide(tree, fixed) for tree in self.trees]
-        summed = with_leaf_sum(rows, trees, [f.value for f in self.features], self.missing_value)
+        inputs = with_inputs(rows, [f for slot, f in enumerate(self.features) if slot not in fixed])
+        summed = with_leaf_sum(inputs, trees, [f.value for f in self.features], self.missing_value)
         scored = extend(summed, {output: f"1 / (1 + exp(-({literal(self.base_margin)} + {LEAF_SUM})))"})
         return scored.drop(*(name for name in summed.columns if name not in own_columns))
 
@@ -79,7 +90,7 @@ def _check_supported(learner: Mapping[str, Any]) -> None:
 
 def _read_tree(arrays: Mapping[str, list], node: int = 0) -> Tree:
     condition = float(arrays["split_conditions"][node])
-    if arrays["left_children"][node] == _NO_CHILD:
+    if arrays["left_children"][node] == NO_CHILD:
         return condition
     return Split(
         slot=arrays["split_indices"][node],

@@ -5,33 +5,18 @@ take Spark longer to plan, ship and compile than to run, so it is evaluated on A
 instead. Both ways give the same leaves.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array, extend, literal
+from riskloom.functions.sql import extend, literal
+from riskloom.operators.tree_batches import Split, Tree, leaf_values, on_slots, splits_of
 
 MAX_SQL_SPLITS = 400
 LEAF_SUM = "_leaf_sum"
 
 
-class Split(NamedTuple):
-    """An inner node. Values below the ``threshold``, both taken as 32-bit floats, go left."""
-
-    slot: int
-    threshold: float
-    unknown_goes_left: bool
-    left: "Tree"
-    right: "Tree"
-
-
-Tree = Split | float
-
-
 def decide(tree: Tree, fixed: Mapping[int, float | None]) -> Tree:
     """The tree that remains when the slots in ``fixed`` have those values; None is unknown."""
     if not isinstance(tree, Split):
@@ -44,14 +29,6 @@ def decide(tree: Tree, fixed: Mapping[int, float | None]) -> Tree:
     return decide(tree.left if goes_left else tree.right, fixed)
 
 
-def splits_of(*trees: Tree) -> Iterator[Split]:
-    """Every inner node of the trees."""
-    for tree in trees:
-        if isinstance(tree, Split):
-            yield tree
-            yield from splits_of(tree.left, tree.right)
-
-
 def with_leaf_sum(
     rows: DataFrame,
     trees: Sequence[Tree],
@@ -67,7 +44,8 @@ def with_leaf_sum(
     used = {slot: values[slot] for slot in sorted({split.slot for split in splits})}
     if len(splits) <= max_sql_splits:
         return _sum_in_sql(rows, trees, used, unknown)
-    return _sum_in_arrow(rows, trees, used, unknown)
+    sums = on_slots(lambda slots: [sum(leaf_values(tree, slots) for tree in trees)], used, unknown)
+    return rows.select("*", sums[0].alias(LEAF_SUM))
 
 
 def _sum_in_sql(
@@ -97,45 +75,3 @@ def _balanced_sum(terms: Sequence[str]) -> str:
         return terms[0]
     middle = len(terms) // 2
     return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
-
-
-def _sum_in_arrow(
-    rows: DataFrame, trees: Sequence[Tree], values: Mapping[int, str], unknown: float | None
-) -> DataFrame:
-    """The function holds plain tuples and arrays, so executors do not need this package."""
-    column_of = {slot: column for column, slot in enumerate(values)}
-
-    def numbered(tree: Tree, leaves: list[float]) -> tuple | int:
-        if not isinstance(tree, Split):
-            leaves.append(tree)
-            return len(leaves) - 1
-        sides = numbered(tree.left, leaves), numbered(tree.right, leaves)
-        return column_of[tree.slot], np.float32(tree.threshold), tree.unknown_goes_left, *sides
-
-    leaves_by_tree: list[list[float]] = [[] for _ in trees]
-    roots = list(map(numbered, trees, leaves_by_tree))
-
-    def leaf_reached(node: tuple | int, columns: np.ndarray, number: type) -> np.ndarray:
-        """Each row's leaf number. Choosing by arithmetic keeps NumPy free of branches."""
-        if isinstance(node, int):
-            return number(node)
-        column, threshold, unknown_goes_left, *sides = node
-        left, right = (leaf_reached(side, columns, number) for side in sides)
-        if unknown_goes_left:
-            return left + (columns[column] >= threshold) * (right - left)
-        return right + (columns[column] < threshold) * (left - right)
-
-    @F.arrow_udf("double")
-    def sum_leaves(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(column_of))
-        with np.errstate(over="ignore"):
-            rounded = matrix.astype(np.float32)
-        if unknown is not None:
-            rounded[matrix == unknown] = np.nan
-        columns, total = np.ascontiguousarray(rounded.T), np.zeros(len(matrix))
-        for root, leaves in zip(roots, leaves_by_tree):
-            total += np.take(leaves, leaf_reached(root, columns, np.min_scalar_type(-len(leaves)).type))
-        return pa.array(total)
-
-    vector = F.expr(array(f"double({value})" for value in values.values()))
-    return rows.select("*", sum_leaves(vector).alias(LEAF_SUM))

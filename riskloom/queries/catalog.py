@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.queries import (
     evaluation,
     features,
+    governance,
     history,
     intake,
     preparation,
@@ -29,6 +30,7 @@ _MODULES = (
     streams,
     scores,
     evaluation,
+    governance,
 )
 
 

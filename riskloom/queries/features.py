@@ -42,8 +42,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots with at most 32 distinct training values, and the forest's code for each value."""
     train = labelled_applications(spark, data_dir)
-    slots = [*features.fit_frequency_index(train, CATEGORIES), *map(Number, NUMERICS)]
-    return statistics.value_codes(train, values_of(slots))
+    categories = features.fit_frequency_index(train, statistics.with_few_labels(train, CATEGORIES))
+    return statistics.value_codes(train, values_of([*categories, *map(Number, NUMERICS)]))
 
 
 def linear_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,13 +38,6 @@ from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.streaming.delivery import ScoreSinks
 from riskloom.streaming.scoring import reject_log, start_scoring
 
-# Checking that a model survives storage does not take one of full size.
-SMALL_CANDIDATES = (
-    LOGISTIC.but(maxIter=20),
-    RANDOM_FOREST.but(numTrees=20, maxDepth=5),
-    BOOSTED_TREES.but(maxIter=5),
-)
-
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unpenalized logistic model's score of every labelled row, on either side of the split."""
@@ -115,11 +108,13 @@ def train_with_history(spark: SparkSession, data_dir: str, candidate: Candidate
     )
 
 
-def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_save_load(
+    spark: SparkSession, data_dir: str, candidates: Sequence[Candidate] = CANDIDATES
+) -> DataFrame:
     """Each family's scores of the new applications, before saving and after loading again."""
     book, models = read_book(spark, data_dir), ModelFolder(scratch_folder(spark))
     train = with_known_outcome(book.train)
-    fitted = fit_candidates(train, APPLICATION_FEATURES, SMALL_CANDIDATES, models.save)
+    fitted = fit_candidates(train, APPLICATION_FEATURES, candidates, models.save)
     loaded = map_concurrently(spark, models.load, [model.name for model in fitted])
     scored = book.test
     for before, after in zip(fitted, loaded):

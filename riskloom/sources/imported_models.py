@@ -10,12 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import ImputerModel, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.numbers import finite
 from riskloom.functions.sql import project, quote, struct
-from riskloom.operators.classifiers import FittedModel, Model
+from riskloom.operators.classifiers import FittedModel, Model, positive_probability
 from riskloom.operators.encoding import FeatureEncoder
 from riskloom.operators.features import Category, Feature, Number, with_absent_as_null
 from riskloom.operators.tree_ensemble import TreeEnsemble
@@ -33,7 +32,7 @@ _STAGES_BEFORE_XGBOOST = {
 
 @dataclass(frozen=True)
 class ImportedModel:
-    """A model made of MLlib's own stages."""
+    """A model made of MLlib's own stages. Its probability may be a vector or a plain number."""
 
     name: str
     features: Sequence[Feature]
@@ -46,8 +45,9 @@ class ImportedModel:
         }
         complete = with_absent_as_null(rows, inputs)
         cleaned = project(complete, [], {**inputs, "_row": struct(rows.columns)}, wide=True)
-        probability = vector_to_array(self.stages.stages[-1].getProbabilityCol())[1]
-        return self.stages.transform(cleaned).select("_row.*", probability.alias(output))
+        last, outputs = self.stages.stages[-1], self.stages.transform(cleaned)
+        column = last.getOrDefault("probabilityCol") if last.hasParam("probabilityCol") else "probability"
+        return outputs.select("_row.*", positive_probability(outputs, column).alias(output))
 
 
 def import_model(spark: SparkSession, path: str) -> Model:

@@ -10,7 +10,7 @@ model      a model folder for its winner, ``<folder>#<name>`` for another in it,
 =========  ==========================================================================
 
 Database credentials come from ``RISKLOOM_JDBC_USER`` and ``RISKLOOM_JDBC_PASSWORD``, which keeps
-them out of process listings.
+them out of process listings. ``RISKLOOM_JDBC_DRIVER`` names the JDBC class where the URL does not.
 """
 
 import os
@@ -29,7 +29,7 @@ from riskloom.sources.score_stores import CellStore, ScoreStore
 from riskloom.sources.tables import JdbcTable, Log, ParquetTable, Table
 from riskloom.sources.topics import BATCH_CAP, FolderTopic, KafkaTopic, Topic
 
-_JDBC_VARIABLES = {"user": "RISKLOOM_JDBC_USER", "password": "RISKLOOM_JDBC_PASSWORD"}
+_JDBC_VARIABLES = {option: f"RISKLOOM_JDBC_{option.upper()}" for option in ("user", "password", "driver")}
 _THRIFT_PORT = 9090
 
 

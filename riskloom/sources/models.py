@@ -15,9 +15,6 @@ from riskloom.sources.files import SharedPath
 
 SERVED_MODEL = "current"
 
-# Models that are compared share one plan, which limits their number.
-MAX_COMPARED_MODELS = 64
-
 
 @dataclass(frozen=True)
 class ModelFolder:
@@ -53,5 +50,4 @@ def load_saved_model(saved_models: DataFrame, name: str = SERVED_MODEL) -> TreeE
 
 def load_saved_models(saved_models: DataFrame) -> list[tuple[TreeEnsemble, int]]:
     """Load every model of a saved-models table, each with its ``model_order``."""
-    rows = collect_at_most(saved_models, MAX_COMPARED_MODELS, "saved models; filter the table")
-    return [(TreeEnsemble.from_saved(row.asDict()), row.model_order) for row in rows]
+    return [(TreeEnsemble.from_saved(row.asDict()), row.model_order) for row in saved_models.collect()]

@@ -35,10 +35,12 @@ class MicroBatch:
 
 
 class Table(Protocol):
-    """A destination whose whole content a batch job replaces."""
+    """A destination whose whole content a batch job replaces, or to which rows are added as they are."""
 
     def overwrite(self, rows: DataFrame) -> None: ...
 
+    def insert(self, rows: DataFrame) -> None: ...
+
     def read(self, spark: SparkSession) -> DataFrame: ...
 
 
@@ -59,6 +61,9 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path)
 
+    def insert(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.options(**STRICT_READ).parquet(self.path)
 
@@ -92,7 +97,7 @@ class ParquetLog:
 class JdbcTable:
     """A database table, usable as a table or as a log.
 
-    ``options`` are Spark's JDBC options, such as ``user``, ``password`` and ``batchsize``.
+    ``options`` are Spark's JDBC options, such as ``user``, ``password``, ``driver`` and ``batchsize``.
     ``connections`` keeps a large cluster from opening one connection per task.
     """
 
@@ -104,6 +109,9 @@ class JdbcTable:
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
 
+    def insert(self, rows: DataFrame) -> None:
+        self._write(rows, "append")
+
     def append(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Add a batch. Tasks commit one by one, so a replay adds just the rows still missing."""
         stamp = {"stream_id": literal(batch.stream_id), "batch_id": f"{batch.batch_id}L"}
@@ -136,6 +144,29 @@ class JdbcTable:
         rows.write.jdbc(self.url, self.name, mode, options)
 
 
+@dataclass(frozen=True)
+class ExistingTable:
+    """A table already in use, as a log. It gets only the columns of ``schema`` and is never altered.
+
+    With no column for the batch, the last finished one is noted in the stream's ``checkpoint`` folder,
+    so that a replay skips it. Only a crash between the write and that note can repeat rows.
+    """
+
+    table: Table
+    schema: Schema
+    checkpoint: str
+
+    def append(self, rows: DataFrame, batch: MicroBatch) -> None:
+        note = SharedPath(rows.sparkSession, f"{self.checkpoint}/last-appended")
+        name = f"{batch.stream_id}-{batch.batch_id}"
+        if not (batch.first_since_start and note.exists() and note.read_text() == name):
+            self.table.insert(conform(rows, self.schema))
+            note.write_text(name)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark)
+
+
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Share out the rows of a table that is too small for its scan to occupy half the cores.
 

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.runtime import build_session
+from riskloom.runtime import build_session, session_settings
 from tests.rough_data import write_rough_copy
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +46,7 @@ def rough_dir(data_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def many_tasks(spark):
     """Keep Spark from merging or broadcasting small data, so that it is split as large data is."""
-    with settings(
+    with session_settings(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -3,7 +3,6 @@
 import json
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import ddl
+from riskloom.runtime import session_settings
 from riskloom.schema import MESSAGE
 
 NAN, INF = math.nan, math.inf
@@ -113,17 +113,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a query, and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        metrics, children = node.metrics(), node.children()
+        own = metrics.apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = frame.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    return below(execution.executedPlan())
 
 
 def _same(a, b) -> bool:

@@ -6,7 +6,8 @@ from riskloom.functions.bands import band_of
 from riskloom.functions.numbers import finite, parse_decimal, parse_whole, uniform
 from riskloom.functions.sql import literal, literal_table, position_in
 from riskloom.functions.times import display_time, epoch_micros, iso_text, on_utc_clock, parse_iso_time
-from tests.support import INF, NAN, evaluate, rows_of, settings
+from riskloom.runtime import session_settings
+from tests.support import INF, NAN, evaluate, rows_of
 
 # This wall-clock time does not exist in the session's zone.
 SKIPPED_HOUR = datetime(2025, 3, 9, 2, 30)
@@ -14,7 +15,7 @@ SKIPPED_HOUR = datetime(2025, 3, 9, 2, 30)
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_mode(spark, request):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

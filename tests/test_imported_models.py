@@ -4,9 +4,13 @@ import math
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 
+from riskloom.operators.classifiers import positive_probability
 from riskloom.operators.features import Category, Number
+from riskloom.plans.book import Book, score_book
+from riskloom.queries.inputs import score_tables
 from riskloom.sources.locations import open_model
 from tests.support import INF, booster_stump, rows_of, table
 
@@ -33,6 +37,22 @@ def test_an_imported_model_is_given_clean_and_complete_rows(spark, foreign, tmp_
     assert rows_of(model.score(table(spark, "n int, x double", [(7, INF)]))) == [(7, INF, expected)]
 
 
+def test_a_probability_may_be_a_number_an_array_or_a_vector(spark):
+    outputs = table(spark, "number float, classes array<double>", [(7.5, [0.75, 0.25]), (None, [0.0, 1.0])])
+    outputs = outputs.withColumn("vector", array_to_vector("classes"))
+    scores = outputs.select(*(positive_probability(outputs, name) for name in outputs.columns))
+    assert rows_of(scores) == [(None, 1.0, 1.0), (7.5, 0.25, 0.25)]
+
+
+def test_batch_scoring_takes_a_model_whose_probability_is_a_plain_number(spark, foreign, tmp_path):
+    halving = SQLTransformer(statement="SELECT *, X_imp / 2 AS probability FROM __THIS__")
+    PipelineModel([foreign.stages[1], halving]).save(f"{tmp_path}/model")
+    rows = table(spark, "sk_id_curr long, target int, x double", [(1, 0, 0.5), (2, 1, None)])
+    tables = score_tables(str(tmp_path))
+    score_book(Book(rows, rows), open_model(spark, f"{tmp_path}/model"), tables)
+    assert rows_of(tables.read(spark).test) == [(1, 0.25), (2, 0.125)]
+
+
 def test_boosted_trees_are_imported_without_their_library(spark, foreign, tmp_path):
     PipelineModel(foreign.stages[:-1]).save(f"{tmp_path}/model")
     stage = {"metadata": json.dumps({"paramMap": {"missing": 0.0}}), "model": booster_stump()}

@@ -6,20 +6,25 @@ import pytest
 
 from riskloom.operators.classifiers import training_rows
 from riskloom.operators.cleaning import APPLICATION_FEATURES
-from riskloom.operators.joins import with_keys_of
-from riskloom.operators.requests import check_requests
-from riskloom.queries import evaluation, features, history, intake, preparation, saved_models, scores
-from riskloom.queries.inputs import known_outcomes, read_messages, read_model
+from riskloom.operators.history import history_features
+from riskloom.operators.requests import check_requests, records_on_file
+from riskloom.plans.serving import look_up
+from riskloom.queries import evaluation, features, history, intake, preparation, saved_models, scores, streams
+from riskloom.queries.inputs import known_outcomes, read_history, read_messages, read_model
+from riskloom.runtime import session_settings
+from riskloom.schema import LOG_ORDER
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.score_stores import CellExport, ScoreStore
 from riskloom.sources.scratch import shared_folder
-from tests.support import plan_of, settings
+from riskloom.sources.tables import ParquetTable, read_table, table_path
+from tests.support import plan_of, shuffled_rows
 
 # The JVM interprets any method that is longer than this.
 LONGEST_COMPILED_METHOD = 8000
 
 
 def test_only_the_needed_columns_and_rows_are_read(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(evaluation.roc_auc(spark, data_dir))
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
         "sk_id_curr:bigint,target:int",
@@ -61,17 +66,62 @@ def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(spark, data_dir, many
     ids=["cleaning", "vectors", "stand-ins", "validation", "scoring"],
 )
 def test_wide_projections_generate_methods_that_the_jvm_compiles(spark, data_dir, build, capsys):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         build(spark, data_dir).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
     assert sizes and all(0 < int(size) <= LONGEST_COMPILED_METHOD for size in sizes)
 
 
-def test_a_small_batch_pushes_its_keys_through_the_merge_to_the_files(spark, tmp_path):
-    keyed = KeyedTable(str(tmp_path), {"id": "bigint"}, ["id"])
-    for _ in range(2):
-        keyed.upsert(spark.range(10))
-    assert "PushedFilters: [In(id" in plan_of(with_keys_of(keyed.read(spark), spark.range(2), "id", 2))
+def test_the_history_table_takes_one_scan_per_source_and_one_for_loan_owners(spark, data_dir):
+    assert plan_of(history_features(read_history(spark, data_dir))).count("FileScan") == 7
+
+
+@pytest.fixture(scope="module")
+def large_store(spark, tmp_path_factory):
+    """Two million applicants in two folders, so that reading has to merge."""
+    store = ScoreStore(str(tmp_path_factory.mktemp("store")), LOG_ORDER)
+    for size in (2_000_000, 10):
+        rows = spark.range(size).selectExpr("id AS sk_id_curr", "0.5D AS pd_1", "NULL AS ts", "1 AS log_seq")
+        KeyedTable(store.path, store.schema, store.keys).upsert(rows)
+    return store
+
+
+@pytest.mark.parametrize("batch_rows", [1000, 1001])
+def test_a_batch_merges_only_its_own_keys(spark, large_store, batch_rows):
+    found = large_store.read_keys(spark.range(batch_rows).toDF("sk_id_curr"), batch_rows)
+    assert ("PushedFilters: [In(" in plan_of(found)) == (batch_rows == 1000)
+    assert found.count() == batch_rows and shuffled_rows(found) <= batch_rows + 10
+
+
+def test_a_huge_batch_is_merged_by_all_tasks(spark, large_store, many_tasks):
+    found = large_store.read_keys(spark.range(1_000_001).toDF("sk_id_curr"), 1_000_001)
+    tasks = found.selectExpr("spark_partition_id() AS task")
+    per_task = [rows for _, rows in tasks.groupBy("task").count().collect()]
+    assert sum(per_task) == 1_000_001 and max(per_task) < 200_000
+
+
+def test_lookups_and_the_intake_choose_their_keys_before_merging(spark, data_dir, large_store):
+    few = read_table(spark, data_dir, "test_applications").orderBy("sk_id_curr").limit(3)
+    cells = CellExport(ParquetTable(table_path(data_dir, "score_cells")))
+    records = records_on_file([read_table(spark, data_dir, "train_applications")], few, 1001)
+    for rows in (look_up(spark, large_store, few), look_up(spark, cells, few), records):
+        assert shuffled_rows(rows) < 50
+
+
+@pytest.mark.parametrize(
+    "query", [
+        streams.stream_latest_by_event_time, streams.stream_installment_features, streams.stream_band_changes
+    ]
+)
+def test_no_micro_batch_reads_a_whole_keyed_table(spark, data_dir, monkeypatch, query):
+    read, in_stream = KeyedTable.read, []
+
+    def watched(self, session):
+        in_stream.append(bool(session.sparkContext.getLocalProperty("sql.streaming.queryId")))
+        return read(self, session)
+
+    monkeypatch.setattr(KeyedTable, "read", watched)
+    assert not query(spark, data_dir).isEmpty() and not any(in_stream)
 
 
 def test_training_rows_are_kept_in_the_shared_folder(spark, data_dir):

@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from riskloom.operators import joins, ordering
-from tests.support import assert_same_rows, plan_of, rows_of, settings, table
+from riskloom.runtime import session_settings
+from tests.support import assert_same_rows, plan_of, rows_of, table
 
 HOT = 7
 
@@ -96,7 +97,7 @@ def test_adaptive_execution_splits_a_hot_key_that_meets_totals(spark, many_tasks
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    with settings(spark, thresholds):
+    with session_settings(spark, thresholds):
         joined = joins.join_totals(rows, rows.groupBy("key").count(), "key")
         assert Counter(count for *_, count in joined.collect()) == {10_000: 10_000, 1: 20_000}
         assert "skew=true" in plan_of(joined)

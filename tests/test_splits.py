@@ -5,7 +5,8 @@ import pytest
 
 from riskloom.operators import splits
 from riskloom.queries import preparation
-from tests.support import plan_of, rows_of, table
+from riskloom.sources.scratch import materialize
+from tests.support import rows_of, table
 
 CLASS_SIZES = {0: 1003, 1: 77, 2: 1, 3: 2, 4: 3}
 
@@ -13,7 +14,7 @@ CLASS_SIZES = {0: 1003, 1: 77, 2: 1, 3: 2, 4: 3}
 @pytest.fixture(scope="module")
 def labelled(spark):
     labels = Counter(CLASS_SIZES).elements()
-    return table(spark, "sk_id_curr long, target int", enumerate(labels))
+    return materialize(table(spark, "sk_id_curr long, target int", enumerate(labels)))
 
 
 @pytest.mark.parametrize("divide", [splits.random_split, splits.stratified_split, splits.stratified_folds])
@@ -26,7 +27,8 @@ def test_the_stratified_split_is_exact_in_every_class_without_a_shuffle(labelled
     divided = splits.stratified_split(labelled)
     counts = Counter(rows_of(divided, "target", "split"))
     assert all(abs(counts[label, "validation"] - 0.2 * size) < 1 for label, size in CLASS_SIZES.items())
-    assert "Exchange" not in plan_of(divided)
+    tasks = "sk_id_curr", "spark_partition_id()"
+    assert rows_of(divided.selectExpr(*tasks)) == rows_of(labelled.selectExpr(*tasks))
 
 
 @pytest.mark.parametrize("folds", [3, 5])
@@ -59,6 +61,14 @@ def test_balanced_weights(spark):
     assert rows_of(splits.with_balanced_weights(rows), "weight") == [(2 / 3,)] * 3 + [(2.0,)]
 
 
+def test_there_may_be_thousands_of_classes(spark):
+    rows = spark.range(15_000).selectExpr("id AS sk_id_curr", "int(id % 3000) AS target")
+    divided = splits.with_balanced_weights(splits.stratified_split(rows))
+    assert rows_of(
+        divided.where("split = 'validation'"), "target", "weight"
+    ) == [(n, 1.0) for n in range(3000)]
+
+
 @pytest.mark.parametrize("divide", [splits.stratified_folds, splits.with_balanced_weights])
 def test_no_rows_give_no_rows(labelled, divide):
     assert divide(labelled.limit(0)).isEmpty()

@@ -1,7 +1,6 @@
 """Tables, logs, topics and stores."""
 
 import math
-import shutil
 import sys
 import uuid
 from functools import partial
@@ -17,13 +16,13 @@ from riskloom.operators.score_cells import CELLS, decode_score_cells, scan_rows
 from riskloom.plans.book import preview
 from riskloom.plans.serving import look_up
 from riskloom.queries import scores as queries
-from riskloom.schema import LOG_ORDER
+from riskloom.schema import LOG_ORDER, SCORE_FIELDS
 from riskloom.sources import locations
 from riskloom.sources.key_value import HBaseConnection, JournalConnection, Put, deliver_puts, read_journal
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.score_stores import CellExport, CellStore, ScoreStore
-from riskloom.sources.scratch import scratch_folder, shared_folder
-from riskloom.sources.tables import JdbcTable, MicroBatch, ParquetLog, ParquetTable
+from riskloom.sources.scratch import scratch_folder, shared_folder, working_tables
+from riskloom.sources.tables import ExistingTable, JdbcTable, MicroBatch, ParquetLog, ParquetTable
 from riskloom.sources.topics import FolderTopic, KafkaTopic
 from tests.support import NOON, minute, plan_of, rows_of, table
 
@@ -61,6 +60,13 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     laptop.sparkContext.setCheckpointDir.assert_called_once()
 
 
+def test_working_tables_are_removed_when_their_block_ends(spark):
+    with working_tables(spark) as store:
+        (file,) = store(spark.range(3).coalesce(1)).inputFiles()
+        assert Path.from_uri(file).exists()
+    assert not Path.from_uri(file).exists()
+
+
 def test_overwriting_replaces_all_that_a_table_held(spark, tmp_path, database_table):
     for destination in (ParquetTable(str(tmp_path / "scores")), database_table):
         destination.overwrite(ids(spark, 1, 2))
@@ -76,6 +82,21 @@ def test_a_log_takes_a_replayed_batch_once_but_a_new_stream_anew(spark, tmp_path
         assert rows_of(log.read(spark)) == [(1, "first", 0), (1, "first", 0), (1, "second", 0)]
 
 
+def test_an_existing_table_gains_rows_but_no_columns(spark, tmp_path, database_table, monkeypatch):
+    monkeypatch.setenv("RISKLOOM_JDBC_DRIVER", "org.apache.derby.jdbc.EmbeddedDriver")
+    named_class = locations.open_table(f"{database_table.url}#{database_table.name}")
+    assert named_class.options["driver"].endswith("EmbeddedDriver")
+    for stream, destination in enumerate([ParquetTable(str(tmp_path / "scores")), named_class]):
+        destination.overwrite(
+            table(spark, SCORES, [(0, 5, 0.1, NOON), (0, None, None, None)]).drop("log_seq")
+        )
+        log = ExistingTable(destination, SCORE_FIELDS, str(tmp_path))
+        for _ in range(2):
+            log.append(table(spark, SCORES, [(1, 5, 0.1, NOON)]), MicroBatch(str(stream), 0, 1))
+        assert log.read(spark).columns == list(SCORE_FIELDS)
+        assert rows_of(log.read(spark)) == [(None, None, None), (5, 0.1, NOON), (5, 0.1, NOON)]
+
+
 def test_a_database_log_completes_a_half_written_batch(spark, database_table):
     rows = [(1, 5, 0.1, NOON), (2, 5, 0.1, None), (3, 6, 0.2, NOON.replace(microsecond=1))]
     database_table.append(table(spark, SCORES, rows[1:]), MicroBatch("stream", 4, 3))
@@ -96,28 +117,30 @@ def test_the_highest_order_wins_whenever_it_is_upserted(spark, tmp_path):
     assert earlier.count() == 2
 
 
-def test_compaction_keeps_every_row_and_spares_a_large_folder(spark, tmp_path):
-    keyed = KeyedTable(str(tmp_path), {"id": "bigint", "value": "bigint"}, ["id"], max_folders=3)
-    keyed.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
-    for step in range(6):
+def test_snapshots_keep_every_row_and_the_number_of_folders_flat(spark, tmp_path):
+    def open_table():
+        return KeyedTable(str(tmp_path), {"id": "bigint", "value": "bigint"}, ["id"], max_folders=3)
+
+    open_table().upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    keyed, folders = open_table(), []
+    for step in range(10):
         changes = table(spark, "id long, value long", [(0, step), (-1 - step, step)])
         keyed.upsert(changes, MicroBatch("s", step, 2))
-    keyed.upsert(table(spark, "id long, value long", [(0, 99)]), MicroBatch("s", 5, 1))
+        folders.append(len(list(tmp_path.glob("generation=*/version=*"))))
+    open_table().upsert(table(spark, "id long, value long", [(0, 99)]), MicroBatch("s", 9, 1))
+    assert max(folders) == folders[5] == folders[9] == 9
 
-    superseded = keyed.superseded(spark)
-    assert superseded and f"{tmp_path}/version=1" not in superseded
-    for folder in superseded:
-        shutil.rmtree(folder)
-    assert len(list(tmp_path.glob("version=*"))) <= 3
-    assert keyed.read(spark).count() == 20_006
-    assert rows_of(keyed.read(spark).where("id <= 0")) == [*((-1 - n, n) for n in range(5, -1, -1)), (0, 5)]
+    assert keyed.superseded(spark) == [f"{tmp_path}/generation={number}" for number in (0, 3)]
+    assert all("generation=4" in file for file in keyed.read(spark).inputFiles())
+    assert keyed.read(spark).count() == 20_010
+    assert rows_of(keyed.read(spark).where("id <= 0")) == [*((-1 - n, n) for n in range(9, -1, -1)), (0, 9)]
 
 
 def test_an_unfinished_upsert_is_invisible_and_can_be_replayed(spark, tmp_path):
     keyed = KeyedTable(str(tmp_path), {"sk_id_curr": "bigint"}, ["sk_id_curr"])
     keyed.upsert(ids(spark, 1), MicroBatch("s", 0, 1))
     keyed.upsert(ids(spark, 2), MicroBatch("s", 1, 2))
-    next(tmp_path.glob("version=2/*/*/_SUCCESS")).unlink()
+    next(tmp_path.glob("*/version=1/*/_SUCCESS")).unlink()
     assert rows_of(keyed.read(spark)) == [(1,)]
     keyed.upsert(ids(spark, 2, 3), MicroBatch("s", 1, 2))
     assert rows_of(keyed.read(spark)) == [(1,), (2,), (3,)]

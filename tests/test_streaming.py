@@ -1,8 +1,12 @@
 """Streaming jobs over several micro-batches, with restarts and crashes between them."""
 
+import logging
+import os
+import time
 from collections import Counter, defaultdict
 from functools import partial
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +15,8 @@ from riskloom.operators.features import Number
 from riskloom.operators.history import installment_features
 from riskloom.operators.messages import IS_SCORABLE, decode_applications, decode_scores
 from riskloom.operators.stand_ins import with_stand_ins
+from riskloom.operators.tree_batches import Split
 from riskloom.operators.tree_ensemble import TreeEnsemble
-from riskloom.operators.trees import Split
 from riskloom.queries import inputs_sql, streams, streams_sql
 from riskloom.queries.inputs import read_messages, read_model
 from riskloom.schema import LOG_ORDER, POSITION
@@ -20,14 +24,14 @@ from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.score_stores import ScoreStore, score_log
 from riskloom.sources.tables import ParquetLog, ParquetTable
 from riskloom.sources.topics import FolderTopic, Start
-from riskloom.streaming.backlog import ARCHIVED_MESSAGE, start_archiving
+from riskloom.streaming.backlog import ARCHIVED_MESSAGE, start_archiving, work_off
 from riskloom.streaming.band_alerts import ALERT, start_band_alerts
 from riskloom.streaming.delivery import ScoreSinks
 from riskloom.streaming.drills import FailingOnce, HaltingRunner, PlannedOutage, restart_after_outage
 from riskloom.streaming.event_time import NewestScores
 from riskloom.streaming.hourly import hourly_table, start_hourly_monitor
 from riskloom.streaming.installments import InstallmentFeatures
-from riskloom.streaming.replay import replay_in_order, stream_backlog
+from riskloom.streaming.replay import replay_in_order, stream_backlog, stream_table
 from riskloom.streaming.resends import application_table, start_dropping_resends
 from riskloom.streaming.runner import StreamRunner
 from riskloom.streaming.scoring import reject_log, start_scoring
@@ -203,6 +207,72 @@ def test_a_backlog_is_worked_off_in_capped_ordered_batches(spark, rough_dir, man
     assert all(numbers == sorted(numbers) for numbers in by_partition.values())
 
 
+def test_a_paced_backlog_resumes_where_it_was_halted(spark, tmp_path):
+    backlog, batches = messages(spark, *"abcdefg"), []
+    runner = HaltingRunner(f"{tmp_path}/checkpoint", interval=None)
+    run = partial(
+        work_off, backlog, lambda rows, batch: batches.append(rows_of(rows, "msg_offset")), runner, 3
+    )
+    with pytest.raises(StreamingQueryException, match="halted"):
+        run()
+    run()
+    run()
+    assert batches == [[(0,), (1,), (2,)], [(3,), (4,), (5,)], [(6,)]]
+
+
+@pytest.mark.parametrize("source", ["table", "topic"])
+def test_a_month_old_file_that_is_moved_into_a_running_source_is_delivered(spark, tmp_path, source):
+    folder, archive = tmp_path / "in", ParquetLog(f"{tmp_path}/archive", ARCHIVED_MESSAGE)
+    messages(spark, "new").write.parquet(str(folder))
+    messages(spark, "old").coalesce(1).write.parquet(f"{tmp_path}/backfill")
+    (old_file,) = (tmp_path / "backfill").glob("part-*")
+    os.utime(old_file, (time.time() - 31 * 86_400,) * 2)
+
+    runner = StreamRunner(f"{tmp_path}/checkpoint", interval="100 milliseconds")
+    if source == "table":
+        stream = stream_table(spark, str(folder))
+    else:
+        stream = FolderTopic(str(folder)).subscribe(spark, runner.checkpoint, Start.EARLIEST)
+    query = start_archiving(stream, archive, runner)
+    try:
+        query.processAllAvailable()
+        old_file.rename(folder / old_file.name)
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(archive.read(spark), "value_text") == [("new",), ("old",)]
+
+
+@pytest.mark.parametrize(
+    "drill, statement",
+    [
+        (streams.stream_score_resume, streams_sql.MESSAGE_SCORE_TOTALS),
+        (streams.stream_sink_failure_replay, streams_sql.DELIVERED_SCORE_TOTALS),
+    ],
+    ids=["halt", "sink failure"],
+)
+def test_a_drill_suffers_one_outage_and_comes_out_whole(spark, rough_dir, caplog, drill, statement):
+    with caplog.at_level(logging.INFO, "riskloom.streaming.drills"):
+        assert_matches_sql(drill(spark, rough_dir), statement, rough_dir)
+    notes = [record.message for record in caplog.records if record.name.endswith("drills")]
+    assert notes == ["restarting after the planned outage"]
+
+
+def test_later_copies_are_not_scored_and_state_is_kept_off_the_heap(spark, tmp_path, runner):
+    sent, scored, queries = messages(spark, *({"SK_ID_CURR": n} for n in (1, 1, 1, 2))), [], []
+    sink = SimpleNamespace(upsert=lambda rows, batch: scored.extend(rows_of(rows, "msg_offset", "pd_1")))
+
+    def start(stream):
+        queries.append(start_dropping_resends(stream, MODEL, sink, runner))
+        return queries[-1]
+
+    replay([sent.where("msg_offset < 2"), sent.where("msg_offset >= 2")], f"{tmp_path}/in", start)
+    assert scored == [(0, 0.5), (3, 0.5)]
+    assert "rocksdbPutCount" in queries[-1].lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_resends_are_recognized_across_jumbled_batches(spark, rough_dir, tmp_path, runner, jumbled):
     applications, model = application_table(f"{tmp_path}/out"), read_model(spark, rough_dir)
     start = partial(start_dropping_resends, model=model, applications=applications, runner=runner)

@@ -5,12 +5,14 @@ Each classifier is fitted once at full size. The jobs around them are run with s
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 
-from riskloom.operators.classifiers import LOGISTIC, fit_candidates
+from riskloom.operators.classifiers import BOOSTED_TREES, LOGISTIC, RANDOM_FOREST, fit_candidates
 from riskloom.operators.cleaning import APPLICATION_FEATURES, FeatureColumns
 from riskloom.operators.encoding import VECTOR, Recipe, fit_encoding
 from riskloom.operators.families import FULL_GRIDS, QUICK_GRIDS, grid
@@ -19,13 +21,18 @@ from riskloom.operators.tuning import tune
 from riskloom.plans.training import compare_candidates
 from riskloom.queries import history_sql, inputs_sql, preparation, training, tuning
 from riskloom.queries.inputs import known_outcomes, read_book
-from riskloom.queries.training import SMALL_CANDIDATES
+from riskloom.runtime import session_settings
 from riskloom.sources.models import ModelFolder
 from tests.support import assert_same_rows, database, pairwise_auc, rows_of
 
+SMALL_CANDIDATES = (
+    LOGISTIC.but(maxIter=20),
+    RANDOM_FOREST.but(numTrees=20, maxDepth=5),
+    BOOSTED_TREES.but(maxIter=5),
+)
 SMALL_GRIDS = {
     "logistic": grid(c=[0.1, 10.0]),
-    "random_forest": grid(trees=[10], max_depth=[1, 5], min_leaf=[4]),
+    "random_forest": grid(trees=[10], max_depth=[1, 5], min_leaf=[4], min_split=[2]),
     "boosted_trees": grid(
         trees=[4], max_depth=[1, 3], learning_rate=[0.2], row_sample=[0.8], feature_sample=[1.0]
     ),
@@ -38,6 +45,20 @@ def random_sides(spark, rough_dir):
     return rows_of(preparation.train_validation_split(spark, rough_dir))
 
 
+@pytest.fixture(scope="module")
+def large_dir(data_dir):
+    """Sample tables with over 20,000 labelled applications."""
+    return str(Path(data_dir).with_name("sf0.1"))
+
+
+@pytest.fixture
+def saved(monkeypatch):
+    """The models that a job hands to its model folder."""
+    models = []
+    monkeypatch.setattr(ModelFolder, "save", lambda folder, model: models.append(model))
+    return models
+
+
 def planted(spark, label: str = "int(id % 10 + id % 7 > 11)"):
     return spark.range(600).selectExpr(
         "id AS sk_id_curr", f"{label} AS target", "string(id % 7) AS kind", "double(id % 10) AS x"
@@ -67,6 +88,43 @@ def test_each_classifier_ranks_held_out_defaults_higher(spark, rough_dir, random
         assert abs(np.mean([row.pd_1 - row.target for row in rows if row.split == "fit"])) < 0.01
 
 
+def test_the_candidates_have_their_stated_settings_and_quality(spark, large_dir, tmp_path, saved):
+    train = known_outcomes(spark, large_dir)
+    contest = compare_candidates(train, APPLICATION_FEATURES, models=ModelFolder(str(tmp_path)))
+    assert all(standing.auc >= 0.75 for standing in contest.standings)
+
+    boosted, logistic, forest = (model.stages.stages[-1] for model in sorted(saved, key=lambda m: m.name))
+    assert (logistic.getMaxIter(), logistic.getRegParam()) == (100, 0)
+    for model, expected in ((forest, (100, 8, 0.8, "sqrt", 1)), (boosted, (100, 4, 0.9, "0.8", 1))):
+        depth, sampling = max(tree.depth for tree in model.trees), model.getSubsamplingRate()
+        assert (
+            len(model.trees), depth, sampling, model.getFeatureSubsetStrategy(), model.getSeed()
+        ) == expected
+    assert (forest.getMaxBins(), forest.getMinInstancesPerNode()) == (64, 5)
+    assert set(boosted.treeWeights[1:]) == {0.05}
+
+
+def test_a_tuned_forest_reaches_its_stated_quality(spark, large_dir):
+    point = {"trees": 100, "max_depth": 8, "min_leaf": 4}
+    assert tuning.grid_search_forest(spark, large_dir, [point]).first().holdout_auc >= 0.72
+
+
+def test_trees_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    rows = spark.range(9000).selectExpr(
+        "id AS sk_id_curr",
+        "int(pmod(hash(id), 20) < id % 9) AS target",
+        "string(id % 7) AS kind",
+        "id % 9 AS x",
+    )
+    scores = []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            models = fit_candidates(rows.repartition(cores), ONE_OF_EACH, SMALL_CANDIDATES[1:])
+        scores.append([rows_of(model.score(rows.limit(63)), "sk_id_curr", "pd_1") for model in models])
+    np.testing.assert_allclose(*scores, rtol=0, atol=1e-12)
+
+
 def test_validation_rows_influence_neither_statistics_nor_model(spark):
     rows = planted(spark)
     tampered = rows.selectExpr(
@@ -127,9 +185,18 @@ def test_training_on_history_scores_applicants_without_any(spark, rough_dir, ran
     assert_same_rows(rows_of(result, *columns), blocks.select(*columns).fetchall())
 
 
+def test_the_history_features_reach_the_model(spark, large_dir, saved):
+    scores = training.train_with_history(spark, large_dir, BOOSTED_TREES.but(maxIter=20, stepSize=0.2))
+    (model,) = saved
+    assert len(model.features) == 170
+    assert model.stages.stages[-1].featureImportances.toArray()[52:].sum() > 0.1
+    assert pairwise_auc(*zip(*rows_of(scores.where("split = 'validation'"), "target", "pd_1"))) >= 0.77
+
+
 def test_loaded_models_score_raw_rows_as_before(spark, rough_dir):
     ratings = read_book(spark, rough_dir).test.select("sk_id_curr", "ext_source_2")
-    scores = training.model_save_load(spark, rough_dir).join(ratings, "sk_id_curr").toPandas()
+    both = training.model_save_load(spark, rough_dir, SMALL_CANDIDATES)
+    scores = both.join(ratings, "sk_id_curr").toPandas()
     assert len(scores) == 3 * ratings.count() and scores.pd_after.between(0, 1).all()
     np.testing.assert_allclose(scores.pd_after, scores.pd_before, rtol=0, atol=1e-12)
     for _, own in scores.groupby("model_name"):
@@ -207,6 +274,7 @@ def test_a_mistyped_grid_fails_before_any_fit(spark, grids):
         tune(planted(spark), ONE_OF_EACH, grids)
 
 
-def test_the_quick_grids_are_part_of_the_full_ones():
+def test_the_quick_grids_are_part_of_the_full_ones_and_vary_every_parameter():
     assert [len(points) for points in FULL_GRIDS.values()] == [3, 24, 72]
     assert all(point in FULL_GRIDS[family] for family in QUICK_GRIDS for point in QUICK_GRIDS[family])
+    assert all(len({point[name] for point in own}) > 1 for own in QUICK_GRIDS.values() for name in own[0])

@@ -4,8 +4,10 @@ import random
 import numpy as np
 import pytest
 
+from riskloom.operators.selection import score_with_each
+from riskloom.operators.tree_batches import Split
 from riskloom.operators.tree_ensemble import TreeEnsemble
-from riskloom.operators.trees import LEAF_SUM, Split, decide, with_leaf_sum
+from riskloom.operators.trees import LEAF_SUM, decide, with_leaf_sum
 from riskloom.queries.inputs import read_model
 from riskloom.schema import MESSAGE_FEATURES
 from riskloom.sources.tables import read_table
@@ -96,3 +98,9 @@ def test_deciding_fixed_slots_in_advance_changes_no_leaf():
 def test_messages_are_scored_without_leaving_the_jvm(spark, data_dir):
     rows = read_table(spark, data_dir, "test_applications").select(*MESSAGE_FEATURES)
     assert "Python" not in plan_of(read_model(spark, data_dir).score(rows))
+
+
+def test_any_number_of_models_can_be_compared(spark):
+    models = [TreeEnsemble(f"model {n}", [], [n / 100]) for n in range(70)]
+    scores = rows_of(score_with_each(spark.range(1), models, []), "pd_1")
+    assert [score for (score,) in scores] == pytest.approx(1 / (1 + np.exp(-np.arange(70) / 100)))
