@@ -33,12 +33,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     until the graph is a forest of stars (Kiveris et al., 2014), which takes a logarithmic number
     of turns in practice, even on a path. Neighbours are only ever aggregated, never listed.
     """
-    downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     with working_tables(links.sparkSession) as store:
         edges = store(downward.where("node != other").distinct())
         while True:
-            both_ways = edges.union(edges.select("other", "node"))
-            nodes = store(both_ways.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("n")))
+            neighbours = edges.union(edges.select("other", "node")).groupBy("node")
+            nodes = store(neighbours.agg(F.min("other").alias("lowest"), F.count("*").alias("n")))
             if nodes.where("lowest < node AND n > 1").isEmpty():
                 return materialize(edges.toDF("node", "component"))
 

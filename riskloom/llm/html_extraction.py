@@ -37,9 +37,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
             owners = part.select(["host", "page"]).take(np.repeat(range(len(part)), list(map(len, per_page))))
             yield *owners.columns, *np.array([seen for page in per_page for seen in page], np.int64).T
 
-    hosted = pages.select(url_host(F.col("url")).alias("host"), whole_text("html")).where("host != '' AND html != ''")
+    hosted = pages.select(url_host(F.col("url")).alias("host"), whole_text("html"))
+    hosted = hosted.where("host != '' AND html != ''").withColumn("page", F.xxhash64("html"))
     schema = "host string, page long, " + ", ".join(f"{name} long" for name in Sighting._fields)
-    sightings = map_batches(hosted.withColumn("page", F.xxhash64("html")), sight_tokens, schema)
+    sightings = map_batches(hosted, sight_tokens, schema)
     tokens = sightings.groupBy("host", "token").agg(
         F.sum(F.xxhash64("page", "count").cast("decimal(20, 0)")).alias("vector"),
         F.count("*").alias("support"),
@@ -101,12 +102,13 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
 
     def read_slots(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches, "html"):
-            hosts = part["host"].to_pylist()
+            hosts, sources = part["host"].to_pylist(), part["html"].to_pylist()
             stored = dict(zip(hosts, part["template"]))
             known = {host: _outside_in(classes.as_py() or []) for host, classes in stored.items()}
-            texts = [main_text(Page(source), known[host]) for host, source in zip(hosts, part["html"].to_pylist())]
+            texts = [main_text(Page(source), known[host]) for host, source in zip(hosts, sources)]
             yield part["page_id"], part["url"], texts
 
     host = url_host(F.make_valid_utf8("url")).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), "url", host, whole_text("html"))
-    return map_batches(hosted.join(templates, "host", "left"), read_slots, "page_id long, url string, text string")
+    with_templates = hosted.join(templates, "host", "left")
+    return map_batches(with_templates, read_slots, "page_id long, url string, text string")

@@ -112,7 +112,7 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     """
     counts = materialize(count_tokens(docs))
     ends = F.sum(F.when(F.col("word") == _END_WORD, F.col("count")))
-    documents, tokens, distinct = (total or 0 for total in counts.agg(ends, F.sum("count"), F.count("*")).first())
+    documents, tokens, distinct = counts.agg(ends, F.sum("count"), F.count("*")).fillna(0).first()
 
     short = F.octet_length("word").between(1, _MAX_HEAD_WORD_BYTES)
     frequent = counts.where(short & (F.col("count") >= tokens / _HEAD_CANDIDATES))
@@ -121,7 +121,8 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     vocabulary = min(settings.vocabulary, int(np.count_nonzero(top_counts >= settings.min_count)))
     head = Head(top["word"].combine_chunks(), top_counts, vocabulary)
 
-    masses = np.concatenate([[documents + 1, _rare_mass(head, documents, tokens, distinct)], top_counts[:vocabulary] + 1])
+    rare_mass = _rare_mass(head, documents, tokens, distinct)
+    masses = np.concatenate([[documents + 1, rare_mass], top_counts[:vocabulary] + 1])
     network = Network.from_counts(masses, settings.classes, settings.hidden, settings.seed)
     for phase in range(settings.phases if tokens else 0):
         network = _train_phase(network, texts_of(docs), head, phase, tokens, settings)
@@ -134,7 +135,9 @@ def _rare_mass(head: Head, documents: int, tokens: int, distinct: int) -> int:
     return tokens + distinct + 1 - own_symbols
 
 
-def _train_phase(network: Network, texts: DataFrame, head: Head, phase: int, tokens: int, settings: Settings) -> Network:
+def _train_phase(
+    network: Network, texts: DataFrame, head: Head, phase: int, tokens: int, settings: Settings
+) -> Network:
     """Train replicas on one phase's documents, and average them by the tokens that they saw."""
     lanes_in_all = math.ceil(tokens / (settings.phases * settings.updates * settings.window))
     replicas = min(math.ceil(lanes_in_all / settings.max_lanes), _MAX_REPLICAS)
@@ -174,10 +177,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     training saw it. A null or blank text is one end token. Each row is scored on its own, whatever
     its id and however long its text, and an empty table gives an empty result.
     """
-    head, bounds, hidden, weights = model.head, model.network.bounds, model.network.hidden, model.network.weights
+    head, network = model.head, model.network
 
     def score_texts(batches: Batches) -> Iterator[Columns]:
-        network, head_logs = Network(bounds, hidden, weights), np.log10(np.append(head.counts, 0) + 1.0)
+        head_logs = np.log10(np.append(head.counts, 0) + 1.0)
         for part in slices(batches, size=2 * SLICE_BYTES):
             words, lengths = _words(part["text"])
             ranks, rows = head.rank(words), np.repeat(np.arange(len(part)), lengths)
@@ -197,7 +200,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         " tail array<string>"
     )
     scored = map_batches(texts_of(docs), score_texts, schema)
-    scored = materialize(scored.withColumns({"row": F.monotonically_increasing_id(), "n_tail": F.size("tail")}))
+    scored = materialize(
+        scored.withColumns({"row": F.monotonically_increasing_id(), "n_tail": F.size("tail")})
+    )
     tails = (
         scored.select("row", F.explode("tail").alias("word"))
         .join(model.counts, "word")

@@ -4,6 +4,8 @@
    once-seen filter, and a hash that is already in it goes into the twice-seen filter.
 2. Only the twice-seen filter is broadcast. Lines that it knows are suspected repeats.
 3. Only suspects are shuffled with their text, which confirms them and finds their first document.
+4. The numbers of the lost lines are joined to the documents. Spark broadcasts them if they are few,
+   and otherwise this moves each document once.
 
 A filter can only err towards suspicion, so its size affects the cost and never the result.
 """
@@ -143,8 +145,9 @@ def drop_repeated_lines(
             owners = part.select(["doc_id", "version"]).take(lines.row[hit])
             yield *owners.columns, lines.number[hit], lines.key.filter(hit)
 
+    suspected = map_batches(texts, suspected_lines, "doc_id long, version long, line int, key string")
     with working_tables(spark) as store:
-        suspects = store(map_batches(texts, suspected_lines, "doc_id long, version long, line int, key string"))
+        suspects = store(suspected)
         spans = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         confirmed = store(spans.where("first < last").drop("last"))
         later = suspects.join(confirmed, "key").where("doc_id > first")

@@ -14,7 +14,9 @@ PROSE = HEADINGS | set(
     "address blockquote caption dd details dl dt figcaption figure li ol p pre summary ul".split()
     + "table tbody td tfoot th thead tr".split()
 )
-_BLOCKS = PROSE | set("article aside center dialog div fieldset footer form header main menu nav section".split())
+_BLOCKS = PROSE | set(
+    "article aside center dialog div fieldset footer form header main menu nav section".split()
+)
 _IGNORED = set("area base body col embed head html img input link meta param source track wbr".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select svg template".split())
 _IMPLIED_ENDS = {
@@ -36,7 +38,9 @@ _FURNITURE_WORDS = set(
     sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
-_HARMLESS_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]+header")
+_HARMLESS_NAME = re.compile(
+    r"\b(?:has|no|with|without|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]+header"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -96,6 +100,9 @@ class Page:
                 self._add_text(text)
         self._end_block()
 
+    def _next_place(self) -> int:
+        return len(self.elements) + len(self.blocks)
+
     def _add_text(self, text: str) -> None:
         element = self._open[-1][1]
         if element.marked and element.tag not in _BLOCKS:
@@ -110,7 +117,7 @@ class Page:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            element, place = self._open[-1][1], len(self.elements) + len(self.blocks)
+            element, place = self._open[-1][1], self._next_place()
             token = _hash(text, element.role + 1)
             self.blocks.append(Block(element, token, place, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
@@ -134,7 +141,7 @@ class Page:
             siblings[name] = siblings.get(name, 0) + 1
             # Bare layout elements can only be told apart by their place among their like.
             role = _hash(name + str(siblings[name]) if name in ("div ", "td ") else name, element.role)
-            element = Element(tag, role, len(self.elements) + len(self.blocks), element, marked or tag in _FURNITURE)
+            element = Element(tag, role, self._next_place(), element, marked or tag in _FURNITURE)
             self.elements.append(element)
         self._open.append((tag, element))
         self._open_tags[tag] += 1
@@ -164,5 +171,6 @@ def _read_attributes(source: str) -> tuple[str, bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
     words = [word.lower() for word in _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))]
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return " ".join(words), bool(hidden) or not _FURNITURE_WORDS.isdisjoint(words)
+    hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))
+    return " ".join(words), hidden or not _FURNITURE_WORDS.isdisjoint(words)

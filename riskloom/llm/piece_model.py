@@ -56,7 +56,8 @@ def load_piece_model(path: str | Path) -> PieceModel:
         "be a BPE model": trainer.get(_MODEL_TYPE) == _BPE,
         "have byte fallback": len(byte_ids) == 256,
         "map no characters": not normalizer.get(_CHARACTER_MAP) and not denormalizer.get(_CHARACTER_MAP),
-        "keep and mark all spaces": not normalizer.get(_SQUEEZE_SPACES, 1) and normalizer.get(_ESCAPE_SPACES, 1),
+        "keep runs of spaces": not normalizer.get(_SQUEEZE_SPACES, 1),
+        "mark spaces": normalizer.get(_ESCAPE_SPACES, 1),
         "put spaces before words": not trainer.get(_SPACE_AS_SUFFIX),
         "have no piece across words": not any(re.search("[^ ] ", text) for text in ids),
     }

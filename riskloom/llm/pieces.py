@@ -66,7 +66,8 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     known = F.filter("ids", lambda number: number.between(0, len(model.surfaces) - 1))
     ids = F.coalesce(known, F.array()).cast("array<int>").alias("ids")
-    return map_batches(encoded.select(F.col("doc_id").cast("long"), ids), decode_ids, "doc_id long, text string")
+    cleaned = encoded.select(F.col("doc_id").cast("long"), ids)
+    return map_batches(cleaned, decode_ids, "doc_id long, text string")
 
 
 class Encoder:

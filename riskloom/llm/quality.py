@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import literal
+from riskloom.functions.sql import ddl, literal
 from riskloom.llm.batches import Batches, Columns, as_bytes, map_batches, slices
 from riskloom.llm.documents import keep_documents, texts_of
 from riskloom.sources.scratch import materialize
@@ -68,9 +68,10 @@ class Ranker(NamedTuple):
     def merit(self) -> Column:
         """The weighted sum of :meth:`expand` over the feature columns."""
         evidence, terms = f"1 / sqrt(1 + {_SHORT_TEXT_WORDS} / exp(log_words))", []
-        for name, centre, spread, above, below in zip(FEATURES, self.centres, self.spreads, *np.split(self.weights, 2)):
-            weight = f"IF({name} > {literal(centre)}, {literal(above)}, {literal(below)})"
-            terms.append(f"{weight} * log1p({evidence} * abs({name} - {literal(centre)}) / {literal(spread)})")
+        for name, *numbers in zip(FEATURES, self.centres, self.spreads, *np.split(self.weights, 2)):
+            centre, spread, above, below = map(literal, numbers)
+            distance = f"{evidence} * abs({name} - {centre}) / {spread}"
+            terms.append(f"IF({name} > {centre}, {above}, {below}) * log1p({distance})")
         return F.expr(" + ".join(terms))
 
 
@@ -93,7 +94,7 @@ def _word_features(text: bytes) -> list[float]:
 
 def text_features(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and the ``FEATURES`` of its whole text."""
-    kinds = np.array([[chr(byte) in members for members in _BYTE_KINDS.values()] for byte in range(256)], float)
+    kinds = np.array([[chr(byte) in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float)
 
     def measure_texts(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches):
@@ -103,7 +104,8 @@ def text_features(docs: DataFrame) -> DataFrame:
             features = np.hstack([shares, [_word_features(text) for text in texts]])
             yield part["doc_id"], *features.T.astype(np.float32)
 
-    return map_batches(texts_of(docs), measure_texts, "doc_id long, " + ", ".join(f"{name} float" for name in FEATURES))
+    schema = ddl({"doc_id": "long", **dict.fromkeys(FEATURES, "float")})
+    return map_batches(texts_of(docs), measure_texts, schema)
 
 
 def preference_pairs(grades: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +118,9 @@ def preference_pairs(grades: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.
     return np.concatenate([rows[wins], beating]), np.concatenate([beaten, rows[loses]])
 
 
-def fit_ranker(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-4) -> Ranker:
+def fit_ranker(
+    features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-4
+) -> Ranker:
     """Minimize the pairs' mean logistic loss plus a ridge penalty, by Newton's method."""
     width = features.shape[1]
     if not len(winners):
@@ -157,7 +161,8 @@ def score_quality(
     empty result.
     """
     features = materialize(text_features(docs))
-    grades = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("grade"))
+    known = labels.select("doc_id", "quality").dropna()
+    grades = known.groupBy("doc_id").agg(F.min("quality").alias("grade"))
     graded = features.join(grades, "doc_id", "left")
 
     in_random_order = graded.where("grade IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(seed)), *FEATURES)

@@ -1,5 +1,6 @@
 """Each corpus operator applied to a whole table of a data folder, with its production settings."""
 
+import math
 import os
 from pathlib import Path
 
@@ -60,7 +61,7 @@ def ramp_schedule(docs: DataFrame) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in 256ths."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double"))))
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < math.inf, F.floor(256 * x.cast("double"))))
     corpus = embeddings.select("vec_id", steps.alias("embedding"))
     return top_k(corpus.where("vec_id % 50 = 0"), corpus, k=5)
 
@@ -135,8 +136,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies up to white space, and a digest of what they share."""
-    docs = read_table(spark, data_dir, "documents")
-    return exact_duplicates(docs, carried=[F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256")])
+    digest = F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256")
+    return exact_duplicates(read_table(spark, data_dir, "documents"), carried=[digest])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def top_k(
         query, row, score = _search_tile(asked, offered, k, metric, skip_own_id)
         return pa.table({"query_id": asked.ids[query], "vec_id": offered.ids[row], "score": score})
 
-    tiles = tiled(queries, "query_block", "corpus_block").cogroup(tiled(corpus, "corpus_block", "query_block"))
+    query_tiles = tiled(queries, "query_block", "corpus_block")
+    tiles = query_tiles.cogroup(tiled(corpus, "corpus_block", "query_block"))
     found = tiles.applyInArrow(search, f"query_id long, vec_id long, score {number}")
     best_first = F.desc("score") if metric == "inner_product" else F.asc("score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))

@@ -104,14 +104,15 @@ def _blocks(members: DataFrame, segments: DataFrame, block_rows: int) -> DataFra
     """The fingerprints that share a segment, salted into lists of about ``block_rows`` at most."""
     crowded = segments.where(F.col("count") > block_rows)
     salts = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1))
-    salted = members.join(crowded, "segment", "left").withColumn("salt", F.pmod(F.xxhash64("fingerprint"), salts))
-    lists = salted.groupBy("segment", "salt").agg(F.collect_list(F.struct("fingerprint", "node")).alias("own"))
+    salt = F.pmod(F.xxhash64("fingerprint"), salts).alias("salt")
+    salted = members.join(crowded, "segment", "left").groupBy("segment", salt)
+    lists = salted.agg(F.collect_list(F.struct("fingerprint", "node")).alias("own"))
     return lists.selectExpr("segment", "salt", "own.fingerprint AS prints", "own.node AS nodes")
 
 
 def _close_segments(segments: DataFrame) -> DataFrame:
     """Pairs of ``segment`` and ``other_segment`` that differ in at most one bit."""
-    wildcards = segments.selectExpr("segment.*", "explode(sequence(segment.low, segment.high - 1)) AS wildcard")
+    wildcards = segments.select("segment.*").selectExpr("*", "explode(sequence(low, high - 1)) AS wildcard")
     variants = wildcards.withColumn("variant", F.expr("bits | shiftleft(1L, wildcard)"))
     with_one = variants.where("variant = bits").select("variant", "wildcard")
     with_zero = variants.where("variant != bits").drop("bits")

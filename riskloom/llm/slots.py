@@ -124,7 +124,7 @@ def main_text(page: Page, template: Template) -> str:
     if variable < _MIN_VARIABLE_SHARE * (variable + sum(member.constant for member in matched.values())):
         matched = {}
 
-    blocks = [block for block in page.blocks if block.element not in layout.furniture and not layout.is_menu(block)]
+    blocks = [b for b in page.blocks if b.element not in layout.furniture and not layout.is_menu(b)]
     inside = _article_elements(layout, _main_slot(layout, blocks, matched))
     chosen = [block for block in blocks if block.element in inside]
     if chosen and not any(block.element.tag == "h1" for block in chosen):

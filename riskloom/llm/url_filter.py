@@ -14,6 +14,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import aggregate
 from riskloom.sources.scratch import materialize, working_tables
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
@@ -78,8 +79,9 @@ def judge_urls(
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
+    longest_first = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
     fits = []
-    for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block")):
+    for verdict, host, path in longest_first:
         on_host = (F.col("host") == host) | F.col("host").endswith(f".{host}")
         named = F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))
         fits.append(F.when(on_host & F.col("path").startswith(path), named))
@@ -104,7 +106,7 @@ def host_reputations(
     with working_tables(hosts.sparkSession) as store:
         levels = []
         for level, parents in _PARENTS.items():
-            counts = store(evidence.groupBy(level, *parents).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")))
+            counts = store(aggregate(evidence, [level, *parents], {"bad": "sum(bad)", "n": "sum(n)"}))
             strength = prior_strength(counts, parents)
             levels.append((level, counts.select(level, "bad", "n"), strength))
             # One member's pages are alike, so even a huge member tells its parent only so much.
@@ -117,7 +119,8 @@ def host_reputations(
         for level, counts, strength in reversed(levels):
             mass = strength + F.col("n")
             posterior = {"bad_rate": (strength * F.col("bad_rate") + F.col("bad")) / mass, "mass": mass}
-            rated = rated.join(counts, level, "left").fillna(0, ["bad", "n"]).withColumns(posterior).drop("bad", "n")
+            rated = rated.join(counts, level, "left").fillna(0, ["bad", "n"])
+            rated = rated.withColumns(posterior).drop("bad", "n")
 
         margin = NormalDist().inv_cdf(confidence) * F.expr("sqrt(bad_rate * (1 - bad_rate) / (mass + 1))")
         bound = F.greatest(F.col("bad_rate") - margin, F.lit(0.0))
@@ -132,7 +135,8 @@ def with_lineage(hosts: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES)
     site = F.col("site")
     suffix_labels = F.lit(1)
     for labels in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        suffix_labels = F.when(F.substring_index(site, ".", -labels).isin(*suffixes), labels).otherwise(suffix_labels)
+        is_listed = F.substring_index(site, ".", -labels).isin(*suffixes)
+        suffix_labels = F.when(is_listed, labels).otherwise(suffix_labels)
 
     def last(labels: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -labels)
