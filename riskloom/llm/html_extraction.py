@@ -64,6 +64,7 @@ def _nest_classes(tokens: DataFrame) -> DataFrame:
             "nests": F.bool_or(is_slot).over(in_slot),
             "variable": F.when(is_slot, (F.col("prose") - constant) / F.col("count")).otherwise(0.0),
             "constant": F.when(is_slot, constant / F.col("count")).otherwise(0.0),
+            "repeats": F.col("count") > F.col("support"),
         }
     ).where("nests")
     # Members are on the same pages, so the sums of their places give their order.

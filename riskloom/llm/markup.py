@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -31,16 +32,18 @@ _IMPLIED_ENDS = {
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = set(
     """
-    ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion
-    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply respond search share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget
+    ad adbox ads adsense adslot advert advertisement advertising adverts alert aside banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright
+    dialog discussion disqus footer gdpr header login masthead menu menubar modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply respond responses
+    search share sharing sidebar sidenav signup social sponsor sponsored subnav subscribe toolbar topbar
+    topnav trending widget
     """.split()
 )
 _HARMLESS_NAME = re.compile(
     r"\b(?:has|no|with|without|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]+header"
 )
+_SERIAL_NUMBER = re.compile(r"\b[0-9]{3,}\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -59,9 +62,10 @@ _MAX_DEPTH = 512
 
 @dataclass(eq=False)
 class Element:
-    """``role`` hashes the path of tags and classes down to here, and ``place`` is the order in the page."""
+    """``name`` is the tag with its classes, and ``role`` hashes the names on the path down to here."""
 
     tag: str
+    name: str
     role: int
     place: int
     parent: "Element | None" = None
@@ -86,7 +90,7 @@ class Page:
     """
 
     def __init__(self, source: str):
-        root = Element("", role=0, place=0)
+        root = Element("", "", role=0, place=0)
         self.elements, self.blocks = [root], []
         self._open, self._open_tags = [("", root)], Counter()
         self._pieces, self._link_chars = [], 0
@@ -129,7 +133,8 @@ class Page:
             self._end_block()
             while (current := self._open[-1][1].tag) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
                 self._end(current)
-        elif attributes.endswith("/") and tag != "a":
+        elif "href" not in attributes.lower() if tag == "a" else attributes.endswith("/"):
+            # An anchor that links nowhere and a self-closing element have no effect on the text.
             return
         if len(self._open) > _MAX_DEPTH:
             return
@@ -141,7 +146,7 @@ class Page:
             siblings[name] = siblings.get(name, 0) + 1
             # Bare layout elements can only be told apart by their place among their like.
             role = _hash(name + str(siblings[name]) if name in ("div ", "td ") else name, element.role)
-            element = Element(tag, role, self._next_place(), element, marked or tag in _FURNITURE)
+            element = Element(tag, name, role, self._next_place(), element, marked or tag in _FURNITURE)
             self.elements.append(element)
         self._open.append((tag, element))
         self._open_tags[tag] += 1
@@ -167,10 +172,11 @@ def _hash(text: str, seed: int) -> int:
 
 
 def _read_attributes(source: str) -> tuple[str, bool]:
-    """The words of an element's class, id and role, and whether they or its style mark it."""
+    """An element's class and id without serial numbers, and whether its attributes mark it."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
     words = [word.lower() for word in _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))]
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))
-    return " ".join(words), hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    classes = _SERIAL_NUMBER.sub("", values.get("class", "")) + values.get("id", "").rstrip(string.digits)
+    return _HARMLESS_NAME.sub("", classes).strip(), hidden or not _FURNITURE_WORDS.isdisjoint(words)

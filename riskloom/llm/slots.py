@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from riskloom.llm.markup import PROSE, Block, Element, Page
 
-# How much more a slot counts inside an article or main element, and with the headline in it.
+# How much more a slot counts inside an article or main element, and right after a headline.
 _LANDMARK_BONUS, _HEADLINE_BONUS = 5, 3
 _MENU_LINK_SHARE = 0.75
 # If less of a host's prose than this varies, its pages are copies and reveal no template.
@@ -26,12 +26,13 @@ class Sighting(NamedTuple):
 
 
 class TemplateToken(NamedTuple):
-    """A token of a template. For a slot, the mean characters of prose that vary and that do not."""
+    """A token of a template. A slot has its mean characters of prose that vary and that do not."""
 
     token: int
     parent: int
     variable: float
     constant: float
+    repeats: bool
 
 
 # A template's equivalence classes, each with its tokens in order and after the class that it nests in.
@@ -47,6 +48,7 @@ class Layout:
         for block in page.blocks:
             self.chars[block.element] += len(block.text)
             self.link_chars[block.element] += block.link_chars
+        self.own_blocks = Counter(block.element for block in page.blocks)
         for element in page.elements[:0:-1]:
             self.chars[element.parent] += self.chars[element]
             self.link_chars[element.parent] += self.link_chars[element]
@@ -56,21 +58,30 @@ class Layout:
                 self.landmarks[element.parent] |= self.landmarks[element]
 
         root = page.elements[0]
-        self.slot, self.landmark, self.furniture = {root: root}, {root: None}, set()
-        repeats = Counter((element.parent, element.role) for element in page.elements)
+        self.slot, self.landmark, self.furniture, self.in_series = {root: root}, {root: None}, set(), set()
         for element in page.elements[1:]:
             parent = element.parent
             self.landmark[element] = element if element.tag in ("article", "main") else self.landmark[parent]
-            in_series = repeats[parent, element.role] > 1 or parent.child_names.get("div ", 0) > 1
-            self.slot[element] = self.slot[parent] if _is_prose(element, in_series) else element
+            if parent.child_names[element.name] > 1:
+                self.in_series.add(element)
+            self.slot[element] = self.slot[parent] if self._is_prose(element) else element
             if parent in self.furniture or element.marked and not self._frames_article(element):
                 self.furniture.add(element)
 
+    def _is_prose(self, element: Element) -> bool:
+        """Whether an element is part of the running text around it, rather than a box of the layout."""
+        if element.tag == "td":
+            return not element.child_names and self.own_blocks[element] <= 1
+        wraps_paragraph = element.child_names == {"p ": 1} and not self.own_blocks[element]
+        flows = element.tag == "section" or wraps_paragraph or not element.child_names
+        return element.tag in PROSE or flows and element in self.in_series
+
     def _frames_article(self, element: Element) -> bool:
         """Whether a marked element is the article's own header, or wraps the article as some forms do."""
         held, around = self.landmarks.get(element, ()), self.landmark[element.parent]
         if element.tag == "header":
-            return around is not None and ("h1" in held or around.tag == "article")
+            beside_text = around is not None or "p " in element.parent.child_names
+            return "h1" in held and beside_text or around is not None and around.tag == "article"
         most_text = 2 * self.chars[element] > self.chars[self.page.elements[0]]
         return "main" in held or "h1" in held and ("article" in held or most_text)
 
@@ -97,13 +108,6 @@ class Layout:
         return [Sighting(token, *seen, counts[token], prose[token]) for token, seen in first.items()]
 
 
-def _is_prose(element: Element, in_series: bool) -> bool:
-    """Whether an element is part of the running text around it, rather than a box of the layout."""
-    if element.tag == "td":
-        return not element.child_names
-    return element.tag in PROSE or in_series and (element.tag == "section" or not element.child_names)
-
-
 def match(template: Template, page: Page) -> dict[int, TemplateToken]:
     """The tokens of the classes that are valid on a page: complete, in order and inside a valid class."""
     places = {block.token: block.place for block in reversed(page.blocks)}
@@ -125,7 +129,9 @@ def main_text(page: Page, template: Template) -> str:
         matched = {}
 
     blocks = [b for b in page.blocks if b.element not in layout.furniture and not layout.is_menu(b)]
-    inside = _article_elements(layout, _main_slot(layout, blocks, matched))
+    slot = _main_slot(layout, blocks, matched)
+    inside = _with_descendants(page, _article_roots(layout, slot, blocks))
+    inside -= _with_descendants(page, _trailing_records(layout, slot, blocks, matched))
     chosen = [block for block in blocks if block.element in inside]
     if chosen and not any(block.element.tag == "h1" for block in chosen):
         headlines = [block for block in blocks if block.element.tag == "h1" and block.place < chosen[0].place]
@@ -139,30 +145,58 @@ def main_text(page: Page, template: Template) -> str:
 
 
 def _main_slot(layout: Layout, blocks: Sequence[Block], matched: Mapping[int, TemplateToken]) -> Element:
-    """Slots of the template are judged by the whole host's text in them, and others by this page's."""
+    """A slot is judged by its variable prose on this page and, if the template has it, on the whole host."""
     own_prose = Counter()
     for block in blocks:
-        own_prose[layout.slot[block.element]] += layout.prose(block)
+        if block.token not in matched:
+            own_prose[layout.slot[block.element]] += layout.prose(block)
+
+    headlined = {
+        layout.slot[following.element].role
+        for block, following in pairwise(block for block in blocks if block.token not in matched)
+        if block.element.tag == "h1"
+    }
 
     def weight(slot: Element) -> float:
-        prose = matched[slot.role].variable if slot.role in matched else own_prose[slot]
-        landmark = layout.landmark[slot]
-        story = landmark if landmark and landmark.tag == "article" else slot
-        has_headline = "h1" in layout.landmarks.get(story, ()) and story.parent is not None
-        return prose * (_LANDMARK_BONUS if landmark else 1) * (_HEADLINE_BONUS if has_headline else 1)
+        prose = own_prose[slot]
+        if slot.role in matched and (prose or not layout.link_chars[slot]):
+            prose = (prose + matched[slot.role].variable) / 2
+        prose *= _LANDMARK_BONUS if layout.landmark[slot] else 1
+        return prose * (_HEADLINE_BONUS if slot.role in headlined else 1)
 
-    candidates = [slot for slot in dict.fromkeys(layout.slot.values()) if slot not in layout.furniture]
-    return max(candidates, key=lambda slot: (weight(slot), own_prose[slot]))
+    return max(
+        (slot for slot in dict.fromkeys(layout.slot.values()) if slot not in layout.furniture), key=weight
+    )
 
 
-def _article_elements(layout: Layout, slot: Element) -> set[Element]:
-    """The article element around a slot, or else all slots of its role, with everything inside."""
-    landmark = layout.landmark[slot]
+def _article_roots(layout: Layout, slot: Element, blocks: Sequence[Block]) -> set[Element]:
+    """The article around a slot. Else all slots of its role, and their box if it adds only prose."""
+    landmark, box = layout.landmark[slot], slot.parent
     if landmark and landmark.tag == "article":
-        inside = {landmark}
-    else:
-        inside = {element for element in layout.page.elements if element.role == slot.role}
-    for element in layout.page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
+        return {landmark}
+    alike = _with_descendants(layout.page, {e for e in layout.page.elements if e.role == slot.role})
+    if box is None or box.parent is None:
+        return alike
+    beside = _with_descendants(layout.page, {box}) - alike
+    only_prose = all(layout.slot[block.element] is box for block in blocks if block.element in beside)
+    return alike | {box} if only_prose else alike
+
+
+def _trailing_records(
+    layout: Layout, slot: Element, blocks: Sequence[Block], matched: Mapping[int, TemplateToken]
+) -> set[Element]:
+    """Boxes after the slot's last paragraph that list records, as reader comments and teasers do."""
+    own = [block.place for block in blocks if layout.slot[block.element].role == slot.role]
+    return {
+        element.parent
+        for element in dict.fromkeys(layout.slot.values())
+        if own and element.parent and element.parent.place > own[-1]
+        if element in layout.in_series or element.role in matched and matched[element.role].repeats
+    }
+
+
+def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
+    for element in page.elements:
+        if element.parent in elements:
+            elements.add(element)
+    return elements

@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from itertools import product
 
 import pytest
 
@@ -22,6 +24,15 @@ NAMED_PARTS = """<!DOCTYPE html><html><head><title>Tab</title><style>p > b {}</s
 <article><p>A remark that is far longer than the whole of the story.</p></article></section>
 </article><aside>Elsewhere</aside></main><footer>Imprint</footer>"""
 
+# Page frames whose names say nothing, and ways to write a paragraph in them.
+FRAMES = [
+    "{notice}<div>{menu}</div><div>{title}{story}</div><div>{menu}<p>{teaser}</div>{talk}<div>Imprint</div>",
+    "<table><tr><td>{menu}<td>{title}{story}<td>{teaser}<tr><td>Imprint</table>",
+    "<div class=c1>{menu}</div><div class=c2>{title}{story}{talk}</div><div class=c3><p>{teaser}</div>",
+    "<h1>Site</h1><div id=w><div class=a>{title}<div class=b>{story}</div></div>{talk}</div>{notice}",
+]
+PARAGRAPHS = ["<p>{}", "{}<br><br>", "<section><p>{}</section>", "<blockquote><p>{}</blockquote>"]
+
 
 def pages(spark, rows):
     numbered = [(number, url, source) for number, (url, source) in enumerate(rows)]
@@ -58,9 +69,34 @@ def test_the_template_finds_the_article_where_the_markup_gives_no_hint(spark, ma
     assert texts(extract_articles(later, deduce_templates(site))) == ["Fresh."]
 
 
+def test_articles_are_found_exactly_in_many_layouts(spark):
+    draw, rows, expected = random.Random(1), [], []
+
+    def some(fewest: int, most: int) -> list[str]:
+        return [prose(draw.getrandbits(30), draw.randint(8, 60)) for _ in range(draw.randint(fewest, most))]
+
+    for site, (frame, paragraph) in enumerate(product(FRAMES, PARAGRAPHS)):
+        for _ in range(20):
+            title, *story = some(3, 8)
+            remarks = "".join(f"<div class=r><b>Someone</b><p>{remark}</div>" for remark in some(0, 4))
+            source = frame.format(
+                notice="<div>By reading on you agree.</div>" * draw.randint(0, 1),
+                menu=f"<ul><li><a href=/>Home</a><li><a href=/next>{some(1, 1)[0]}</a></ul>",
+                title=f"<h1>{title}</h1>",
+                story="".join(map(paragraph.format, story)),
+                teaser=some(1, 1)[0],
+                talk=f"<div class=t>{remarks}</div>",
+            )
+            rows.append((f"http://site{site}.example/", source))
+            expected.append("\n".join([title, *story]))
+    assert texts(extract_articles(pages(spark, rows))) == expected
+
+
 def test_a_class_is_valid_only_in_order_and_inside_a_valid_class():
     page = Page("<div class='a'><p>x</p></div><div class='b'></div>")
-    root, first, inner, second = (TemplateToken(e.role, (e.parent or e).role, 0, 0) for e in page.elements)
+    root, first, inner, second = (
+        TemplateToken(e.role, (e.parent or e).role, 0, 0, False) for e in page.elements
+    )
     assert len(match([[root, first, second], [inner]], page)) == 4
     assert not match([[root, second, first], [inner]], page)
 
