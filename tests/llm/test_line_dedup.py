@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from riskloom.llm import queries, queries_sql
+from riskloom.llm import queries_sql
+from riskloom.llm.__main__ import main
 from riskloom.llm.line_dedup import MAX_FILTER_BYTES, drop_repeated_lines, twice_seen_filter
 from tests.llm.corpora import documents
 from tests.support import assert_matches_sql, rows_of
@@ -51,5 +52,6 @@ def test_very_long_texts_and_an_empty_table(spark):
     assert drop_repeated_lines(docs.limit(0)).isEmpty()
 
 
-def test_the_query_matches_its_sql(spark, corpus_dir):
-    assert_matches_sql(queries.line_dedup(spark, corpus_dir), queries_sql.LINES_KEPT, corpus_dir)
+def test_the_query_as_a_command_matches_its_sql(spark, corpus_dir, tmp_path):
+    main(["line_dedup", "--tables", corpus_dir, "--output", f"{tmp_path}/lines"], spark)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/lines"), queries_sql.LINES_KEPT, corpus_dir)
