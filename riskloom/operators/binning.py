@@ -5,7 +5,7 @@ distinct cuts below it. Null, NaN and infinite values are the missing bin. Rows
 distinct value first, and only the cuts and a row of totals per feature are broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from riskloom.operators.cleaning import FeatureColumns
 from riskloom.operators.ordering import running_totals
 from riskloom.runtime import run_concurrently
 from riskloom.schema import LABEL
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, working_tables
 
 BINS = 10
 MISSING_BIN = -1
@@ -24,6 +24,9 @@ MISSING_BIN = -1
 # An empty bin counts as this share, which keeps the stability index finite.
 _LEAST_SHARE = 0.0001
 
+_GROUP_SIZES = {"first": "count_if(is_first)", "second": "count_if(NOT is_first)"}
+_SUMMED_SIZES = {name: f"sum({name})" for name in _GROUP_SIZES}
+
 
 def information_values(cases: DataFrame, columns: FeatureColumns) -> DataFrame:
     """Each occupied bin's defaults, repaid loans and weight of evidence, and its feature's information value.
@@ -32,15 +35,16 @@ def information_values(cases: DataFrame, columns: FeatureColumns) -> DataFrame:
     Both measures are null if the cases lack a class.
     """
     numbers = {name: finite(f"CAST({quote(name)} AS float)") for name in columns.numerics}
-    packed = materialize(_packed(cases, columns.categories, numbers, f"{LABEL} = 1"))
-    labels, cut = run_concurrently(
-        cases.sparkSession,
-        lambda: _numbered_labels(_value_counts(packed, "labels", columns.categories)),
-        lambda: _cut_numbers(_value_counts(packed, "numbers", list(numbers)), "first + second"),
-    )
-    bins = materialize(labels.unionByName(cut, allowMissingColumns=True))
-
-    defaults, repaid = packed.selectExpr("count_if(is_first)", "count_if(NOT is_first)").first()
+    with working_tables(cases.sparkSession) as store:
+        packed = store(_packed(cases, columns.categories, numbers, is_first=f"{LABEL} = 1"))
+        labels, cut, (defaults, repaid) = run_concurrently(
+            cases.sparkSession,
+            lambda: _numbered_labels(_value_counts(packed, "labels", columns.categories), store),
+            lambda: _cut_numbers(_value_counts(packed, "numbers", list(numbers)), "first + second", store),
+            packed.selectExpr(*_GROUP_SIZES.values()).first,
+        )
+        bins = materialize(labels.unionByName(cut, allowMissingColumns=True))
+
     bad, good = f"try_divide(first + 0.5D, {defaults})", f"try_divide(second + 0.5D, {repaid})"
     weighed = extend(bins, {"woe": f"ln({good} / {bad})"})
     totals = aggregate(weighed, ["feature"], {"information_value": f"sum(({good} - {bad}) * woe)"})
@@ -57,16 +61,15 @@ def population_stability(train: DataFrame, messages: DataFrame, columns: Feature
     """
     numbers = {name: finite(quote(name)) for name in columns.numerics}
     trained = _packed(train, columns.categories, numbers, is_first="true")
-    packed = materialize(trained.union(_packed(messages, columns.categories, numbers, is_first="false")))
-    label_bin = {
-        "bin": f"IF(value IS NULL, {MISSING_BIN}L, 0L)",
-        "label": "IF(first > 0, value, NULL)",
-    }
-    labels = extend(_value_counts(packed, "labels", columns.categories), label_bin)
-    labels = aggregate(labels, ["feature", *label_bin], {"first": "sum(first)", "second": "sum(second)"})
-    cut = _cut_numbers(_value_counts(packed, "numbers", list(numbers)), "first")
+    label_bin = {"bin": f"IF(value IS NULL, {MISSING_BIN}L, 0L)", "label": "IF(first > 0, value, NULL)"}
+    with working_tables(train.sparkSession) as store:
+        packed = store(trained.union(_packed(messages, columns.categories, numbers, is_first="false")))
+        labels = extend(_value_counts(packed, "labels", columns.categories), label_bin)
+        labels = aggregate(labels, ["feature", *label_bin], _SUMMED_SIZES)
+        cut = _cut_numbers(_value_counts(packed, "numbers", list(numbers)), "first", store)
+        bins = materialize(labels.unionByName(cut, allowMissingColumns=True))
+        train_rows, message_rows = packed.selectExpr(*_GROUP_SIZES.values()).first()
 
-    train_rows, message_rows = packed.selectExpr("count_if(is_first)", "count_if(NOT is_first)").first()
     p = f"greatest(first / {train_rows}, {literal(_LEAST_SHARE)})"
     q = f"greatest(second / {message_rows}, {literal(_LEAST_SHARE)})"
     report = {
@@ -78,7 +81,6 @@ def population_stability(train: DataFrame, messages: DataFrame, columns: Feature
         "psi": f"sum(({q} - {p}) * ln({q} / {p}))" if train_rows and message_rows else "CAST(NULL AS double)",
     }
     features = literal_table(train.sparkSession, {"feature": "string"}, zip([*columns.categories, *numbers]))
-    bins = labels.unionByName(cut, allowMissingColumns=True)
     return aggregate(bins.unionByName(features, allowMissingColumns=True), ["feature"], report)
 
 
@@ -97,21 +99,21 @@ def _packed(
 def _value_counts(packed: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """How many rows of the ``first`` and ``second`` group have each ``value`` of each ``feature``."""
     cells = packed.selectExpr("is_first", f"posexplode({column}) AS (slot, value)")
-    sides = {"first": "count_if(is_first)", "second": "count_if(NOT is_first)"}
     feature = {"feature": f"CAST({array(map(literal, names))}[slot] AS string)"}
-    return project(aggregate(cells, ["slot", "value"], sides), ["value", *sides], feature)
+    return project(aggregate(cells, ["slot", "value"], _GROUP_SIZES), ["value", *_GROUP_SIZES], feature)
 
 
-def _numbered_labels(counts: DataFrame) -> DataFrame:
-    ranked = running_totals(extend(counts, {"n": "bigint(value IS NOT NULL)"}), ["n"], ["value"], ["feature"])
+def _numbered_labels(counts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    labels = extend(counts, {"n": "bigint(value IS NOT NULL)"})
+    ranked = running_totals(labels, ["n"], ["value"], ["feature"], store)
     return project(ranked, ["feature", "first", "second"], {"bin": "n_so_far - 1", "label": "value"})
 
 
-def _cut_numbers(counts: DataFrame, deciding_rows: str) -> DataFrame:
+def _cut_numbers(counts: DataFrame, deciding_rows: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The counts and ``max_value`` per ``bin``, cut at the deciles of the rows that an expression counts."""
-    counts = materialize(counts)
+    counts = store(counts)
     deciding = extend(counts, {"n": deciding_rows}).where("value IS NOT NULL AND n > 0")
-    ranked = running_totals(deciding.select("feature", "value", "n"), ["n"], ["value"], ["feature"])
+    ranked = running_totals(deciding.select("feature", "value", "n"), ["n"], ["value"], ["feature"], store)
     holds_rank = f"(k * n_total + {BINS - 1}) DIV {BINS} BETWEEN n_so_far - n + 1 AND n_so_far"
     at_cuts = ranked.where(f"exists(sequence(1, {BINS - 1}), k -> {holds_rank})")
     cuts = aggregate(at_cuts, ["feature"], {"cuts": "collect_list(value)"})
@@ -119,5 +121,4 @@ def _cut_numbers(counts: DataFrame, deciding_rows: str) -> DataFrame:
     cuts_below = "coalesce(array_size(filter(cuts, cut -> cut < value)), 0)"
     placed = counts.join(F.broadcast(cuts), "feature", "left")
     binned = extend(placed, {"bin": f"bigint(IF(value IS NULL, {MISSING_BIN}, {cuts_below}))"})
-    totals = {"first": "sum(first)", "second": "sum(second)", "max_value": "max(value)"}
-    return aggregate(binned, ["feature", "bin"], totals)
+    return aggregate(binned, ["feature", "bin"], {**_SUMMED_SIZES, "max_value": "max(value)"})

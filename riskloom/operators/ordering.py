@@ -5,7 +5,7 @@ ROC curve, or a pooled account with a third of the scores. So a group is cut int
 the window runs within each slice, and a few summary rows per slice carry the rest across.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +46,18 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, amounts: Sequence[str], order: Sequence[str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    amounts: Sequence[str],
+    order: Sequence[str],
+    groups: Sequence[str] = (),
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group.
 
-    ``order`` lists expressions that sort ascending and tell the rows of a group apart.
+    ``order`` lists expressions that sort ascending and tell the rows of a group apart. The result
+    reads a sliced copy of the rows, which ``store`` keeps.
     """
-    sliced = materialize(with_slices(rows, [*groups, *order]))
+    sliced = store(with_slices(rows, [*groups, *order]))
     part = [*groups, SLICE]
 
     carried = {"_slices": f"count(*) {over(groups)}"}

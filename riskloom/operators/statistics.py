@@ -13,8 +13,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.numbers import finite
-from riskloom.functions.sql import aggregate, array, extend, literal, project, quote
+from riskloom.functions.sql import aggregate, array, literal, project, quote
 from riskloom.operators.ordering import over, running_totals
+from riskloom.sources.scratch import working_tables
 
 # An approximate median is off by at most this share of the rows.
 RANK_ERROR = 0.0005
@@ -152,7 +153,8 @@ def _middle_values(rows: DataFrame, values: Mapping[str, str]) -> dict[str, floa
     if not values:
         return {}
     counts = aggregate(_stacked(rows, values.values()), ["slot", "value"], {"n": "count(*)"})
-    ranked = extend(running_totals(counts, ["n"], ["value"], ["slot"]), {"earlier": "n_so_far - n"})
-    middle = ranked.where("2 * earlier <= n_total AND 2 * n_so_far >= n_total")
     names = list(values)
-    return {names[slot]: median for slot, median in middle.groupBy("slot").avg("value").collect()}
+    with working_tables(rows.sparkSession) as store:
+        ranked = running_totals(counts, ["n"], ["value"], ["slot"], store)
+        middle = ranked.where("2 * (n_so_far - n) <= n_total AND 2 * n_so_far >= n_total")
+        return {names[slot]: median for slot, median in middle.groupBy("slot").avg("value").collect()}

@@ -18,7 +18,7 @@ from riskloom.operators.history import BLOCK_COUNT, HistoryTables, enrich, featu
 from riskloom.runtime import map_concurrently, run_concurrently
 from riskloom.schema import ID, LABEL, SCORE
 from riskloom.sources.csv_files import read_csv
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, working_tables
 from riskloom.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -106,8 +106,9 @@ def score_book(
     rows = Book(drop_unlabelled(book.train), book.test).stacked()
     if history:
         rows = enrich(rows, feature_blocks(history))
-    scores = materialize(model.score(rows).select(DATASET, ID, LABEL, SCORE))
-    tables.overwrite(Book(scores.where(f"{DATASET} = 'train'"), scores.where(f"{DATASET} = 'test'")))
+    with working_tables(rows.sparkSession) as store:
+        scores = store(model.score(rows).select(DATASET, ID, LABEL, SCORE))
+        tables.overwrite(Book(scores.where(f"{DATASET} = 'train'"), scores.where(f"{DATASET} = 'test'")))
 
 
 def preview(spark: SparkSession, table: Table, rows: int = 20) -> DataFrame:

@@ -12,14 +12,15 @@ from riskloom.operators.scores import score_report
 from riskloom.schema import ARRIVAL_ORDER, ID
 from riskloom.sources.keyed_table import Store
 from riskloom.sources.score_stores import ScoreSource, id_table
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import working_tables
 from riskloom.sources.tables import Table
 
 
 def store_history(history: HistoryTables, table: Table) -> None:
     """Replace the table of history features, sorted by id so that a micro-batch reads little."""
-    features = materialize(history_features(history))
-    table.overwrite(features.repartitionByRange(ID).sortWithinPartitions(ID))
+    features = history_features(history)
+    with working_tables(features.sparkSession) as store:
+        table.overwrite(store(features).repartitionByRange(ID).sortWithinPartitions(ID))
 
 
 def look_up(spark: SparkSession, store: ScoreSource, applicants: int | DataFrame) -> DataFrame:

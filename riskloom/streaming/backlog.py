@@ -44,10 +44,10 @@ def work_off(backlog: DataFrame, deliver: Deliver, runner: StreamRunner, batch_c
     order, and its rate source hands out and checkpoints those numbers. A restart resumes if it is
     given the same backlog.
     """
-    spark = backlog.sparkSession
-    numbered = running_totals(extend(backlog, {"_n": "1L"}), ["_n"], ["msg_offset", "msg_partition"])
-    placed = project(numbered, backlog.columns, {"_place": "_n_so_far - 1"})
+    spark, order = backlog.sparkSession, ["msg_offset", "msg_partition"]
     with working_tables(spark) as store:
+        numbered = running_totals(extend(backlog, {"_n": "1L"}), ["_n"], order, store=store)
+        placed = project(numbered, backlog.columns, {"_place": "_n_so_far - 1"})
         queue = store(placed.sortWithinPartitions("_place"))
         size = queue.count()
 
