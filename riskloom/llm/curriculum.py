@@ -32,8 +32,9 @@ def assign_positions(
     the seed, not on their partitioning.
 
     Null is a source like any other, and a null id an id like any other. Null and blank texts, and
-    sources without a schedule, get no position. Repeated rows count separately. Schedule rows with
-    a null are ignored and a negative weight is zero. An empty table gives an empty result.
+    sources without a schedule, get no position. Repeated rows count separately, and a very long text
+    is read only if the target reaches its middle. Schedule rows with a null time or weight are ignored,
+    as are other columns, and a negative weight is zero. An empty table gives an empty result.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = materialize(docs.select("doc_id", _origin(), _draw(seed), size.alias("size")))
@@ -61,7 +62,8 @@ def training_order(
     """The mix that :func:`assign_positions` plans: the rows of ``docs``, once for each time they are read.
 
     They are range-sorted by position, so that writing them gives files to be read in name order.
-    Of rows that agree in id, source and text, one stands in for all.
+    A tie goes to the smaller id. All columns are kept, whatever their names. Of rows that agree in id,
+    source and text, one stands in for all.
     """
     plan = assign_positions(docs, schedule, budget_share, max_epochs, seed)
     reads = plan.select(F.struct("doc_id", "draw").alias("key"), F.explode("positions").alias("position"))

@@ -97,7 +97,8 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     Null or empty html, and a page without an article, give an empty text. A page without a URL or
     on a host with too few pages has no template, so its own text chooses the slot, and a tie goes to
     the first. A host with only copies of one article keeps it. Each row is extracted whole, repeated
-    or not, ids are only passed through, and an empty table gives an empty result.
+    or not. Ids are only passed through, other columns are ignored, and an empty table gives an empty
+    result.
     """
     templates = deduce_templates(pages) if templates is None else templates
 

@@ -130,7 +130,7 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line. Rows that share an id count as one document, so they
     take no lines from each other. Rows without an id neither lose lines nor cause any loss. Texts
-    may be of any length, and an empty table gives an empty result.
+    may be of any length, other columns are ignored, and an empty table gives an empty result.
     """
     # The version tells apart different texts under one id, whose line numbers must not be mixed up.
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))

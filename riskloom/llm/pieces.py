@@ -37,7 +37,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, also_decode: bool = Fal
 
     Rows are encoded one by one with no shuffle, so repeated rows and null ids pass through and an
     empty table gives an empty result. A null or empty text has no ids. Of merges with equal scores
-    the leftmost comes first. Texts and words may be of any length.
+    the leftmost comes first. Texts and words may be of any length, and other columns are ignored.
     """
 
     def encode_texts(batches: Batches) -> Iterator[Columns]:

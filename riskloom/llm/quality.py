@@ -16,10 +16,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import uniform
 from riskloom.functions.sql import ddl, literal
 from riskloom.llm.batches import Batches, Columns, as_bytes, map_batches, slices
 from riskloom.llm.documents import keep_documents, texts_of
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, working_tables
 
 KEEP_FROM = 0.7
 
@@ -155,23 +156,20 @@ def score_quality(
     the text is an input of a score. The lowest ``drop_share`` of the whole corpus goes; by default,
     that share which best separates all labels. Scores are shifted so that the cut is at ``KEEP_FROM``.
 
-    Null and empty texts are scored like any other. Equal texts get equal scores, so ties at the cut
-    all stay. Null labels are ignored, a repeated label counts with its lowest value, and rows without
-    an id are unlabelled. Without two different labels every row is kept. An empty table gives an
-    empty result.
+    Null, empty and very long texts are scored like any other. Repeated rows each count and get equal
+    scores, and ties at the cut all stay. Null labels are ignored, a repeated label counts with its
+    lowest value, and rows without an id are unlabelled. Without two different labels every row is
+    kept. Other columns are ignored, and an empty table gives an empty result.
     """
     features = materialize(text_features(docs))
     known = labels.select("doc_id", "quality").dropna()
     grades = known.groupBy("doc_id").agg(F.min("quality").alias("grade"))
-    graded = features.join(grades, "doc_id", "left")
-
-    in_random_order = graded.where("grade IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(seed)), *FEATURES)
-    sample = in_random_order.limit(max_labelled_rows).select("grade", *FEATURES).toArrow()
-    sample_grades, *columns = (column.to_numpy().astype(float) for column in sample.columns)
-    ranker = fit_ranker(np.column_stack(columns), *preference_pairs(sample_grades, seed))
-
-    cut = _quantile_cut(graded.withColumn("merit", ranker.merit()), drop_share)
-    score = 1 / (1 + F.exp(cut - ranker.merit()) * (1 / KEEP_FROM - 1))
+    with working_tables(docs.sparkSession) as store:
+        labelled = store(features.join(grades, "doc_id"))
+        merit = _fit_on_sample(labelled, max_labelled_rows, seed).merit()
+        both = features.unionByName(labelled, allowMissingColumns=True)
+        cut = _quantile_cut(both.select(merit.alias("merit"), "grade"), drop_share)
+    score = 1 / (1 + F.exp(cut - merit) * (1 / KEEP_FROM - 1))
     return features.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= KEEP_FROM)
 
 
@@ -180,11 +178,23 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, drop_share: float | Non
     return keep_documents(docs, score_quality(docs, labels, drop_share))
 
 
+def _fit_on_sample(labelled: DataFrame, max_rows: int, seed: int) -> Ranker:
+    drawn = labelled.withColumn("draw", F.expr(uniform("doc_id", seed)))
+    # Thinning first keeps the task that picks the sample small, however many labels there are.
+    thinned = drawn.where(F.col("draw") * labelled.count() < 2 * max_rows)
+    sample = thinned.orderBy("draw", *FEATURES).limit(max_rows).select("grade", *FEATURES).toArrow()
+    grades, *columns = (column.to_numpy().astype(float) for column in sample.columns)
+    return fit_ranker(np.column_stack(columns), *preference_pairs(grades, seed))
+
+
 def _quantile_cut(ranked: DataFrame, drop_share: float | None) -> float:
-    """The merit below which ``drop_share`` of all rows lie, or as near below that as ties allow."""
+    """The merit below which ``drop_share`` of the corpus lies, or as near below that as ties allow.
+
+    ``ranked`` has every row of the corpus without a ``grade``, and the labelled ones again with theirs.
+    """
     clipped = F.greatest(F.lit(-_MERIT_LIMIT), F.least(F.lit(_MERIT_LIMIT), "merit"))
     histogram = ranked.groupBy(F.floor(clipped * _BINS_PER_UNIT)).agg(
-        F.count("*"), F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") <= 0)
+        F.count_if(F.isnull("grade")), F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") <= 0)
     )
     bins, rows, good, bad = np.array(sorted(histogram.collect()), float).reshape(-1, 4).T
     if len(bins) < 2:

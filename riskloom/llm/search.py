@@ -55,6 +55,7 @@ def top_k(
     A row takes no part if its id, its vector or a component is null, NaN or infinite. A repeated
     id counts once, with its greatest vector. Shorter vectors, also empty ones, are padded with
     zeros. A query with fewer than ``k`` candidates returns them all, so an empty table gives no rows.
+    Other columns are ignored.
     """
     if k < 1 or metric not in ("inner_product", "squared_distance"):
         raise ValueError("k must be positive and the metric inner_product or squared_distance")

@@ -62,7 +62,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     A text with fewer words than a shingle is one shingle. Null and blank texts have fingerprint
     zero and link like any other. A tied vote leaves a bit unset. Rows that share an id count as one
     document. A row without an id gets its fingerprint, links nothing and has a null component.
-    Texts may be of any length, and an empty table gives an empty result.
+    Texts may be of any length, other columns are ignored, and an empty table gives an empty result.
     """
     return group_fingerprints(materialize(fingerprints(docs, shingle_words)), max_distance)
 

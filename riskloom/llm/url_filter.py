@@ -67,7 +67,7 @@ def judge_urls(
 
     A null or malformed URL has an empty host and path, and that host is judged like any other. Null
     outcomes are ignored, and without any the prior allows every page. Repeated rows each count, ids
-    are only passed through, and an empty table gives an empty result.
+    are only passed through, other columns are ignored, and an empty table gives an empty result.
     """
     url = F.col("url")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
