@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
-they were given, whatever their names. Null and empty texts, ties, repeated rows and empty tables get
-the results that each stage's operator states.
+they were given, whatever their names. Every stage reads whole texts of any length, counts a null text
+as empty, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,42 @@ from riskloom.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker, trained on the folder's labels, puts below the cut."""
+    """Drop the documents that a ranker, trained on the folder's labels, puts below the cut.
+
+    Repeated rows share their verdict, and ties at the cut stay.
+    """
     return drop_low_quality(docs, training_labels(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the documents that are equal but for white space."""
+    """Keep the longest of the documents that are equal but for white space.
+
+    A tie goes to the smallest id, and a repeated row stays once. All blank texts are one group.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents with linked SimHash fingerprints."""
+    """Keep the smallest id of each group of documents with linked SimHash fingerprints.
+
+    A repeated row stays once, and rows without an id stay. All blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents to meet the sources' weights, and sort them into training order."""
+    """Leave out or repeat documents to meet the sources' weights, and sort them into training order.
+
+    Null is a source of its own, repeated rows count separately, and blank texts are left out.
+    """
     return training_order(docs, ramp_schedule(docs), budget_share=1.0, max_epochs=3)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, with their count and digests of them and of their decoding."""
+    """Each row's token ``ids``, with their count and digests of them and of their decoding.
+
+    A document that the mix repeats is here as often. An empty text has no ids.
+    """
     return with_piece_digests(encode_documents(docs, production_piece_model(), also_decode=True))
 
 
