@@ -29,8 +29,8 @@ def look_up(spark: SparkSession, store: ScoreSource, applicants: int | DataFrame
     An applicant without a readable score is a row with ``found`` false. A store that cannot be
     read is an error.
     """
-    wanted = applicants if isinstance(applicants, int) else applicants.select(ID).distinct()
-    return score_report(id_table(spark, wanted).join(store.scores(spark, wanted), ID, "left"))
+    wanted = id_table(spark, applicants).select(ID).distinct()
+    return score_report(wanted.join(store.scores(spark, applicants), ID, "left"))
 
 
 def last_applications(messages: DataFrame) -> DataFrame:

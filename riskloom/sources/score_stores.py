@@ -21,7 +21,7 @@ from riskloom.sources.tables import MicroBatch, ParquetLog, Table
 class ScoreSource(Protocol):
     """A store that answers lookups with the id, the score and ``ts_text``, one row per id.
 
-    ``applicants`` is one id or a table of distinct ids.
+    ``applicants`` is one id or a table of ids.
     """
 
     def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame: ...
@@ -70,7 +70,7 @@ class CellStore:
         deliver_puts(encode_score_cells(latest), CELLS, self.connect, batch_size=self.batch_size)
 
     def scores(self, spark: SparkSession, applicants: int | DataFrame) -> DataFrame:
-        keys = _row_keys(spark, applicants)
+        keys = _row_keys(spark, applicants).distinct()
         return parse_score_cells(fetch_cells(keys, CELLS, self.connect, self.batch_size))
 
 
