@@ -38,7 +38,7 @@ def mixed(spark):
 def test_graded_preferences_are_recovered_from_pairs():
     features = np.random.default_rng(1).normal(7, size=(2000, len(FEATURES)))
     merit = 2 * features[:, 0] - features[:, 1]
-    grades = np.digitize(merit, [-2, 0, 2])
+    grades = np.digitize(merit - merit.mean(), [-2, 0, 2])
     winners, losers = preference_pairs(grades)
     assert (grades[winners] > grades[losers]).all() and len(winners) <= 16 * len(grades)
     ranker = fit_ranker(features, winners, losers)
