@@ -1,3 +1,5 @@
+"""Article extraction. The pages and sites here are made up for the tests."""
+
 import html
 import random
 import re

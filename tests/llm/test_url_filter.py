@@ -1,3 +1,5 @@
+"""URL rules and host reputations. The addresses and user names here are made up for the tests."""
+
 import numpy as np
 import pytest
 
