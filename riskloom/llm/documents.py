@@ -1,5 +1,7 @@
 """Conventions on documents that the operators share."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def is_held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text falls in a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -2,10 +2,10 @@
 
 1. The 8-byte hashes of all lines are dealt into shards. Each shard streams them through a
    once-seen filter, and a hash that is already in it goes into the twice-seen filter.
-2. Only the twice-seen filter is broadcast. Lines that it knows are suspected repeats.
-3. Only suspects are shuffled with their text, which confirms them and finds their first document.
-4. The numbers of the lost lines are joined to the documents. Spark broadcasts them if they are few,
-   and otherwise this moves each document once.
+2. Lines that the twice-seen filter knows are suspected repeats. It is broadcast to them if it is small
+   enough, and otherwise joined with their hashes.
+3. Only suspects are shuffled by their text, which confirms them and finds their first document.
+4. The numbers of the lost lines are joined to the documents, which moves each of those at most once.
 
 A filter can only err towards suspicion, so its size affects the cost and never the result.
 """
@@ -23,44 +23,66 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Batches, Columns, as_bytes, map_batches, slices
-from riskloom.llm.documents import texts_of
-from riskloom.sources.scratch import materialize, working_tables
+from riskloom.functions.sql import aggregate
+from riskloom.llm.batches import Batches, Columns, as_bytes, as_lists, map_batches, slices
+from riskloom.llm.documents import WHITE_SPACE, lower_ascii, texts_of
+from riskloom.operators.joins import join_totals
+from riskloom.sources.scratch import materialize
 
-MAX_FILTER_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 64 << 20
+
+_OWNER = "struct<doc_id: long, version: long>"
+_LINE = f"owner {_OWNER}, line int"
 
 _HASHES_PER_SHARD = 4_000_000
 _BITS_SET_PER_HASH = 4
-# Hashes per 64-bit word. Few lines repeat, so the twice-seen filter can be much smaller.
-_ONCE_LOAD, _TWICE_LOAD = 2, 16
+# Hashes per 64-bit word. Few lines repeat, so the twice-seen filter can be much smaller, and it
+# may be squeezed further if that lets it be broadcast.
+_ONCE_LOAD, _TWICE_LOAD, _SQUEEZED_LOAD = 2, 16, 128
 
 
-class BloomFilter:
-    """A filter in which each hash sets a few bits of one 64-bit word.
+def _locate(hashes: np.ndarray, shards: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit word that stands for each hash in a filter of so many shards, and its few bits there."""
+    # Mixing makes word and bits independent of the shard, which is taken from the plain hash.
+    mixed = (hashes ^ hashes >> 32) * 0x9E3779B97F4A7C15
+    masks = np.zeros_like(hashes)
+    for number in range(_BITS_SET_PER_HASH):
+        masks |= np.uint64(1) << (mixed >> (58 - 6 * number) & 63)
+    words = hashes % shards * width + (mixed >> 8 & 0xFFFFFFFF) % width
+    return words.view(np.int64), masks.view(np.int64)
 
-    It has a row of words for each shard, so that shards can be built apart and stacked.
-    """
 
-    def __init__(self, words: np.ndarray):
-        self.words = words
+class BloomFilter:
+    """A blocked Bloom filter. Its shards lie side by side in ``words``, so they can be built apart."""
 
-    def _locate(self, hashes: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-        shards, width = self.words.shape
-        # Mixing makes word and bits independent of the shard, which is taken from the plain hash.
-        mixed = (hashes ^ hashes >> 32) * 0x9E3779B97F4A7C15
-        masks = np.zeros_like(hashes)
-        for number in range(_BITS_SET_PER_HASH):
-            masks |= np.uint64(1) << (mixed >> (58 - 6 * number) & 63)
-        return (hashes % shards, (mixed >> 8 & 0xFFFFFFFF) % width), masks
+    def __init__(self, words: np.ndarray, shards: int = 1):
+        self.words, self._shape = words, (shards, len(words) // shards)
 
     def add(self, hashes: np.ndarray) -> None:
-        np.bitwise_or.at(self.words, *self._locate(hashes))
+        np.bitwise_or.at(self.words, *_locate(hashes, *self._shape))
 
     def might_hold(self, hashes: np.ndarray) -> np.ndarray:
-        where, masks = self._locate(hashes)
+        where, masks = _locate(hashes, *self._shape)
         return self.words[where] & masks == masks
 
 
+class ShardedFilter(NamedTuple):
+    """A filter of any size, as a ``table`` with the ``words`` of each ``shard`` that has any hash."""
+
+    table: DataFrame
+    shards: int
+    width: int
+
+    @property
+    def size(self) -> int:
+        return 8 * self.shards * self.width
+
+    def fetch_words(self) -> np.ndarray:
+        found, words = self.table.toArrow(), np.zeros((self.shards, self.width), np.int64)
+        words[found["shard"].to_numpy()] = pc.list_flatten(found["words"]).to_numpy().reshape(-1, self.width)
+        return words.ravel()
+
+
 class _Lines(NamedTuple):
     """The lines of a batch that are long enough to be dropped."""
 
@@ -81,10 +103,12 @@ def _long_lines(texts: pa.Array, min_chars: int) -> _Lines:
     return _Lines(row[long], number[long], keys, hashes)
 
 
-def twice_seen_filter(texts: DataFrame, min_chars: int, max_bytes: int) -> BloomFilter:
-    """A filter of at most ``max_bytes`` that holds every line key which occurs more than once."""
+def twice_seen_filter(texts: DataFrame, min_chars: int, preferred_bytes: int) -> ShardedFilter:
+    """A filter that holds every line key which occurs more than once."""
     lines = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1
-    words = max(1, min(lines // _TWICE_LOAD, max_bytes // 8))
+    words = math.ceil(lines / _TWICE_LOAD)
+    if lines <= preferred_bytes // 8 * _SQUEEZED_LOAD:
+        words = min(words, preferred_bytes // 8)
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = min(words, max(tasks, math.ceil(lines / _HASHES_PER_SHARD)))
     once_width = math.ceil(min(lines / shards, _HASHES_PER_SHARD) / _ONCE_LOAD)
@@ -103,24 +127,57 @@ def twice_seen_filter(texts: DataFrame, min_chars: int, max_bytes: int) -> Bloom
     def fill_filters(batches: Batches) -> Iterator[Columns]:
         parcels = (row for part in slices(batches, "hashes") for row in part.to_pylist())
         for shard, own in groupby(parcels, itemgetter("shard")):
-            once = BloomFilter(np.zeros((1, once_width), np.uint64))
-            twice = BloomFilter(np.zeros((1, twice_width), np.uint64))
+            once = BloomFilter(np.zeros(once_width, np.int64))
+            twice = BloomFilter(np.zeros(twice_width, np.int64))
             for parcel in own:
                 hashes, counts = np.unique(np.frombuffer(parcel["hashes"], np.uint64), return_counts=True)
                 twice.add(hashes[(counts > 1) | once.might_hold(hashes)])
                 once.add(hashes)
-            yield [shard], [twice.words.tobytes()]
+            yield [shard], as_lists(twice.words, [twice_width])
 
     dealt = map_batches(texts.select("text"), deal_hashes, "shard long, hashes binary")
     by_shard = dealt.repartition("shard").sortWithinPartitions("shard")
-    stacked = np.zeros((shards, twice_width), np.uint64)
-    for shard, bits in map_batches(by_shard, fill_filters, "shard long, words binary").collect():
-        stacked[shard] = np.frombuffer(bits, np.uint64)
-    return BloomFilter(stacked)
+    table = map_batches(by_shard, fill_filters, "shard long, words array<long>")
+    return ShardedFilter(table, shards, twice_width)
+
+
+def _suspects_by_broadcast(texts: DataFrame, twice: ShardedFilter, min_chars: int) -> DataFrame:
+    shared_words, shards = texts.sparkSession.sparkContext.broadcast(twice.fetch_words()), twice.shards
+
+    def pick_suspects(batches: Batches) -> Iterator[Columns]:
+        own_copy = BloomFilter(shared_words.value, shards)
+        for part in slices(batches):
+            lines = _long_lines(part["text"], min_chars)
+            hit = own_copy.might_hold(lines.hash)
+            yield part["owner"].take(lines.row[hit]), lines.number[hit], lines.key.filter(hit)
+
+    suspects = materialize(map_batches(texts, pick_suspects, f"{_LINE}, key string"))
+    shared_words.unpersist()
+    return suspects
+
+
+def _suspects_by_join(texts: DataFrame, twice: ShardedFilter, min_chars: int) -> DataFrame:
+    """Spark shuffles the texts only once for this join and for the one that drops their lines."""
+    shards, width = twice.shards, twice.width
+
+    def locate_lines(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches):
+            lines = _long_lines(part["text"], min_chars)
+            yield part["owner"].take(lines.row), lines.number, *_locate(lines.hash, shards, width)
+
+    words = twice.table.selectExpr("shard", "posexplode(words) AS (place, bits)").where("bits != 0")
+    words = words.selectExpr(f"shard * {width} + place AS word", "bits")
+    hits = map_batches(texts, locate_lines, f"{_LINE}, word long, mask long").join(words, "word")
+    listed = hits.where("bits & mask = mask").groupBy("owner").agg(F.collect_set("line").alias("suspected"))
+
+    split = texts.join(listed, "owner", "left").withColumn("lines", F.split("text", "\n"))
+    chosen = F.inline(F.expr("transform(suspected, line -> struct(line, lines[line] AS sent))"))
+    key = lower_ascii(F.btrim(F.coalesce("sent", F.lit("")), F.lit(WHITE_SPACE)))
+    return split.select("owner", chosen).select("owner", "line", key.alias("key"))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = MAX_FILTER_BYTES
+    docs: DataFrame, min_chars: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, ``n_lines`` before dropping and ``n_dropped``.
 
@@ -133,32 +190,21 @@ def drop_repeated_lines(
     may be of any length, other columns are ignored, and an empty table gives an empty result.
     """
     # The version tells apart different texts under one id, whose line numbers must not be mixed up.
-    texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
-    spark = docs.sparkSession
-    shared_words = spark.sparkContext.broadcast(twice_seen_filter(texts, min_chars, max_filter_bytes).words)
+    owner = F.struct("doc_id", F.xxhash64("text")).cast(_OWNER)
+    texts = texts_of(docs).select(owner.alias("owner"), "text")
+    twice = twice_seen_filter(texts, min_chars, max_broadcast_bytes)
+    find_suspects = _suspects_by_broadcast if twice.size <= max_broadcast_bytes else _suspects_by_join
+    suspects = find_suspects(texts, twice, min_chars)
 
-    def suspected_lines(batches: Batches) -> Iterator[Columns]:
-        twice = BloomFilter(shared_words.value)
-        for part in slices(batches):
-            lines = _long_lines(part["text"], min_chars)
-            hit = twice.might_hold(lines.hash)
-            owners = part.select(["doc_id", "version"]).take(lines.row[hit])
-            yield *owners.columns, lines.number[hit], lines.key.filter(hit)
-
-    suspected = map_batches(texts, suspected_lines, "doc_id long, version long, line int, key string")
-    with working_tables(spark) as store:
-        suspects = store(suspected)
-        spans = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        confirmed = store(spans.where("first < last").drop("last"))
-        later = suspects.join(confirmed, "key").where("doc_id > first")
-        losses = materialize(later.groupBy("doc_id", "version").agg(F.collect_set("line").alias("lost")))
-    shared_words.unpersist()
+    spans = aggregate(suspects, ["key"], {"first": "min(owner.doc_id)", "last": "max(owner.doc_id)"})
+    confirmed = join_totals(suspects, spans.where("first < last"), "key")
+    losses = aggregate(confirmed, ["owner"], {"lost": "collect_set(IF(owner.doc_id > first, line, NULL))"})
 
-    split = texts.join(losses, ["doc_id", "version"], "left").withColumn("lines", F.split("text", "\n"))
+    split = texts.join(losses, "owner", "left").withColumn("lines", F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
     shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     return split.select(
-        "doc_id",
+        "owner.doc_id",
         F.when(F.col("lost").isNull(), F.col("text")).otherwise(shortened).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.array_size("lost"), F.lit(0)).cast("long").alias("n_dropped"),

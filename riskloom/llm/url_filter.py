@@ -6,7 +6,6 @@ towards the whole crawl's. The strength of each prior is estimated from how much
 level really differ. A host is blocked if even a low bound of its posterior rate is too high.
 """
 
-import string
 from collections.abc import Sequence
 from statistics import NormalDist
 from typing import Literal, NamedTuple
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate
+from riskloom.llm.documents import lower_ascii
 from riskloom.sources.scratch import materialize, working_tables
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
@@ -42,8 +42,7 @@ class Rule(NamedTuple):
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1))
 
 
 def url_path(url: Column) -> Column:

@@ -1,16 +1,19 @@
+import re
+
 import numpy as np
 import pytest
 import xxhash
 
 from riskloom.llm import queries_sql
 from riskloom.llm.__main__ import main
-from riskloom.llm.line_dedup import MAX_FILTER_BYTES, drop_repeated_lines, twice_seen_filter
+from riskloom.llm.line_dedup import MAX_BROADCAST_BYTES, BloomFilter, drop_repeated_lines, twice_seen_filter
+from riskloom.sources.tables import read_table
 from tests.llm.corpora import documents
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 
-@pytest.mark.parametrize("max_filter_bytes", [MAX_FILTER_BYTES, 8], ids=["roomy", "saturated"])
-def test_lines_stay_only_in_their_first_document(spark, many_tasks, max_filter_bytes):
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 8, 0], ids=["roomy", "squeezed", "joined"])
+def test_lines_stay_only_in_their_first_document(spark, many_tasks, limit):
     rows = [
         (5, "Shared line one\nshort\nShared line one"),
         (7, " \tSHARED LINE ONE\r\nshort\nonly here, twice\nonly here, twice\nÉcole publique\n"),
@@ -23,7 +26,7 @@ def test_lines_stay_only_in_their_first_document(spark, many_tasks, max_filter_b
         (12, ""),
         (None, "shared line one\nonly here, twice"),
     ]
-    assert rows_of(drop_repeated_lines(documents(spark, rows), max_filter_bytes=max_filter_bytes)) == [
+    assert rows_of(drop_repeated_lines(documents(spark, rows), max_broadcast_bytes=limit)) == [
         (None, rows[-1][1], 2, 0),
         (5, rows[0][1], 3, 0),
         (7, "short\nonly here, twice\nonly here, twice\nÉcole publique\n", 6, 1),
@@ -40,16 +43,30 @@ def test_lines_stay_only_in_their_first_document(spark, many_tasks, max_filter_b
 def test_the_filter_holds_every_repeat_and_few_other_lines(spark, many_tasks):
     texts = spark.range(0, 21_000, numPartitions=7).selectExpr("concat('line number ', id % 20000) AS text")
     hashes = np.array([xxhash.xxh3_64_intdigest(b"line number %d" % n) for n in range(20_000)], np.uint64)
-    suspected = twice_seen_filter(texts, 10, MAX_FILTER_BYTES).might_hold(hashes)
+    twice = twice_seen_filter(texts, 10, MAX_BROADCAST_BYTES)
+    suspected = BloomFilter(twice.fetch_words(), twice.shards).might_hold(hashes)
     assert suspected[:1000].all() and suspected[1000:].mean() < 0.01
-    assert twice_seen_filter(texts, 10, 256).words.nbytes <= 256
+    assert twice_seen_filter(texts, 10, 2048).size <= 2048 < twice_seen_filter(texts, 10, 256).size
+
+
+def test_a_filter_too_large_to_broadcast_moves_the_documents_only_once(spark, corpus_dir, many_tasks):
+    docs = read_table(spark, corpus_dir, "documents")
+    joined = drop_repeated_lines(docs, max_broadcast_bytes=0)
+    assert rows_of(joined) == rows_of(drop_repeated_lines(docs))
+    # One scan hashes the lines. The other is shuffled, and serves all three joins.
+    plan = plan_of(joined).partition("Initial Plan")[0]
+    assert plan.count("FileScan parquet [doc_id") == 2
+    assert len(re.findall(r"ReusedExchange \[owner#\d+, text", plan)) == 2
 
 
-def test_very_long_texts_and_an_empty_table(spark):
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def test_very_long_texts_and_an_empty_table(spark, limit):
     lines = [f"line number {n}" for n in range(100_000)]
     docs = documents(spark, [(1, "\n".join(lines[1:])), (2, "\n".join(lines))])
-    assert rows_of(drop_repeated_lines(docs).where("doc_id = 2")) == [(2, lines[0], 100_000, 99_999)]
-    assert drop_repeated_lines(docs.limit(0)).isEmpty()
+    assert rows_of(
+        drop_repeated_lines(docs, 10, limit).where("doc_id = 2")
+    ) == [(2, lines[0], 100_000, 99_999)]
+    assert drop_repeated_lines(docs.limit(0), 10, limit).isEmpty()
 
 
 def test_the_query_as_a_command_matches_its_sql(spark, corpus_dir, tmp_path):
