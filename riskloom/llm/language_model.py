@@ -138,21 +138,24 @@ def _rare_mass(head: Head, documents: int, tokens: int, distinct: int) -> int:
 def _train_phase(
     network: Network, texts: DataFrame, head: Head, phase: int, tokens: int, settings: Settings
 ) -> Network:
-    """Train replicas on one phase's documents, and average them by the tokens that they saw."""
+    """Train replicas on one phase's documents, and average them by the tokens that they saw.
+
+    Their number follows from the corpus, not from the tasks, and each takes its shard as a stream.
+    """
     lanes_in_all = math.ceil(tokens / (settings.phases * settings.updates * settings.window))
     replicas = min(math.ceil(lanes_in_all / settings.max_lanes), _MAX_REPLICAS)
     lanes = min(math.ceil(lanes_in_all / replicas), settings.max_lanes)
     rate = settings.rate * (1 - phase / settings.phases)
     bounds, hidden, weights = network.bounds, network.hidden, network.weights
 
-    def train_replica(batches: Batches) -> Iterator[Columns]:
+    def train_replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replica = Network(bounds, hidden, weights.copy())
         split = (_words(part["text"]) for part in slices(batches))
         streams = (head.stream(head.rank(words), lengths) for words, lengths in split)
-        if seen := replica.train(streams, lanes, settings.window, rate):
-            starts = range(0, len(weights), _WEIGHTS_PER_ROW)
-            rows = [replica.weights[start : start + _WEIGHTS_PER_ROW].tobytes() for start in starts]
-            yield starts, [seen] * len(rows), rows
+        seen = replica.train(streams, lanes, settings.window, rate)
+        starts = range(0, len(weights), _WEIGHTS_PER_ROW)
+        rows = [replica.weights[start : start + _WEIGHTS_PER_ROW].tobytes() for start in starts]
+        yield pa.record_batch({"start": starts, "seen": [seen] * len(rows), "weights": rows})
 
     def average(group: pa.Table) -> pa.Table:
         group = group.sort_by("weights")
@@ -162,8 +165,9 @@ def _train_phase(
 
     drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text", F.lit(settings.seed)))
     own = drawn.where(F.pmod("draw", F.lit(settings.phases)) == phase)
-    shards = own.repartition(replicas, "draw").sortWithinPartitions("draw").select("text")
-    trained = map_batches(shards, train_replica, "start long, seen long, weights binary")
+    dealt = own.withColumn("replica", F.pmod(F.xxhash64("draw"), F.lit(replicas))).repartition("replica")
+    shards = dealt.sortWithinPartitions("replica", "draw").groupBy("replica")
+    trained = shards.applyInArrow(train_replica, "start long, seen long, weights binary")
     averaged = sorted(trained.groupBy("start").applyInArrow(average, "start long, weights binary").collect())
     if not averaged:
         return network
