@@ -116,23 +116,25 @@ def build_directory(loads: DataFrame, capacity: int, key_bits: int) -> Directory
 
     # A bucket has split if it is overfull, and each split above a slot adds a bit to its bucket.
     ancestor = F.expr(f"explode(transform(sequence(0, {depth}), up -> shiftright(slot + {1 << depth}L, up)))")
-    below = slot_loads.select(ancestor.alias("bucket"), "load").groupBy("bucket").agg(F.sum("load").alias("load"))
-    split = below.where(F.col("load") > capacity)
+    below = slot_loads.select(
+        ancestor.alias("bucket"), "load"
+    ).groupBy("bucket").agg(F.sum("load").alias("load"))
+    split = _lookup(below.where(F.col("load") > capacity), 1 << depth)
     all_slots = loads.sparkSession.range(1 << depth).toDF("slot").select("slot", ancestor.alias("bucket"))
     splits = all_slots.join(split, "bucket", "left").groupBy("slot").agg(F.count("load").alias("local_depth"))
     bucket = F.expr(f"shiftright(slot + {1 << depth}L, int(greatest({depth} - local_depth, 0)))")
     return Directory(depth, materialize(splits.select("slot", bucket.alias("bucket"))))
 
 
-def _route(rows: DataFrame, directory: Directory, overflow: DataFrame, key_bits: int) -> DataFrame:
-    """Send rows to the owner of their ``bucket`` and ``page``. Only page 0 is shared by several keys."""
+def _lookup(table: DataFrame, max_rows: int) -> DataFrame:
+    return F.broadcast(table) if max_rows <= MAX_BROADCAST_ROWS else table
 
-    def lookup(table: DataFrame, row_count: int) -> DataFrame:
-        return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
+def _route(rows: DataFrame, directory: Directory, overflow: DataFrame, key_bits: int) -> DataFrame:
+    """Send rows to the owner of their ``bucket`` and ``page``. Only page 0 is shared by several keys."""
     slotted = rows.withColumn("slot", F.shiftrightunsigned("key", key_bits - directory.depth))
-    placed = slotted.join(lookup(directory.slots, 1 << directory.depth), "slot", "left")
-    placed = placed.join(lookup(overflow, overflow.count()), "key", "left")
+    placed = slotted.join(_lookup(directory.slots, 1 << directory.depth), "slot", "left")
+    placed = placed.join(_lookup(overflow, overflow.count()), "key", "left")
     own_page = F.xxhash64("key", F.pmod(F.xxhash64("claim"), "pages"))
     page = F.when(F.col("pages").isNull(), 0).otherwise(1 + F.shiftrightunsigned(own_page, 2))
     return placed.select("bucket", page.alias("page"), *rows.columns).repartition("bucket", "page")
