@@ -67,7 +67,9 @@ def training_order(
     """
     plan = assign_positions(docs, schedule, budget_share, max_epochs, seed)
     reads = plan.select(F.struct("doc_id", "draw").alias("key"), F.explode("positions").alias("position"))
-    rows = docs.select(F.struct("doc_id", _draw(seed)).alias("key"), F.struct("*").alias("row"))
+    # With keys of the very same type, the join reuses the shuffle that finds repeated rows.
+    key = F.struct("doc_id", _draw(seed)).cast(reads.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(reads, "key").orderBy("position", "key").select("row.*")
 
 

@@ -45,6 +45,7 @@ def test_the_training_order_follows_the_schedule(spark, many_tasks):
     mixed = training_order(docs, schedule(spark, early=[(0, 1), (1, 0)], late=[(0, 0), (1, 1)]))
     assert mixed.columns == docs.columns
     assert "rangepartitioning" in plan_of(mixed) and not re.search("Python|Pandas|Arrow", plan_of(mixed))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key", plan_of(mixed))) == 2
     rows = mixed.collect()
     late_by_quarter = [sum(row.source == "late" for row in rows[at : at + 500]) for at in range(0, 2000, 500)]
     assert late_by_quarter == pytest.approx([62.5, 187.5, 312.5, 437.5], abs=2)
