@@ -23,6 +23,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Spark keeps its Python workers between tasks, and Arrow would keep their peak memory.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, schema)

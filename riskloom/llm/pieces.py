@@ -8,8 +8,8 @@ led nowhere keeps this linear in the text.
 """
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 
@@ -81,7 +81,7 @@ class Encoder:
         self._automaton.make_automaton()
         self._shorter = {piece: self._longest_prefix(piece[:-1]) for piece in model.ids}
         self._packed = {piece: np.int32(number).tobytes() for piece, number in model.ids.items()}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._come_apart)
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_come_apart, model.scores))
         self._words: dict[str, bytes] = {}
         self._remembered_chars = 0
 
@@ -130,15 +130,16 @@ class Encoder:
             text = text[:-1]
         return text
 
-    def _come_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces gives these two again. ``left`` may be empty."""
-        symbols, score = list(left + right), self._model.scores.get
-        while scores := [score(first + second, -inf) for first, second in pairwise(symbols)]:
-            if (best := max(scores)) == -inf:
-                break
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([left, right] if left else [right])
+
+def _come_apart(scores_of: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces gives these two again. ``left`` may be empty."""
+    symbols = list(left + right)
+    while scores := [scores_of.get(first + second, -inf) for first, second in pairwise(symbols)]:
+        if (best := max(scores)) == -inf:
+            break
+        at = scores.index(best)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols == ([left, right] if left else [right])
 
 
 class Decoder:
