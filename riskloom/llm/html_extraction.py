@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import Batches, Columns, map_batches, slices
 from riskloom.llm.documents import whole_text
 from riskloom.llm.markup import Page
+from riskloom.llm.salting import join_salted
 from riskloom.llm.slots import Layout, Sighting, Template, TemplateToken, main_text
 from riskloom.llm.url_filter import url_host
 from riskloom.sources.scratch import materialize, working_tables
@@ -112,5 +113,5 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
 
     host = url_host(F.make_valid_utf8("url")).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), "url", host, whole_text("html"))
-    with_templates = hosted.join(templates, "host", "left")
+    with_templates = join_salted(hosted, templates, "host", ["page_id", "url"])
     return map_batches(with_templates, read_slots, "page_id long, url string, text string")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import Batches, Columns, as_bytes, map_batches, slices
 from riskloom.llm.components import connected_components, spanning_stars
 from riskloom.llm.documents import keep_documents, texts_of
+from riskloom.llm.salting import join_salted
 from riskloom.sources.scratch import materialize, working_tables
 
 BITS = 64
@@ -86,7 +87,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, block_rows: int
 
     labels = nodes.join(components, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node"))
-    labelled = prints.join(labels, "fingerprint", "left")
+    labelled = join_salted(prints, labels, "fingerprint", ["doc_id"])
     return labelled.select("doc_id", "fingerprint", component.alias("component_id"))
 
 
