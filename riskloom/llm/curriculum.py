@@ -50,8 +50,7 @@ def assign_positions(
     middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.expr("offset + size / 2"))
     due = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle <= F.col("target")))
     positions = F.transform(due, lambda middle: _invert(middle / F.col("target") * F.col("demand")))
-    lined_up = _with_offsets(sized, most_rows or 0).join(targets, "origin")
-    return lined_up.select(
+    return _line_up(sized, targets, most_rows or 0).select(
         "doc_id", "draw", "origin.source", "size", "source_size", "target", positions.alias("positions")
     )
 
@@ -128,10 +127,11 @@ def _words_per_demand(sources: DataFrame, cap: Column, budget: float) -> float:
         level, capped_before = max(level, (budget - (supplied or 0)) / open_demand), capped
 
 
-def _with_offsets(sized: DataFrame, most_rows: int) -> DataFrame:
-    """Add ``offset``, the words of the same source with an earlier draw.
+def _line_up(sized: DataFrame, sources: DataFrame, most_rows: int) -> DataFrame:
+    """Add the columns of ``sources``, and ``offset``: the words of the same source with an earlier draw.
 
-    Sources are cut into slices by the leading bits of the draw, so no task sorts a whole source.
+    Sources are cut into slices by the leading bits of the draw. Rows are shuffled once, by slice, so no
+    task sorts or joins a whole source.
     """
     tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = math.ceil(math.log2(max(4 * tasks, most_rows / _MAX_SLICE_ROWS)))
@@ -144,4 +144,5 @@ def _with_offsets(sized: DataFrame, most_rows: int) -> DataFrame:
     subtotals = sliced.groupBy("origin", "slice").agg(F.sum("size").alias("size"))
     starts = subtotals.select("origin", "slice", words_before(["origin"], ["slice"]).alias("start"))
     within = words_before(["origin", "slice"], ["draw", "doc_id"])
-    return sliced.join(starts, ["origin", "slice"]).withColumn("offset", F.col("start") + within)
+    lined_up = sliced.withColumn("within", within).join(starts.join(sources, "origin"), ["origin", "slice"])
+    return lined_up.withColumn("offset", F.col("start") + F.col("within"))
