@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate
 from riskloom.llm.documents import lower_ascii
+from riskloom.llm.salting import join_salted
 from riskloom.sources.scratch import materialize, working_tables
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
@@ -71,7 +72,8 @@ def judge_urls(
     url = F.col("url")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
     reputations = host_reputations(parsed.select("host"), outcomes, confidence, suffixes)
-    judged = parsed.join(reputations, "host", "left").withColumn("fit", _longest_rule(rules))
+    judged = join_salted(parsed, reputations, "host", ["page_id", "path"])
+    judged = judged.withColumn("fit", _longest_rule(rules))
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", by_reputation).alias("verdict")
     return judged.select("page_id", "host", "path", "fit.rule", verdict, "bad_rate", "bad_rate_bound")
@@ -108,8 +110,7 @@ def host_reputations(
             counts = store(aggregate(evidence, [level, *parents], {"bad": "sum(bad)", "n": "sum(n)"}))
             strength = prior_strength(counts, parents)
             levels.append((level, counts.select(level, "bad", "n"), strength))
-            # One member's pages are alike, so even a huge member tells its parent only so much.
-            discount = (strength + 1) / (strength + F.col("n"))
+            discount = _discount(strength)
             evidence = counts.withColumns({"bad": F.col("bad") * discount, "n": F.col("n") * discount})
         bad, total = evidence.agg(F.sum("bad"), F.sum("n")).first()
 
@@ -149,20 +150,33 @@ def with_lineage(hosts: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES)
     )
 
 
+def _discount(strength: float) -> Column:
+    """What one of a member's ``n`` pages counts for. They are alike, so a huge member tells only so much."""
+    return (strength + 1) / (strength + F.col("n"))
+
+
 def prior_strength(counts: DataFrame, parents: Sequence[str]) -> float:
-    """The sum of the beta prior's parameters, by the method of moments (Kleinman, 1973).
+    """The sum of the beta prior's parameters, by the reweighted method of moments (Kleinman, 1973).
 
     Members' rates ``bad / n`` scatter around their parent's. What binomial chance leaves unexplained
-    gives the correlation of pages within a member, which is ``1 / (strength + 1)``.
+    gives the correlation of pages within a member, which is ``1 / (strength + 1)``. Members weigh by
+    their discounted pages, so that one with a third of the crawl does not set the prior of all others.
     """
-    families = counts.groupBy(*parents).agg(
-        F.expr("sum(bad * bad / n) - sum(bad) * sum(bad) / sum(n) AS scatter"),
-        F.expr("sum(bad) / sum(n) * (1 - sum(bad) / sum(n)) AS variance"),
-        F.expr("sum(n) - sum(n * n) / sum(n) AS spread"),
-        F.expr("count(*) - 1 AS freedom"),
+    first_guess = _match_moments(counts, parents, DEFAULT_STRENGTH)
+    return _match_moments(counts, parents, first_guess)
+
+
+def _match_moments(counts: DataFrame, parents: Sequence[str], assumed_strength: float) -> float:
+    weighted = counts.withColumns({"rate": F.expr("bad / n"), "w": F.col("n") * _discount(assumed_strength)})
+    families = weighted.groupBy(*parents).agg(
+        F.expr("sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w) AS scatter"),
+        F.expr("sum(w * rate) * sum(w * (1 - rate)) / pow(sum(w), 2) AS variance"),
+        F.expr("sum(w) - sum(w * w) / sum(w) AS spread"),
+        F.expr("sum(w / n) - sum(w * w / n) / sum(w) AS chance"),
+        F.expr("count(*) AS members"),
     )
-    moments = families.where("freedom > 0").selectExpr(
-        "sum(scatter - variance * freedom)", "sum(variance * (spread - freedom))"
+    moments = families.where("members > 1").selectExpr(
+        "sum(scatter - variance * chance)", "sum(variance * (spread - chance))"
     )
     excess, greatest_excess = moments.first()
     if (greatest_excess or 0) < 1e-9:

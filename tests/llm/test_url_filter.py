@@ -68,6 +68,13 @@ def test_the_priors_strength_is_recovered_from_the_data(spark):
     assert estimate(0.2) == MAX_STRENGTH
 
 
+def test_one_huge_host_does_not_set_the_priors_strength(spark):
+    draw = np.random.default_rng(2)
+    rows = [(float(bad), 40.0) for bad in draw.binomial(40, draw.beta(4, 16, 3000))]
+    counts = table(spark, "bad double, n double", [*rows, (30_000.0, 60_000.0)])
+    assert prior_strength(counts, []) == pytest.approx(20, rel=0.15)
+
+
 def test_hosts_roll_up_to_registered_domains_and_suffixes(spark):
     expected = {
         "10.0.0.1:80": ("10.0.0.1", ""),
