@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.salting import join_salted
 from riskloom.operators.joins import join_totals
 from riskloom.sources.scratch import materialize, working_tables
 
@@ -41,11 +42,21 @@ def connected_components(links: DataFrame) -> DataFrame:
             nodes = store(neighbours.agg(F.min("other").alias("lowest"), F.count("*").alias("n")))
             if nodes.where("lowest < node AND n > 1").isEmpty():
                 return materialize(edges.toDF("node", "component"))
+            edges = store(small_star(large_star(edges, nodes)))
 
-            upward = edges.selectExpr("other AS node", "node AS larger").join(nodes, "node")
-            large_star = upward.selectExpr("larger AS node", "least(node, lowest) AS other")
-            lowest = large_star.groupBy("node").agg(F.min("other").alias("lowest"))
-            small_star = join_totals(large_star, lowest, "node").selectExpr(
-                "IF(other = lowest, node, other) AS node", "lowest AS other"
-            )
-            edges = store(small_star.distinct())
+
+def large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move each edge's smaller end, ``other``, down to that end's ``lowest`` neighbour in ``nodes``.
+
+    The centre of a component ends up with all its edges, so the join is salted.
+    """
+    upward = edges.selectExpr("other AS node", "node AS larger")
+    joined = join_salted(upward, nodes.select("node", "lowest"), "node", ["larger"])
+    return joined.selectExpr("larger AS node", "least(node, lowest) AS other")
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Link each ``node``, and all its smaller neighbours, to the smallest of those."""
+    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
+    joined = join_totals(edges, lowest, "node")
+    return joined.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other").distinct()

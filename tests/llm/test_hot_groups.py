@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from riskloom.llm.components import connected_components, large_star
 from riskloom.llm.curriculum import assign_positions
 from riskloom.llm.html_extraction import extract_articles
 from riskloom.llm.queries import ramp_schedule
@@ -64,3 +65,11 @@ def test_a_hot_text_and_source(spark, operator):
         "id AS doc_id", f"concat('text number ', {GROUP}) AS text", f"string({GROUP}) AS source"
     )
     assert_whole_and_spread(operator(docs))
+
+
+def test_the_centre_of_a_large_component(spark):
+    spokes = spark.range(2, ROWS + 2).selectExpr("id AS node", "1L AS other")
+    assert_whole_and_spread(large_star(spokes, table(spark, "node long, lowest long", [(1, 0)])))
+
+    links = spokes.union(table(spark, "node long, other long", [(1, 0)]))
+    assert rows_of(connected_components(links)) == [(node, 0) for node in range(1, ROWS + 2)]
