@@ -1,5 +1,6 @@
 """A check of the raw credit history before features are built from it."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,17 @@ from riskloom.schema import ID
 _NOBODY = "CAST(NULL AS bigint)"
 _ON_FILE = -1
 
+# Adaptive execution sizes tasks by shuffled bytes. An id takes a few there, but some 200 with its counts.
+APPLICANTS_PER_TASK = 200_000
 
-def history_coverage(history: HistoryTables, applicants: DataFrame) -> DataFrame:
+
+def history_coverage(
+    history: HistoryTables, applicants: DataFrame, applicants_per_task: int = APPLICANTS_PER_TASK
+) -> DataFrame:
     """Per history table: rows that reach none of the ``applicants``, and applicants not reached.
 
-    All tables and the applicants meet in one aggregation by id, which stands in for six joins.
+    All tables and the applicants meet in one aggregation by id, which stands in for six joins. Each
+    brings one row per id, so no id is hot, and more applicants get more tasks rather than larger ones.
     """
     tables = vars(history)
     tallies = [_tally(applicants, _ON_FILE)]
@@ -25,6 +32,9 @@ def history_coverage(history: HistoryTables, applicants: DataFrame) -> DataFrame
             tallies += _balance_tallies(history, applicants, number)
         else:
             tallies.append(_tally(table, number))
+    cores = applicants.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(applicants.count() / applicants_per_task))
+    tallies = [tally.repartition(tasks, ID) for tally in tallies]
 
     counts = {"on_file": f"bool_or(source = {_ON_FILE})"}
     for number, name in enumerate(tables):
@@ -44,21 +54,24 @@ def history_coverage(history: HistoryTables, applicants: DataFrame) -> DataFrame
     return aggregate(reduce(DataFrame.union, tallies), [ID], counts).selectExpr(report)
 
 
-def _tally(
-    rows: DataFrame, source: int, applicant: str = ID, own_rows: str = "1L", reach: str = "1L"
-) -> DataFrame:
-    """``own_rows`` counts towards a table's total, and ``reach`` towards the applicant."""
-    return project(rows, [], {"source": str(source), ID: applicant, "own_rows": own_rows, "reach": reach})
+def _tally(rows: DataFrame, source: int, own_rows: str = "count(*)", reach: str = "count(*)") -> DataFrame:
+    """One row per id. ``own_rows`` counts towards a table's total, and ``reach`` towards the applicant."""
+    return aggregate(rows, [ID], {"source": str(source), "own_rows": own_rows, "reach": reach})
 
 
 def _balance_tallies(history: HistoryTables, applicants: DataFrame, source: int) -> list[DataFrame]:
     """A balance counts once in the total, but reaches every applicant that its loan is under."""
-    per_loan = aggregate(history.bureau_balances, [BUREAU_LOAN], {"n": "count(*)"})
-    owners = loan_owners(history.bureau_loans)
-    owned = join_totals(owners, applicants.select(ID).distinct(), ID)
-    orphans = per_loan.join(owned.select(BUREAU_LOAN).distinct(), BUREAU_LOAN, "left_anti")
+    balances = history.bureau_balances
+    per_loan = aggregate(balances, [BUREAU_LOAN], {"n": "count(*)"})
+    # Bare ids compress so well that millions of them would pass for a small table and be broadcast.
+    on_file = applicants.select(ID).distinct().hint("merge")
+    owned = join_totals(loan_owners(history.bureau_loans), on_file, ID)
+
+    marks = project(balances, [BUREAU_LOAN], {"n": "1L", "owned": "false"}).union(
+        project(owned, [BUREAU_LOAN], {"n": "0L", "owned": "true"})
+    )
+    loans = aggregate(marks, [BUREAU_LOAN], {ID: _NOBODY, "n": "sum(n)", "owned": "bool_or(owned)"})
     return [
-        _tally(per_loan, source, _NOBODY, own_rows="n", reach="0L"),
-        _tally(orphans, source, _NOBODY, own_rows="0L", reach="n"),
-        _tally(join_totals(owned, per_loan, BUREAU_LOAN), source, own_rows="0L", reach="n"),
+        _tally(loans, source, own_rows="sum(n)", reach="sum(IF(owned, 0, n))"),
+        _tally(join_totals(owned, per_loan, BUREAU_LOAN), source, own_rows="0L", reach="sum(n)"),
     ]
