@@ -113,6 +113,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_in_group(spark: SparkSession, group: str) -> int:
+    """How many Spark jobs have started in a job group."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def shuffled_rows(frame: DataFrame) -> int:
     """Run a query, and count the rows that all its shuffles wrote."""
 

@@ -40,6 +40,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     database,
+    jobs_in_group,
     messages,
     minute,
     rows_of,
@@ -220,6 +221,32 @@ def test_a_paced_backlog_resumes_where_it_was_halted(spark, tmp_path):
     assert batches == [[(0,), (1,), (2,)], [(3,), (4,), (5,)], [(6,)]]
 
 
+def test_pacing_runs_no_job_of_its_own_between_batches(spark, tmp_path):
+    jobs_so_far = []
+
+    def note_jobs(rows, batch):
+        group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+        jobs_so_far.append(jobs_in_group(spark, group))
+
+    work_off(messages(spark, *"abcdefg"), note_jobs, StreamRunner(f"{tmp_path}/checkpoint", None), 2)
+    assert len(jobs_so_far) == 4 and len(set(jobs_so_far)) == 1
+
+
+def test_a_paced_backlog_spans_folders_and_resumes_under_another_cap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.streaming.backlog._MESSAGES_PER_FOLDER", 3)
+    backlog, batches = messages(spark, *"abcdefghi"), []
+    runner = HaltingRunner(f"{tmp_path}/checkpoint", interval=None)
+
+    def deliver(rows, batch):
+        batches.append((batch.row_count, [offset for (offset,) in rows_of(rows, "msg_offset")]))
+
+    with pytest.raises(StreamingQueryException, match="halted"):
+        work_off(backlog, deliver, runner, 2)
+    work_off(backlog, deliver, runner, 4)
+    work_off(messages(spark), deliver, StreamRunner(f"{tmp_path}/empty", None), 4)
+    assert batches == [(2, [0, 1]), (2, [2, 3]), (4, [4, 5, 6, 7]), (1, [8])]
+
+
 @pytest.mark.parametrize("source", ["table", "topic"])
 def test_a_month_old_file_that_is_moved_into_a_running_source_is_delivered(spark, tmp_path, source):
     folder, archive = tmp_path / "in", ParquetLog(f"{tmp_path}/archive", ARCHIVED_MESSAGE)
