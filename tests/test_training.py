@@ -12,7 +12,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 
-from riskloom.operators.classifiers import BOOSTED_TREES, LOGISTIC, RANDOM_FOREST, fit_candidates
+from riskloom.operators.classifiers import BOOSTED_TREES, LOGISTIC, RANDOM_FOREST, examples_of, fit_candidates
 from riskloom.operators.cleaning import APPLICATION_FEATURES, FeatureColumns
 from riskloom.operators.encoding import VECTOR, Recipe, fit_encoding
 from riskloom.operators.families import FULL_GRIDS, QUICK_GRIDS, grid
@@ -23,7 +23,7 @@ from riskloom.queries import history_sql, inputs_sql, preparation, training, tun
 from riskloom.queries.inputs import known_outcomes, read_book
 from riskloom.runtime import session_settings
 from riskloom.sources.models import ModelFolder
-from tests.support import assert_same_rows, database, pairwise_auc, rows_of
+from tests.support import assert_same_rows, database, pairwise_auc, plan_of, rows_of
 
 SMALL_CANDIDATES = (
     LOGISTIC.but(maxIter=20),
@@ -268,6 +268,20 @@ def test_tuning_finds_nothing_in_noise_and_its_model_survives_storage(spark, tmp
     assert rows_of(models.load("logistic").score(noise)) == rows_of(search.model.score(noise))
 
 
+def test_folds_reuse_their_cuts_and_encode_only_the_rows_they_use(spark, monkeypatch):
+    encoded = []
+
+    def noted(rows, *columns):
+        encoded.append(rows)
+        return examples_of(rows, *columns)
+
+    monkeypatch.setattr("riskloom.operators.tuning.examples_of", noted)
+    stump = grid(trees=[1], max_depth=[1], min_leaf=[1])
+    tune(planted(spark, "id % 2"), FeatureColumns(["kind"]), {"random_forest": stump})
+    assert sorted(rows.count() for rows in encoded) == [480, 480, 480, 600]
+    assert not any("Window" in plan_of(rows) for rows in encoded)
+
+
 @pytest.mark.parametrize("grids", [{"logistic": []}, {"svm": grid(c=[1])}, {"logistic": grid(depth=[1])}])
 def test_a_mistyped_grid_fails_before_any_fit(spark, grids):
     with pytest.raises((TypeError, ValueError)):
