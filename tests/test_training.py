@@ -12,11 +12,12 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 
+from riskloom.operators import ordering
 from riskloom.operators.classifiers import BOOSTED_TREES, LOGISTIC, RANDOM_FOREST, examples_of, fit_candidates
 from riskloom.operators.cleaning import APPLICATION_FEATURES, FeatureColumns
 from riskloom.operators.encoding import VECTOR, Recipe, fit_encoding
 from riskloom.operators.families import FULL_GRIDS, QUICK_GRIDS, grid
-from riskloom.operators.splits import is_held_out
+from riskloom.operators.splits import IS_FIT, is_held_out, stratified_split
 from riskloom.operators.tuning import tune
 from riskloom.plans.training import compare_candidates
 from riskloom.queries import history_sql, inputs_sql, preparation, training, tuning
@@ -282,6 +283,19 @@ def test_folds_reuse_their_cuts_and_encode_only_the_rows_they_use(spark, monkeyp
     assert not any("Window" in plan_of(rows) for rows in encoded)
 
 
+def test_folds_rank_their_values_together_and_keep_their_own_statistics(spark, monkeypatch):
+    orders, with_slices = [], ordering.with_slices
+    monkeypatch.setattr(ordering, "with_slices", lambda rows, by: orders.append(by) or with_slices(rows, by))
+    rows = planted(spark, "id % 2").selectExpr("sk_id_curr", "target", "kind", "sqrt(sk_id_curr) AS x")
+    (search,) = tune(rows, ONE_OF_EACH, {"random_forest": grid(trees=[1], max_depth=[1], min_leaf=[1])})
+    assert len(orders) == 2
+
+    x, kind = search.model.features
+    own_x, own_kind = fit_encoding(stratified_split(rows).where(IS_FIT), ONE_OF_EACH, Recipe.SCALED).features
+    assert (kind, x.fill) == (own_kind, own_x.fill)
+    assert (x.mean, x.deviation) == pytest.approx((own_x.mean, own_x.deviation), rel=1e-12)
+
+
 @pytest.mark.parametrize("grids", [{"logistic": []}, {"svm": grid(c=[1])}, {"logistic": grid(depth=[1])}])
 def test_a_mistyped_grid_fails_before_any_fit(spark, grids):
     with pytest.raises((TypeError, ValueError)):
