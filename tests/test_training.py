@@ -12,7 +12,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 
-from riskloom.operators import ordering
+from riskloom.operators import families, ordering
 from riskloom.operators.classifiers import BOOSTED_TREES, LOGISTIC, RANDOM_FOREST, examples_of, fit_candidates
 from riskloom.operators.cleaning import APPLICATION_FEATURES, FeatureColumns
 from riskloom.operators.encoding import VECTOR, Recipe, fit_encoding
@@ -296,6 +296,27 @@ def test_folds_rank_their_values_together_and_keep_their_own_statistics(spark, m
     assert (x.mean, x.deviation) == pytest.approx((own_x.mean, own_x.deviation), rel=1e-12)
 
 
+def test_forests_take_turns_when_memory_is_short_and_remembering_nodes_changes_no_tree(spark, monkeypatch):
+    rows = planted(spark, "int(pmod(hash(id), 20) < id % 10)")
+    grids = {"random_forest": grid(trees=[5], max_depth=[6], min_leaf=[1])}
+    (usual,) = tune(rows, ONE_OF_EACH, grids)
+    assert usual.model.stages.stages[-1].getCacheNodeIds()
+
+    events, fit_classifier = [], families.fit_classifier
+
+    def from_the_root(forest, examples):
+        events.append("start")
+        model = fit_classifier(forest.setCacheNodeIds(False), examples)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(families, "fit_classifier", from_the_root)
+    (frugal,) = tune(rows, ONE_OF_EACH, grids, cache_bytes=50_000)
+    assert events == ["start", "end"] * 4
+    assert frugal.best.fold_aucs == pytest.approx(usual.best.fold_aucs, abs=1e-12)
+    assert rows_of(frugal.model.score(rows)) == rows_of(usual.model.score(rows))
+
+
 @pytest.mark.parametrize("grids", [{"logistic": []}, {"svm": grid(c=[1])}, {"logistic": grid(depth=[1])}])
 def test_a_mistyped_grid_fails_before_any_fit(spark, grids):
     with pytest.raises((TypeError, ValueError)):
