@@ -1,23 +1,25 @@
 """Testing a model out of time: each quarter is scored by a fit on earlier applications only."""
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import aggregate, extend, project
-from riskloom.operators.cleaning import FeatureColumns, with_known_outcome
+from riskloom.functions.sql import aggregate, extend, project, quote
+from riskloom.operators.classifiers import FittedModel
+from riskloom.operators.cleaning import FeatureColumns, clean_features, with_known_outcome
 from riskloom.operators.families import Point
 from riskloom.operators.metrics import roc_auc
 from riskloom.operators.ordering import over
-from riskloom.operators.tuning import fit_point
+from riskloom.operators.refitting import fit_point_on_each
+from riskloom.operators.subsets import Subsets
 from riskloom.runtime import map_concurrently
 from riskloom.schema import ID, LABEL, SCORE
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, working_parts
 
 QUARTER = "quarter_start"
 
+_FIRST_DAY = "first_day_of_quarter"
 _UNSCORED = {SCORE: "CAST(NULL AS double)"}
 
 
@@ -27,28 +29,44 @@ def backtest(
     """Each dated, labelled application with its quarter, ``fit_rows``, score and ``quarter_auc``.
 
     Preprocessing and model are fitted anew for each quarter. Its scores are null if the quarters
-    before it lack a class. Only a row per calendar quarter leaves Spark or is broadcast.
+    before it lack a class. Only each calendar quarter's counts and model leave Spark or are broadcast.
     """
     dated = with_known_outcome(applications).where(f"{day} IS NOT NULL")
-    cases = extend(dated, {QUARTER: f"trunc({day}, 'quarter')"})
-    per_quarter = aggregate(cases, [QUARTER], {"n": "count(*)", "defaults": f"count_if({LABEL} = 1)"})
-    before = over([], [QUARTER], before=True)
+    cases = extend(dated, {_FIRST_DAY: f"unix_date(trunc({day}, 'quarter'))"})
+    per_quarter = aggregate(cases, [_FIRST_DAY], {"n": "count(*)", "defaults": f"count_if({LABEL} = 1)"})
+    before = over([], [_FIRST_DAY], before=True)
     earlier = {name: f"coalesce(sum({name}) {before}, 0)" for name in ("n", "defaults")}
+    pasts = sorted(project(per_quarter, [_FIRST_DAY], earlier).collect())
+    fit_rows = {start: n for start, n, _ in pasts}
+    fitted = [start for start, n, defaults in pasts if 0 < defaults < n]
 
-    def as_result(scored: DataFrame, fit_rows: int) -> DataFrame:
-        outcome = {LABEL: f"double({LABEL})", "fit_rows": f"{fit_rows}L", SCORE: SCORE}
-        return project(scored, [ID, QUARTER], outcome)
+    def as_result(scored: DataFrame, n: int) -> DataFrame:
+        outcome = {LABEL: f"double({LABEL})", "fit_rows": f"{n}L", SCORE: SCORE}
+        return project(scored, [ID], {QUARTER: f"date_from_unix_date({_FIRST_DAY})", **outcome})
 
-    def score_quarter(past: tuple[date, int, int]) -> DataFrame:
-        start, fit_rows, defaults = past
-        own = cases.where(f"{QUARTER} = DATE '{start}'")
-        if not 0 < defaults < fit_rows:
-            return as_result(extend(own, _UNSCORED), fit_rows)
-        model = fit_point(cases.where(f"{QUARTER} < DATE '{start}'"), columns, family, point)
-        return materialize(as_result(model.score(own), fit_rows))
+    quarters = [
+        as_result(extend(cases.where(f"{_FIRST_DAY} = {start}"), _UNSCORED), n)
+        for start, n in fit_rows.items()
+        if start not in fitted
+    ]
+    if fitted:
+        with working_parts(_cleaned(cases, columns), _FIRST_DAY) as stored:
+
+            def score_quarter(task: tuple[int, FittedModel]) -> DataFrame:
+                start, model = task
+                own = stored.where(f"{_FIRST_DAY} = {start}")
+                return materialize(as_result(model.score(own), fit_rows[start]))
+
+            members = [[other for other in fit_rows if other < start] for start in fitted]
+            models = fit_point_on_each(Subsets(stored, _FIRST_DAY, members), columns, family, point)
+            quarters += map_concurrently(applications.sparkSession, score_quarter, zip(fitted, models))
 
-    pasts = project(per_quarter, [QUARTER], earlier).collect()
-    quarters = map_concurrently(applications.sparkSession, score_quarter, pasts)
     scores = reduce(DataFrame.union, quarters, as_result(extend(cases.limit(0), _UNSCORED), 0))
     aucs = roc_auc(scores.where(f"{SCORE} IS NOT NULL"), [QUARTER]).selectExpr(QUARTER, "auc AS quarter_auc")
     return scores.join(F.broadcast(aucs), QUARTER, "left").select(*scores.columns, "quarter_auc")
+
+
+def _cleaned(cases: DataFrame, columns: FeatureColumns) -> DataFrame:
+    texts = {name: f"CAST({quote(name)} AS string)" for name in columns.categories}
+    cleaned = clean_features(cases, columns, [ID, _FIRST_DAY])
+    return project(cleaned, [ID, _FIRST_DAY, LABEL, *columns.numerics], texts)
