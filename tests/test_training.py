@@ -204,6 +204,16 @@ def test_loaded_models_score_raw_rows_as_before(spark, rough_dir):
         assert own.pd_after[own.ext_source_2 < 0.3].mean() > own.pd_after[own.ext_source_2 > 0.7].mean()
 
 
+def test_the_saved_forest_remembered_its_nodes_and_has_the_trees_of_one_that_did_not(spark, tmp_path):
+    rows, models = planted(spark, "int(pmod(hash(id), 20) < id % 10)"), ModelFolder(str(tmp_path))
+    forest = RANDOM_FOREST.but(numTrees=5)
+    twins = [forest, replace(forest.but(cacheNodeIds=False), name="from_the_root")]
+    fit_candidates(rows, ONE_OF_EACH, twins, models.save)
+    usual, plain = (models.load(twin.name).stages.stages[-1] for twin in twins)
+    assert usual.getCacheNodeIds()
+    assert usual.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
 def test_the_stream_serves_the_model_that_training_chose(spark, rough_dir):
     rows = training.train_then_score_stream(spark, rough_dir, SMALL_CANDIDATES).collect()
     scorable = database(rough_dir).sql(inputs_sql.SCORABLE).select("msg_partition, msg_offset, sk_id_curr")
